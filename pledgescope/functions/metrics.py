@@ -21,13 +21,22 @@ def failed() -> Column:
     return state_is("failed")
 
 
-def metric_aggs(where: Column | None = None, prefix: str = "") -> list[Column]:
+def metric_aggs(where: Column | str | None = None, prefix: str = "") -> list[Column]:
     """Campaigns, pledged (0 when there is none), successful and failed counts.
 
     With ``where`` the aggregates are conditional, so several periods can be
-    computed in one pass with one partial aggregation per task.
+    computed in one pass with one partial aggregation per task. A SQL-text
+    condition builds each aggregate in one call.
     """
-    cond = F.lit(True) if where is None else where
+    if where is None or isinstance(where, str):
+        c = where or "TRUE"
+        return [
+            F.expr(f"count_if({c})").alias(f"{prefix}total_campaigns"),
+            F.expr(f"coalesce(sum(CASE WHEN {c} THEN pledged END), 0D)").alias(f"{prefix}total_pledged"),
+            F.expr(f"count_if(({c}) AND lower(state) = 'successful')").alias(f"{prefix}successful_campaigns"),
+            F.expr(f"count_if(({c}) AND lower(state) = 'failed')").alias(f"{prefix}failed_campaigns"),
+        ]
+    cond = where
     return [
         F.count_if(cond).alias(f"{prefix}total_campaigns"),
         F.coalesce(F.sum(F.when(cond, F.col("pledged"))), F.lit(0.0)).alias(f"{prefix}total_pledged"),
@@ -36,32 +45,65 @@ def metric_aggs(where: Column | None = None, prefix: str = "") -> list[Column]:
     ]
 
 
-def decided_rate(successful_col: Column, failed_col: Column) -> Column:
+def decided_rate(successful_col: Column | str, failed_col: Column | str) -> Column:
     """successful / (successful + failed) * 100; NULL when nothing is decided."""
+    if isinstance(successful_col, str):
+        s, f = successful_col, failed_col
+        return F.expr(f"try_divide({s}, {s} + {f}) * 100D")
     return F.try_divide(successful_col, successful_col + failed_col) * F.lit(100.0)
 
 
-def headline_rate(successful_col: Column, total_col: Column) -> Column:
+def headline_rate(successful_col: Column | str, total_col: Column | str) -> Column:
     """successful / all campaigns * 100; NULL for an empty period."""
+    if isinstance(successful_col, str):
+        return F.expr(f"try_divide({successful_col}, {total_col}) * 100D")
     return F.try_divide(successful_col, total_col) * F.lit(100.0)
 
 
-def kpi_change(current: Column, previous: Column) -> Column:
+def kpi_change(current: Column | str, previous: Column | str) -> Column:
     """Percent change for KPI cards: 0 when both are 0, NULL for a ~0 baseline."""
+    if isinstance(current, str):
+        c, p = current, previous
+        return F.expr(f"CAST(CASE WHEN {c} IS NULL OR {p} IS NULL THEN NULL WHEN {c} = 0 AND {p} = 0 THEN 0D "
+                      f"WHEN abs({p}) < 1e-9 THEN NULL ELSE ({c} - {p}) / {p} * 100D END AS DOUBLE)")
     return (F.when(current.isNull() | previous.isNull(), F.lit(None))
             .when((current == 0) & (previous == 0), F.lit(0.0))
             .when(F.abs(previous) < F.lit(1e-9), F.lit(None))
             .otherwise((current - previous) / previous * F.lit(100.0))).cast("double")
 
 
-def trend_change(current: Column, previous: Column) -> Column:
+def trend_change(current: Column | str, previous: Column | str) -> Column:
     """Percent change for trend bars: 0 when both are 0, NULL when previous is 0."""
+    if isinstance(current, str):
+        c, p = current, previous
+        return F.expr(f"CAST(CASE WHEN {c} IS NULL OR {p} IS NULL THEN NULL WHEN {c} = 0 AND {p} = 0 THEN 0D "
+                      f"WHEN {p} = 0 THEN NULL ELSE ({c} - {p}) / {p} * 100D END AS DOUBLE)")
     return (F.when(current.isNull() | previous.isNull(), F.lit(None))
             .when((current == 0) & (previous == 0), F.lit(0.0))
             .when(previous == 0, F.lit(None))
             .otherwise((current - previous) / previous * F.lit(100.0))).cast("double")
 
 
-def point_change(current: Column, previous: Column) -> Column:
+def point_change(current: Column | str, previous: Column | str) -> Column:
     """Difference in points; NULL if either side is NULL."""
+    if isinstance(current, str):
+        return F.expr(f"CAST({current} - {previous} AS DOUBLE)")
     return (current - previous).cast("double")
+
+
+def kpi_change_sql(c: str, p: str) -> str:
+    return (f"CAST(CASE WHEN {c} IS NULL OR {p} IS NULL THEN NULL WHEN {c} = 0 AND {p} = 0 THEN 0D "
+            f"WHEN abs({p}) < 1e-9 THEN NULL ELSE ({c} - {p}) / {p} * 100D END AS DOUBLE)")
+
+
+def trend_change_sql(c: str, p: str) -> str:
+    return (f"CAST(CASE WHEN {c} IS NULL OR {p} IS NULL THEN NULL WHEN {c} = 0 AND {p} = 0 THEN 0D "
+            f"WHEN {p} = 0 THEN NULL ELSE ({c} - {p}) / {p} * 100D END AS DOUBLE)")
+
+
+def decided_rate_sql(s: str, f: str) -> str:
+    return f"try_divide({s}, {s} + {f}) * 100D"
+
+
+def headline_rate_sql(s: str, n: str) -> str:
+    return f"try_divide({s}, {n}) * 100D"

@@ -69,6 +69,19 @@ class Periods:
     def previous_start(self) -> dt.date:
         return shift_months(self.as_of, -2 * self.months)
 
+    def sql(self, which: str, col: str = "deadline_at") -> str:
+        """SQL text of ``current``, ``previous`` or ``either`` on column ``col``."""
+        def between(lo, hi):
+            return (f"({col} >= TIMESTAMP_NTZ '{lo.isoformat()} 00:00:00' AND "
+                    f"{col} < TIMESTAMP_NTZ '{hi.isoformat()} 00:00:00')")
+        if self.all_time:
+            return "TRUE" if which != "previous" else "FALSE"
+        if which == "current":
+            return between(self.current_start, self.as_of)
+        if which == "previous":
+            return between(self.previous_start, self.current_start)
+        return between(self.previous_start, self.as_of)
+
     def is_current(self, col: str | Column = "deadline_at") -> Column:
         c = F.col(col) if isinstance(col, str) else col
         if self.all_time:

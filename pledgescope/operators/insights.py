@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from pledgescope.functions.joins import broadcast_if_small
 from pledgescope.functions.metrics import (
-    decided_rate, headline_rate, kpi_change, metric_aggs, point_change, successful, trend_change)
+    decided_rate_sql, headline_rate_sql, kpi_change_sql, metric_aggs, trend_change_sql)
 from pledgescope.functions.periods import Periods, started_or_ended_window
 
 # Goal histogram bins: label, lower bound (inclusive), in display order.
@@ -58,8 +58,7 @@ def grouped_metrics(df: DataFrame, by: str = "category") -> DataFrame:
     """The metrics per non-NULL ``by`` value, with the decided-campaign rate."""
     return (df.filter(F.col(by).isNotNull())
               .groupBy(by).agg(*metric_aggs())
-              .withColumn("success_rate", decided_rate(F.col("successful_campaigns"),
-                                                       F.col("failed_campaigns"))))
+              .withColumn("success_rate", F.expr(decided_rate_sql("successful_campaigns", "failed_campaigns"))))
 
 
 def kpi_summary(df: DataFrame, periods: Periods) -> DataFrame:
@@ -71,33 +70,24 @@ def kpi_summary(df: DataFrame, periods: Periods) -> DataFrame:
     """
     if periods.all_time:
         agg = df.agg(*metric_aggs(prefix="c_"))
-        rows = agg.select(
-            F.col("c_total_campaigns").cast("double").alias("c_n"),
-            F.col("c_total_pledged").alias("c_p"),
-            F.col("c_successful_campaigns").cast("double").alias("c_s"),
-            headline_rate(F.col("c_successful_campaigns"), F.col("c_total_campaigns")).alias("c_r"),
-            F.lit(0.0).alias("p_n"), F.lit(None).cast("double").alias("p_p"),
-            F.lit(0.0).alias("p_s"), F.lit(None).cast("double").alias("p_r"))
-        change = {k: F.lit(None).cast("double") for k in "npsr"}
+        cols = ["CAST(c_total_campaigns AS DOUBLE) AS c_n", "c_total_pledged AS c_p",
+                "CAST(c_successful_campaigns AS DOUBLE) AS c_s",
+                f"{headline_rate_sql('c_successful_campaigns', 'c_total_campaigns')} AS c_r",
+                "0D AS p_n", "CAST(NULL AS DOUBLE) AS p_p", "0D AS p_s", "CAST(NULL AS DOUBLE) AS p_r"]
+        change = {k: "CAST(NULL AS DOUBLE)" for k in "npsr"}
     else:
-        rows = (df.filter(periods.in_either("deadline_at"))
-                  .agg(*metric_aggs(periods.is_current("deadline_at"), "c_"),
-                       *metric_aggs(periods.is_previous("deadline_at"), "p_"))
-                  .select(*[e for side in ("c_", "p_") for e in (
-                      F.col(f"{side}total_campaigns").cast("double").alias(f"{side}n"),
-                      F.col(f"{side}total_pledged").alias(f"{side}p"),
-                      F.col(f"{side}successful_campaigns").cast("double").alias(f"{side}s"),
-                      headline_rate(F.col(f"{side}successful_campaigns"),
-                                    F.col(f"{side}total_campaigns")).alias(f"{side}r"))]))
-        change = {k: kpi_change(F.col(f"c_{k}"), F.col(f"p_{k}")) for k in "nps"}
-        change["r"] = point_change(F.col("c_r"), F.col("p_r"))
-    rows = rows.select("*", *[change[k].alias(f"d_{k}") for k in "npsr"])
-    return rows.select(F.explode(F.array(*[
-        F.struct(F.lit(name).alias("metric"), F.col(f"c_{k}").alias("current"),
-                 F.col(f"p_{k}").alias("previous"), F.col(f"d_{k}").alias("change"))
-        for name, k in (("total_campaigns", "n"), ("total_pledged", "p"),
-                        ("successful_campaigns", "s"), ("success_rate", "r"))])).alias("r")
-    ).select("r.metric", "r.current", "r.previous", "r.change")
+        agg = (df.filter(periods.in_either("deadline_at"))
+                 .agg(*metric_aggs(periods.sql("current"), "c_"), *metric_aggs(periods.sql("previous"), "p_")))
+        cols = [e for side in ("c_", "p_") for e in (
+            f"CAST({side}total_campaigns AS DOUBLE) AS {side}n", f"{side}total_pledged AS {side}p",
+            f"CAST({side}successful_campaigns AS DOUBLE) AS {side}s",
+            f"{headline_rate_sql(side + 'successful_campaigns', side + 'total_campaigns')} AS {side}r")]
+        change = {k: kpi_change_sql(f"c_{k}", f"p_{k}") for k in "nps"}
+        change["r"] = "CAST(c_r - p_r AS DOUBLE)"
+    rows = ", ".join(f"struct('{name}' AS metric, c_{k} AS current, p_{k} AS previous, {change[k]} AS change)"
+                     for name, k in (("total_campaigns", "n"), ("total_pledged", "p"),
+                                     ("successful_campaigns", "s"), ("success_rate", "r")))
+    return agg.selectExpr(*cols).selectExpr(f"inline(array({rows}))")
 
 
 def goal_distribution(df: DataFrame, periods: Periods) -> DataFrame:
@@ -134,13 +124,11 @@ def drill_down(df: DataFrame, categories: Iterable[str] | None) -> tuple[DataFra
     return keyed.filter(F.col("name").isNotNull()), "category"
 
 
-def _long(df: DataFrame, value_cols: dict[str, Column], value_name: str) -> DataFrame:
+def _long(df: DataFrame, value_sql: dict[str, str], value_name: str) -> DataFrame:
     """One row per (metric, name) from wide per-name columns, NULL values dropped."""
-    out = df.select("name", F.explode(F.array(*[
-        F.struct(F.lit(m).alias("metric"), c.cast("double").alias(value_name))
-        for m, c in value_cols.items()])).alias("r"))
-    return (out.select("r.metric", "name", f"r.{value_name}")
-               .filter(F.col(value_name).isNotNull()))
+    items = ", ".join(f"struct('{m}' AS metric, name, CAST({e} AS DOUBLE) AS {value_name})"
+                      for m, e in value_sql.items())
+    return df.selectExpr(f"inline(array({items}))").filter(F.col(value_name).isNotNull())
 
 
 def trend_values(df: DataFrame, categories: Iterable[str] | None = None,
@@ -155,10 +143,10 @@ def trend_values(df: DataFrame, categories: Iterable[str] | None = None,
     keyed, _ = drill_down(df, cats)
     g = keyed.groupBy("name").agg(*metric_aggs())
     return _long(g, {
-        "total_campaigns": F.col("total_campaigns"),
-        "total_pledged": F.col("total_pledged"),
-        "successful_campaigns": F.col("successful_campaigns"),
-        "success_rate": decided_rate(F.col("successful_campaigns"), F.col("failed_campaigns")),
+        "total_campaigns": "total_campaigns",
+        "total_pledged": "total_pledged",
+        "successful_campaigns": "successful_campaigns",
+        "success_rate": decided_rate_sql("successful_campaigns", "failed_campaigns"),
     }, "value")
 
 
@@ -170,19 +158,19 @@ def align_periods(df: DataFrame, periods: Periods, categories: Iterable[str] | N
     mistaken for a -100% change.
     """
     keyed, _ = drill_down(df.filter(periods.in_either("deadline_at")), categories)
-    g = keyed.groupBy("name").agg(*metric_aggs(periods.is_current("deadline_at"), "c_"),
-                                  *metric_aggs(periods.is_previous("deadline_at"), "p_"))
-    cols = [F.col("name")]
+    g = keyed.groupBy("name").agg(*metric_aggs(periods.sql("current"), "c_"),
+                                  *metric_aggs(periods.sql("previous"), "p_"))
+    cols = ["name"]
     for side, out in (("c_", "cur_"), ("p_", "prev_")):
-        present = F.col(f"{side}total_campaigns") > 0
+        present = f"{side}total_campaigns > 0"
         cols += [
-            F.when(present, F.col(f"{side}total_campaigns")).alias(f"{out}campaigns"),
-            F.when(present, F.col(f"{side}total_pledged")).alias(f"{out}pledged"),
-            F.when(present, F.col(f"{side}successful_campaigns")).alias(f"{out}successful"),
-            F.when(present, decided_rate(F.col(f"{side}successful_campaigns"),
-                                         F.col(f"{side}failed_campaigns"))).alias(f"{out}success_rate"),
+            f"CASE WHEN {present} THEN {side}total_campaigns END AS {out}campaigns",
+            f"CASE WHEN {present} THEN {side}total_pledged END AS {out}pledged",
+            f"CASE WHEN {present} THEN {side}successful_campaigns END AS {out}successful",
+            f"CASE WHEN {present} THEN {decided_rate_sql(side + 'successful_campaigns', side + 'failed_campaigns')}"
+            f" END AS {out}success_rate",
         ]
-    return g.select(*cols)
+    return g.selectExpr(*cols)
 
 
 def trend_changes(df: DataFrame, periods: Periods, categories: Iterable[str] | None = None) -> DataFrame:
@@ -191,10 +179,10 @@ def trend_changes(df: DataFrame, periods: Periods, categories: Iterable[str] | N
     a = align_periods(df, periods, categories).filter(
         F.col("cur_campaigns").isNotNull() & F.col("prev_campaigns").isNotNull())
     return _long(a, {
-        "total_campaigns": trend_change(F.col("cur_campaigns"), F.col("prev_campaigns")),
-        "total_pledged": trend_change(F.col("cur_pledged"), F.col("prev_pledged")),
-        "successful_campaigns": trend_change(F.col("cur_successful"), F.col("prev_successful")),
-        "success_rate": point_change(F.col("cur_success_rate"), F.col("prev_success_rate")),
+        "total_campaigns": trend_change_sql("cur_campaigns", "prev_campaigns"),
+        "total_pledged": trend_change_sql("cur_pledged", "prev_pledged"),
+        "successful_campaigns": trend_change_sql("cur_successful", "prev_successful"),
+        "success_rate": "cur_success_rate - prev_success_rate",
     }, "change")
 
 
@@ -285,8 +273,8 @@ def kpi_grid(df: DataFrame, catalog: DataFrame, as_of, months=(1, 6, 12)) -> Dat
     periods = {m: Periods.of(as_of, m) for m in months}
     aggs = list(metric_aggs(prefix="a_"))
     for m, p in periods.items():
-        aggs += metric_aggs(p.is_current("deadline_at"), f"c{m}_")
-        aggs += metric_aggs(p.is_previous("deadline_at"), f"p{m}_")
+        aggs += metric_aggs(p.sql("current"), f"c{m}_")
+        aggs += metric_aggs(p.sql("previous"), f"p{m}_")
     per_cat = df.groupBy("category").agg(*aggs)
     value_cols = [c for c in per_cat.columns if c != "category"]
     everything = per_cat.agg(*[F.sum(c).alias(c) for c in value_cols]).select(
@@ -296,29 +284,28 @@ def kpi_grid(df: DataFrame, catalog: DataFrame, as_of, months=(1, 6, 12)) -> Dat
               .select("selection", *[F.coalesce(F.col(c), F.lit(0)).alias(c) for c in value_cols]))
     sel = everything.unionByName(chosen)
 
-    def rows(m: int, cur: str, prev: str | None):
-        n, p, s = (F.col(f"{cur}total_campaigns").cast("double"), F.col(f"{cur}total_pledged").cast("double"),
-                   F.col(f"{cur}successful_campaigns").cast("double"))
-        r = headline_rate(s, n)
+    def rows(cur: str, prev: str | None) -> list[tuple[str, str, str, str]]:
+        n, p, s = (f"CAST({cur}total_campaigns AS DOUBLE)", f"CAST({cur}total_pledged AS DOUBLE)",
+                   f"CAST({cur}successful_campaigns AS DOUBLE)")
+        r = headline_rate_sql(s, n)
+        null = "CAST(NULL AS DOUBLE)"
         if prev is None:
-            null = F.lit(None).cast("double")
-            return [("total_campaigns", n, F.lit(0.0), null), ("total_pledged", p, null, null),
-                    ("successful_campaigns", s, F.lit(0.0), null), ("success_rate", r, null, null)]
-        pn, pp, ps = (F.col(f"{prev}total_campaigns").cast("double"), F.col(f"{prev}total_pledged").cast("double"),
-                      F.col(f"{prev}successful_campaigns").cast("double"))
-        pr = headline_rate(ps, pn)
-        return [("total_campaigns", n, pn, kpi_change(n, pn)), ("total_pledged", p, pp, kpi_change(p, pp)),
-                ("successful_campaigns", s, ps, kpi_change(s, ps)), ("success_rate", r, pr, point_change(r, pr))]
+            return [("total_campaigns", n, "0D", null), ("total_pledged", p, null, null),
+                    ("successful_campaigns", s, "0D", null), ("success_rate", r, null, null)]
+        pn, pp, ps = (f"CAST({prev}total_campaigns AS DOUBLE)", f"CAST({prev}total_pledged AS DOUBLE)",
+                      f"CAST({prev}successful_campaigns AS DOUBLE)")
+        pr = headline_rate_sql(ps, pn)
+        return [("total_campaigns", n, pn, kpi_change_sql(n, pn)), ("total_pledged", p, pp, kpi_change_sql(p, pp)),
+                ("successful_campaigns", s, ps, kpi_change_sql(s, ps)),
+                ("success_rate", r, pr, f"CAST(({r}) - ({pr}) AS DOUBLE)")]
 
     structs = []
     for m in [0, *periods]:
-        spec = rows(m, "a_", None) if m == 0 else rows(m, f"c{m}_", f"p{m}_")
+        spec = rows("a_", None) if m == 0 else rows(f"c{m}_", f"p{m}_")
         for metric, cur, prev, change in spec:
-            structs.append(F.struct(F.lit(m).alias("months"), F.lit(metric).alias("metric"),
-                                    cur.alias("current"), prev.cast("double").alias("previous"),
-                                    change.cast("double").alias("change")))
-    return sel.select("selection", F.explode(F.array(*structs)).alias("r")).select(
-        "selection", "r.months", "r.metric", "r.current", "r.previous", "r.change")
+            structs.append(f"struct({m} AS months, '{metric}' AS metric, {cur} AS current, "
+                           f"CAST({prev} AS DOUBLE) AS previous, CAST({change} AS DOUBLE) AS change)")
+    return sel.selectExpr("selection", f"inline(array({', '.join(structs)}))")
 
 
 def insights_bundle(df: DataFrame, catalog: DataFrame, as_of, months: int | None = 12,

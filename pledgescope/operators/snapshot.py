@@ -9,6 +9,14 @@ from pledgescope.functions.metrics import successful
 from pledgescope.sources.snapshot import SCRAPE_COLUMNS
 
 
+def latest_records(df: DataFrame, columns: list[str]) -> DataFrame:
+    """One row per ``campaign_id`` with ``columns`` of its latest sighting
+    (greatest ``scraped_at``); rows tied on it are copies."""
+    rest = [c for c in columns if c != "campaign_id"]
+    picked = df.groupBy("campaign_id").agg(F.max_by(F.struct(*rest), F.col("scraped_at")).alias("r"))
+    return picked.select("campaign_id", *[F.col(f"r.{c}").alias(c) for c in rest])
+
+
 def latest_sightings(*sources: DataFrame) -> DataFrame:
     """One row per ``campaign_id``: the row with the greatest ``scraped_at``;
     between sources a later argument wins a tie.
@@ -97,13 +105,11 @@ def creator_history(records: DataFrame) -> DataFrame:
     tot = {m: F.col(f"o_{m}") + F.col(f"l_{m}") for m in measures}
     counted = starts.select("campaign_id", *[tot[m].alias(m) for m in measures])
     # A record whose own deadline precedes its launch must not count itself.
-    own = records.select("campaign_id", "launched_at", "deadline_at", "pledged", "goal",
-                         successful().alias("_succ"))
     self_hit = F.when(F.col("creator").isNotNull() & (F.col("deadline_at") < F.col("launched_at")), 1).otherwise(0)
-    out = (records.select("campaign_id", "creator").join(counted, "campaign_id", "left").join(own, "campaign_id"))
+    out = records.join(counted, "campaign_id", "left")
     fix = {
         "n": F.coalesce(F.col("n"), F.lit(0)) - self_hit,
-        "s": F.coalesce(F.col("s"), F.lit(0)) - self_hit * F.coalesce(F.col("_succ").cast("int"), F.lit(0)),
+        "s": F.coalesce(F.col("s"), F.lit(0)) - self_hit * F.coalesce(successful().cast("int"), F.lit(0)),
         "p": F.coalesce(F.col("p"), F.lit(0.0)) - self_hit * F.coalesce(F.col("pledged"), F.lit(0.0)),
         "pn": F.coalesce(F.col("pn"), F.lit(0)) - self_hit * F.col("pledged").isNotNull().cast("int"),
         "g": F.coalesce(F.col("g"), F.lit(0.0)) - self_hit * F.coalesce(F.col("goal"), F.lit(0.0)),

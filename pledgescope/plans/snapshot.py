@@ -65,5 +65,8 @@ def duplicate_campaign_audit_job(spark: SparkSession, data_dir: str) -> DataFram
 
 def creator_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each campaign's creator track record from campaigns that ended before it launched."""
-    records = ops.latest_sightings(read_table(spark, data_dir, "projects")).select(*SCRAPE_COLUMNS)
-    return ops.creator_history(records)
+    needed = ["campaign_id", "creator", "state", "pledged", "goal", "launched_at", "deadline_at"]
+    records = ops.latest_records(read_table(spark, data_dir, "projects"), needed + ["scraped_at"])
+    # The records feed three branches; checkpointing them once (to the shared
+    # checkpoint folder) keeps the scan and dedupe from running three times.
+    return ops.creator_history(records.select(*needed).checkpoint(eager=True))

@@ -60,6 +60,9 @@ def conform_campaigns(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     extra input columns (such as ``scraped_at``) to carry along.
     """
     check_columns(raw)
+    types = dict(raw.dtypes)
+    if all(types.get(n) == t for n, t in CAMPAIGN_SCHEMA):
+        return raw.select(*CAMPAIGN_COLUMNS, *[n for n in keep if n in types])
     present = set(raw.columns)
     cols = [F.col(n).cast(t).alias(n) if n in present else F.lit(None).cast(t).alias(n)
             for n, t in CAMPAIGN_SCHEMA]

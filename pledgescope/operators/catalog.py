@@ -111,3 +111,28 @@ def selectable_subcategories(taxonomy: DataFrame) -> DataFrame:
 def categories_needing_subcategory(taxonomy: DataFrame) -> DataFrame:
     """Catalog categories with at least one child other than themselves."""
     return selectable_subcategories(taxonomy).select("category").distinct()
+
+
+# Snapshot column -> catalog list holding its values.
+CATALOG_LISTS = {"category": "categories", "subcategory": "subcategories", "country": "countries",
+                 "state": "states"}
+
+
+def catalog_drift(df: DataFrame, facet_values: DataFrame) -> DataFrame:
+    """Values on one side only: seen in the snapshot but missing from the
+    stored catalog list (``in_catalog`` false), or listed but never seen
+    (``in_data`` false). ``campaigns`` counts snapshot rows with the value.
+    Exact, case-sensitive comparison; sentinels are not values."""
+    seen = (df.select(F.explode(F.array(*[
+                F.struct(F.lit(c).alias("facet"), F.col(c).alias("value")) for c in CATALOG_LISTS])).alias("r"))
+              .select("r.*").filter(F.col("value").isNotNull())
+              .groupBy("facet", "value").agg(F.count(F.lit(1)).alias("campaigns")))
+    lists = F.create_map(*[x for c, l in CATALOG_LISTS.items() for x in (F.lit(l), F.lit(c))])
+    listed = (facet_values.filter(F.col("facet").isin(list(CATALOG_LISTS.values())) & not_sentinel("value"))
+              .select(lists[F.col("facet")].alias("facet"), "value").distinct()
+              .withColumn("_listed", F.lit(True)))
+    both = seen.join(listed, ["facet", "value"], "full")
+    return (both.select("facet", "value", F.col("campaigns").isNotNull().alias("in_data"),
+                        F.col("_listed").isNotNull().alias("in_catalog"),
+                        F.coalesce(F.col("campaigns"), F.lit(0)).cast("bigint").alias("campaigns"))
+                .filter(F.col("in_data") != F.col("in_catalog")))

@@ -172,3 +172,27 @@ def reconcile_subcategories_job(spark: SparkSession, data_dir: str) -> DataFrame
 def selectable_subcategories_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Category and subcategory pairs a draft may choose."""
     return ops.selectable_subcategories(read_table(spark, data_dir, "taxonomy"))
+
+
+CATALOG_DRIFT_REPORT_SQL = """
+WITH seen AS (
+  SELECT facet, value, count(*) AS campaigns FROM (
+    SELECT 'category' AS facet, category AS value FROM projects UNION ALL
+    SELECT 'subcategory', subcategory FROM projects UNION ALL
+    SELECT 'country', country FROM projects UNION ALL
+    SELECT 'state', state FROM projects) WHERE value IS NOT NULL GROUP BY facet, value),
+listed AS (
+  SELECT DISTINCT CASE facet WHEN 'categories' THEN 'category' WHEN 'subcategories' THEN 'subcategory'
+                             WHEN 'countries' THEN 'country' ELSE 'state' END AS facet, value
+  FROM facet_values
+  WHERE facet IN ('categories', 'subcategories', 'countries', 'states') AND NOT starts_with(value, 'All '))
+SELECT coalesce(s.facet, l.facet) AS facet, coalesce(s.value, l.value) AS value, s.value IS NOT NULL AS in_data,
+       l.value IS NOT NULL AS in_catalog, coalesce(s.campaigns, 0)::BIGINT AS campaigns
+FROM seen s FULL OUTER JOIN listed l ON s.facet = l.facet AND s.value = l.value
+WHERE (s.value IS NOT NULL) <> (l.value IS NOT NULL)
+"""
+
+
+def catalog_drift_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Facet values seen in the snapshot but not in the stored catalog, and the reverse."""
+    return ops.catalog_drift(campaigns(spark, data_dir), read_table(spark, data_dir, "facet_values"))

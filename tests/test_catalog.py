@@ -10,6 +10,7 @@ CASES = [
     (P.resolve_parent_category_job, P.RESOLVE_PARENT_CATEGORY_SQL),
     (P.reconcile_subcategories_job, P.RECONCILE_SUBCATEGORIES_SQL),
     (P.selectable_subcategories_job, P.SELECTABLE_SUBCATEGORIES_SQL),
+    (P.catalog_drift_report_job, P.CATALOG_DRIFT_REPORT_SQL),
 ]
 
 

@@ -22,7 +22,7 @@ from pyspark.ml.feature import (HashingTF, IDF, Imputer, OneHotEncoder, RegexTok
                                 VectorAssembler)
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Feature groups in attribution order, with their source columns.
@@ -102,7 +102,22 @@ class SuccessModel:
         return float(self.pipeline.stages[-1].intercept)
 
     def save(self, path: str) -> None:
-        self.pipeline.write().overwrite().save(path)
+        """Save the pipeline and, beside it, the group ranges and feature means."""
+        root = path.rstrip("/")
+        self.pipeline.write().overwrite().save(f"{root}/pipeline")
+        spark = SparkSession.getActiveSession()
+        meta = [(name, start, size) for name, start, size in self.groups]
+        spark.createDataFrame(meta, "feature string, start int, size int").coalesce(1) \
+            .write.mode("overwrite").parquet(f"{root}/groups")
+        spark.createDataFrame([(self.means,)], "means array<double>").coalesce(1) \
+            .write.mode("overwrite").parquet(f"{root}/means")
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "SuccessModel":
+        root = path.rstrip("/")
+        groups = sorted(((r.start, r.feature, r.size) for r in spark.read.parquet(f"{root}/groups").collect()))
+        means = spark.read.parquet(f"{root}/means").first().means
+        return cls(PipelineModel.load(f"{root}/pipeline"), [(f, st, sz) for st, f, sz in groups], list(means))
 
 
 def labelled_history(history: DataFrame) -> DataFrame:

@@ -35,21 +35,30 @@ def train_success_model_job(spark: SparkSession, data_dir: str, out_dir: str | N
     write one row of held-out metrics."""
     model, train_rows, test_rows = train(spark, data_dir)
     path = output_path(spark, "success_model", out_dir)
-    model.save(path + "/pipeline")
+    model.save(path + "/model")
     metrics = ml.evaluate(model, test_rows).select(
         F.lit(train_rows.count()).cast("bigint").alias("train_rows"), F.col("test_rows").cast("bigint"),
         "test_accuracy", "test_auc")
     return write_table(metrics, path + "/metrics")
 
 
-def score_drafts_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Score valid drafts with a model trained on history; scores are written as a table."""
-    model, _, _ = train(spark, data_dir)
+def trained_or_saved(spark: SparkSession, data_dir: str, model_path: str | None) -> ml.SuccessModel:
+    """The model saved at ``model_path`` (by ``train_success_model_job``), else a fresh fit."""
+    if model_path:
+        return ml.SuccessModel.load(spark, model_path)
+    return train(spark, data_dir)[0]
+
+
+def score_drafts_job(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                     model_path: str | None = None) -> DataFrame:
+    """Score valid drafts with the saved model (or one trained on history now);
+    scores are written as a table."""
+    model = trained_or_saved(spark, data_dir, model_path)
     scores = ml.score(model, build_features_job(spark, data_dir)).drop("features")
     return publish(spark, scores, "draft_scores", out_dir)
 
 
-def attribute_predictions_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def attribute_predictions_job(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """Contribution of each feature group to each valid draft's score, in log-odds."""
-    model, _, _ = train(spark, data_dir)
+    model = trained_or_saved(spark, data_dir, model_path)
     return ml.attribute(model, ml.score(model, build_features_job(spark, data_dir)))

@@ -36,3 +36,14 @@ def test_embed_descriptions_rows(spark, sf001, duck):
     n_hist = duck.sql("SELECT count(*) FROM history").fetchall()[0][0]
     n_drafts = duck.sql("SELECT count(*) FROM drafts").fetchall()[0][0]
     assert out.count() == n_hist + n_drafts
+
+
+def test_saved_model_scores_the_same(spark, sf001, tmp_out):
+    P.train_success_model_job(spark, sf001, out_dir=tmp_out)
+    saved = P.score_drafts_job(spark, sf001, out_dir=tmp_out + "/a", model_path=tmp_out + "/success_model/model")
+    fresh = P.score_drafts_job(spark, sf001, out_dir=tmp_out + "/b")
+    joined = saved.alias("s").join(fresh.alias("f"), "submission_id")
+    assert joined.count() == fresh.count()
+    assert joined.filter(F.abs(F.col("s.success_probability") - F.col("f.success_probability")) > 1e-12).count() == 0
+    attributed = P.attribute_predictions_job(spark, sf001, model_path=tmp_out + "/success_model/model")
+    assert attributed.select("feature").distinct().count() == 15

@@ -22,6 +22,7 @@ from pyspark.ml.feature import (HashingTF, IDF, Imputer, OneHotEncoder, RegexTok
                                 VectorAssembler)
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.stat import Summarizer
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -134,7 +135,9 @@ def is_test_row(id_col: str = "campaign_id") -> Column:
 
 def fit(train: DataFrame) -> SuccessModel:
     """Fit the pipeline on training rows and record group ranges and means."""
-    prepared = prepare(train)
+    # Every stage fit and each optimiser iteration passes over the training
+    # rows; keep them (spilling to disk if needed) for the length of the fit.
+    prepared = prepare(train).persist(StorageLevel.MEMORY_AND_DISK)
     pipeline = build_pipeline().fit(prepared)
     assembled = pipeline.transform(prepared)
     first = assembled.select(*FEATURE_GROUPS).first()
@@ -145,6 +148,7 @@ def fit(train: DataFrame) -> SuccessModel:
         groups.append((name, start, size))
         start += size
     means = assembled.agg(Summarizer.mean(F.col("features")).alias("m")).first()["m"].toArray().tolist()
+    prepared.unpersist()
     return SuccessModel(pipeline, groups, means)
 
 
@@ -177,7 +181,7 @@ def evaluate(model: SuccessModel, test: DataFrame) -> DataFrame:
     """Accuracy at the 0.5 threshold and ROC-AUC (exact, ties counted half) on ``test``."""
     scored = model.pipeline.transform(prepare(test)).select(
         "label", vector_to_array("probability")[1].alias("p"))
-    scored = scored.cache()
+    scored = scored.persist(StorageLevel.MEMORY_AND_DISK)
     auc = BinaryClassificationEvaluator(rawPredictionCol="p", labelCol="label", metricName="areaUnderROC",
                                         numBins=0).evaluate(scored)
     out = scored.agg(F.count(F.lit(1)).alias("test_rows"),

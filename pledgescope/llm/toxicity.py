@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pledgescope.llm.calibration import Calibration, fit_calibration, labelled_sample
+from pledgescope.plans.common import publish
 from pledgescope.llm.words import WORD_PATTERN, coded_words, lower_ascii, split_words
 
 EDGE_MARKS = r"^[^\p{L}\p{N}]+|[^\p{L}\p{N}]+$"
@@ -105,11 +106,12 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text
     """
     sample = labelled_sample(docs, labels, key, text, label, sample_rows)
     words = F.regexp_extract_all(lower_ascii(F.col("text")), F.lit(WORD_PATTERN), F.lit(0))
-    bare = F.array_distinct(F.transform(words, lambda w: F.regexp_replace(w, EDGE_MARKS, "")))
-    stems = F.array_distinct(F.transform(F.filter(bare, lambda w: F.length(w) > STEM),
-                                         lambda w: F.concat(F.substring(w, 1, STEM), F.lit("*"))))
-    terms = (sample.select("label", F.explode(F.concat(bare, stems)).alias("w")).where("w != ''")
+    each = (sample.select("label", "id", F.explode(F.array_distinct(words)).alias("w"))
+            .select("label", "id", F.regexp_replace("w", EDGE_MARKS, "").alias("w")).where("w != ''"))
+    stem = F.when(F.length("w") > STEM, F.concat(F.substring("w", 1, STEM), F.lit("*")))
+    terms = (each.select("label", "id", F.explode(F.array_compact(F.array("w", stem))).alias("w")).distinct()
              .groupBy("w").agg(F.sum("label").alias("bad"), F.sum(1 - F.col("label")).alias("good")))
+    terms = publish(docs.sparkSession, terms, "label-words", None)
     sums = terms.where("w NOT LIKE '%*'").agg(F.sum("bad"), F.sum("good")).first()
     n_bad, n_good = float(sums[0] or 0), float(sums[1] or 0)
     if not n_bad or not n_good:
@@ -129,9 +131,13 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text
     return fit_calibration(model, sample, toxic_excess)
 
 
+def _evidence(found: list[list[tuple[int, int, float]]]) -> np.ndarray:
+    return np.log1p([sum(excess for _, _, excess in spans) for spans in found])
+
+
 def toxic_excess(model: ToxicityModel, texts: pa.Array) -> np.ndarray:
-    """Evidence of each text: the summed excess of its significant passages."""
-    return np.array([sum(excess for _, _, excess in found) for found in model.passages(texts)])
+    """Evidence of each text: the summed excess of its significant passages, as ``log(1 + x)``."""
+    return _evidence(model.passages(texts))
 
 
 def toxicity(text: Column, model: ToxicityModel) -> Column:
@@ -144,7 +150,7 @@ def toxicity(text: Column, model: ToxicityModel) -> Column:
     @F.arrow_udf(kind)
     def judge(texts: pa.Array) -> pa.Array:
         found = model.passages(texts)
-        score = model.calibration.probability(np.array([sum(e for _, _, e in f) for f in found]))
+        score = model.calibration.probability(_evidence(found))
         spans = pa.array([[{"start": a, "end": b, "excess": e} for a, b, e in f] for f in found],
                          pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32()), ("excess", pa.float64())])))
         return pa.StructArray.from_arrays([pa.array(score), spans], ["score", "passages"])

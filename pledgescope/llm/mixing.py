@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pledgescope.llm.running import running_total
+from pledgescope.plans.common import publish
 
 
 def source_targets(sizes: DataFrame, share: float = 1.5, most: float = 2.0) -> DataFrame:
@@ -64,6 +65,8 @@ def mix_sources(docs: DataFrame, key: str, source: str, size: Column, weight_cyc
     rows = docs.select(F.col(key).alias("record_key"), size.alias("size"),
                        F.when(F.col(source).isNull(), F.lit("1")).otherwise(F.concat(F.lit("0"), source))
                        .alias("source_key"))
+    # Three passes follow; only this one reads the texts.
+    rows = publish(docs.sparkSession, rows, "document-sizes", None)
     sizes = rows.groupBy("source_key").agg(F.sum("size").alias("source_size"))
     cycle = F.array(*[F.lit(float(w)) for w in weight_cycle])
     ranked = sizes.withColumn("weight", F.element_at(

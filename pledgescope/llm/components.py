@@ -43,4 +43,5 @@ def connected_components(links: DataFrame) -> DataFrame:
         before, state = state, _state(edges)
         if state == before:
             break
-    return edges.select(F.col("hi").alias("node"), F.col("lo").alias("component"))
+    roots = edges.select(F.col("lo").alias("hi"), "lo").distinct()
+    return edges.union(roots).select(F.col("hi").alias("node"), F.col("lo").alias("component"))

@@ -245,18 +245,22 @@ def score_texts(docs: DataFrame, train: Column, key: str = "doc_id", text: str =
             found = np.zeros(len(ids), bool)
             inside = place < len(ids_known)
             found[inside] = ids_known[place[inside]] == ids[inside]
-            base = np.log10((np.where(found, n_known[np.where(found, place, 0)], 0) + 1) / floor) if len(ids_known) else np.zeros(len(ids))
+            base = np.zeros(len(ids))
+            base[found] = np.log10((n_known[place[found]] + 1) / floor)
             lengths = np.diff(starts)
             doc = np.repeat(np.arange(len(lengths)), lengths)
             hit = found[code]
             n = len(lengths)
-            scored = np.bincount(doc[hit], log_chance[place[code[hit]], context[hit]], n) if len(ids_known) else np.zeros(n)
+            scored, based = np.zeros(n), np.zeros(n)
+            if hit.any():
+                scored += np.bincount(doc[hit], log_chance[place[code[hit]], context[hit]], n)
+                based += np.bincount(doc[hit], base[code[hit]], n)
             row = batch.column("row").to_numpy()
             names = ["row", "word", "context", "tokens", "known", "base", "score"]
             # One row for the text with all its common words, under a word of its own.
             yield pa.RecordBatch.from_arrays(
                 [pa.array(row), pa.array(row), pa.array(np.full(n, -1, np.int32)), pa.array(lengths),
-                 pa.array(np.bincount(doc[hit], minlength=n)), pa.array(np.bincount(doc[hit], base[code[hit]], n)),
+                 pa.array(np.bincount(doc[hit], minlength=n)), pa.array(based),
                  pa.array(scored)], names)
             rare = np.flatnonzero(~hit)
             for start in range(0, len(rare), 500_000):

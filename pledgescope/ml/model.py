@@ -70,7 +70,7 @@ def prepare(df: DataFrame) -> DataFrame:
 def build_pipeline(text_dimensions: int = TEXT_DIMENSIONS, reg: float = 0.05) -> Pipeline:
     stages = []
     for group, src in TEXT_GROUPS.items():
-        stages += [RegexTokenizer(inputCol=src, outputCol=f"{src}_tokens", pattern=r"\W+", minTokenLength=2),
+        stages += [RegexTokenizer(inputCol=src, outputCol=f"{src}_tokens", pattern=r"(?U)\W+", minTokenLength=1),
                    HashingTF(inputCol=f"{src}_tokens", outputCol=f"{src}_tf", numFeatures=text_dimensions),
                    IDF(inputCol=f"{src}_tf", outputCol=group, minDocFreq=2)]
     for group, src in CATEGORY_GROUPS.items():

@@ -16,7 +16,7 @@ DIMENSIONS = 256
 
 
 def fit_text_embedder(corpus: DataFrame, text_col: str = "text", dims: int = DIMENSIONS) -> PipelineModel:
-    stages = [RegexTokenizer(inputCol=text_col, outputCol="_tokens", pattern=r"\W+", minTokenLength=2),
+    stages = [RegexTokenizer(inputCol=text_col, outputCol="_tokens", pattern=r"(?U)\W+", minTokenLength=1),
               HashingTF(inputCol="_tokens", outputCol="_tf", numFeatures=dims),
               IDF(inputCol="_tf", outputCol="_tfidf"),
               Normalizer(inputCol="_tfidf", outputCol="_unit", p=2.0)]

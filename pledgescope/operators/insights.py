@@ -219,16 +219,17 @@ def tie_breakers(df: DataFrame) -> list[Column]:
     return keys
 
 
-def top_funded(df: DataFrame, as_of, months: int, categories: Iterable[str] | None = None,
+def top_funded(df: DataFrame, as_of, months: int | None, categories: Iterable[str] | None = None,
                n: int = 5) -> DataFrame:
-    """Best-funded campaigns that started or ended in the period, any state.
+    """Best-funded campaigns that started or ended in the period (``None``: ever), any state.
 
     ``orderBy().limit()`` plans as a per-task top-k followed by a merge of at
     most ``n`` rows per task: no global sort.
     """
     cats = list(categories or [])
-    rows = filter_categories(df, cats).filter(started_or_ended_window(as_of, months)
-                                               & F.col("pledged").isNotNull())
+    rows = filter_categories(df, cats).filter(F.col("pledged").isNotNull())
+    if months is not None:
+        rows = rows.filter(started_or_ended_window(as_of, months))
     group = F.col("subcategory") if len(cats) == 1 else F.col("category")
     order = [F.desc("pledged")] + tie_breakers(df)
     top = rows.orderBy(*order).limit(n)
@@ -277,7 +278,7 @@ def kpi_grid(df: DataFrame, catalog: DataFrame, as_of, months=(1, 6, 12)) -> Dat
         aggs += metric_aggs(p.sql("previous"), f"p{m}_")
     per_cat = df.groupBy("category").agg(*aggs)
     value_cols = [c for c in per_cat.columns if c != "category"]
-    everything = per_cat.agg(*[F.sum(c).alias(c) for c in value_cols]).select(
+    everything = per_cat.agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in value_cols]).select(
         F.lit("ALL").alias("selection"), *value_cols)
     chosen = (catalog.select(F.col("category").alias("selection")).distinct()
               .join(per_cat, F.col("selection") == F.col("category"), "left")
@@ -316,8 +317,8 @@ def insights_bundle(df: DataFrame, catalog: DataFrame, as_of, months: int | None
     funding_per_backer, top_funded), ``rank``, ``key`` (group, bin, location or
     campaign id), ``label``, ``metric``, ``value``, ``previous``, ``change``.
     Every panel starts from the same category-filtered snapshot; all-time mode
-    (``months=None``) shows trend values instead of changes and uses twelve
-    months for the top-funded window.
+    (``months=None``) shows trend values instead of changes and has no date
+    filter in any panel.
     """
     cats = list(categories or [])
     periods = Periods.of(as_of, months)
@@ -346,7 +347,7 @@ def insights_bundle(df: DataFrame, catalog: DataFrame, as_of, months: int | None
                       key=F.col("location"), metric=F.lit("campaigns"), value=F.col("campaigns"))
     per_backer = shape(funding_per_backer(base, periods, cats, catalog), "funding_per_backer",
                        key=F.col("name"), metric=F.lit("pledged_per_backer"), value=F.col("pledged_per_backer"))
-    funded = shape(top_funded(df, as_of, months or 12, cats, n), "top_funded", rank=F.col("rank"),
+    funded = shape(top_funded(df, as_of, months, cats, n), "top_funded", rank=F.col("rank"),
                    key=F.col("campaign_id"), label=F.col("project_name"), metric=F.lit("pledged"),
                    value=F.col("pledged"))
     return (kpis.unionByName(goals).unionByName(trends).unionByName(locations)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pledgescope.functions.metrics import successful
@@ -71,6 +71,19 @@ def duplicate_campaign_audit(df: DataFrame) -> DataFrame:
                     "first_scraped_at", "last_scraped_at"))
 
 
+def _amounts(column: str, name: str) -> list[Column]:
+    """An amount for summing, whether it counts, and whether it is NaN (kept apart, as
+    a sum that holds NaN can't give it back)."""
+    value = F.col(column)
+    return [F.when(~F.isnan(value), value).otherwise(F.lit(0.0)).alias(name),
+            value.isNotNull().cast("int").alias(name + "n"), F.isnan(value).cast("int").alias(name + "x")]
+
+
+def _mean(name: str) -> Column:
+    mean = F.coalesce(F.try_divide(F.col(name), F.col(name + "n")), F.lit(0.0)).cast("double")
+    return F.when(F.col(name + "x") > 0, F.lit(float("nan"))).otherwise(mean)
+
+
 def creator_history(records: DataFrame) -> DataFrame:
     """Per campaign, the creator's campaigns that ended strictly before it launched.
 
@@ -79,17 +92,15 @@ def creator_history(records: DataFrame) -> DataFrame:
     campaigns is never one task: totals per (creator, day) give each day's
     offset, and a window inside each (creator, day) adds the events before it.
     """
+    measures = ["n", "s", "p", "pn", "px", "g", "gn", "gx"]
     ended = records.filter(F.col("creator").isNotNull() & F.col("deadline_at").isNotNull()).select(
         "creator", F.col("deadline_at").alias("t"), F.lit(1).alias("kind"),
         F.col("campaign_id"),
         F.lit(1).alias("n"), F.when(successful(), 1).otherwise(0).alias("s"),
-        F.coalesce(F.col("pledged"), F.lit(0.0)).alias("p"), F.col("pledged").isNotNull().cast("int").alias("pn"),
-        F.coalesce(F.col("goal"), F.lit(0.0)).alias("g"), F.col("goal").isNotNull().cast("int").alias("gn"))
+        *_amounts("pledged", "p"), *_amounts("goal", "g"))
     launched = records.filter(F.col("creator").isNotNull() & F.col("launched_at").isNotNull()).select(
         "creator", F.col("launched_at").alias("t"), F.lit(0).alias("kind"), "campaign_id",
-        *[F.lit(0).alias(c) for c in ("n", "s")], F.lit(0.0).alias("p"), F.lit(0).alias("pn"),
-        F.lit(0.0).alias("g"), F.lit(0).alias("gn"))
-    measures = ["n", "s", "p", "pn", "g", "gn"]
+        *[F.lit(0.0 if c in ("p", "g") else 0).alias(c) for c in measures])
     events = ended.unionByName(launched).withColumn("day", F.to_date("t"))
     day_totals = events.groupBy("creator", "day").agg(*[F.sum(m).alias(m) for m in measures])
     before_day = Window.partitionBy("creator").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
@@ -110,16 +121,14 @@ def creator_history(records: DataFrame) -> DataFrame:
     fix = {
         "n": F.coalesce(F.col("n"), F.lit(0)) - self_hit,
         "s": F.coalesce(F.col("s"), F.lit(0)) - self_hit * F.coalesce(successful().cast("int"), F.lit(0)),
-        "p": F.coalesce(F.col("p"), F.lit(0.0)) - self_hit * F.coalesce(F.col("pledged"), F.lit(0.0)),
-        "pn": F.coalesce(F.col("pn"), F.lit(0)) - self_hit * F.col("pledged").isNotNull().cast("int"),
-        "g": F.coalesce(F.col("g"), F.lit(0.0)) - self_hit * F.coalesce(F.col("goal"), F.lit(0.0)),
-        "gn": F.coalesce(F.col("gn"), F.lit(0)) - self_hit * F.col("goal").isNotNull().cast("int"),
     }
+    for amount, name in (("pledged", "p"), ("goal", "g")):
+        for own, m in zip(_amounts(amount, name), (name, name + "n", name + "x")):
+            fix[m] = F.coalesce(F.col(m), F.lit(0)) - self_hit * own
     fixed = out.select("campaign_id", "creator", *[fix[m].alias(m) for m in measures])
     return fixed.select(
         "campaign_id", "creator",
         F.col("n").cast("bigint").alias("previous_count"),
         F.col("s").cast("bigint").alias("previous_successes"),
         F.coalesce(F.try_divide(F.col("s"), F.col("n")), F.lit(0.0)).cast("double").alias("previous_success_rate"),
-        F.coalesce(F.try_divide(F.col("p"), F.col("pn")), F.lit(0.0)).cast("double").alias("previous_mean_pledged"),
-        F.coalesce(F.try_divide(F.col("g"), F.col("gn")), F.lit(0.0)).cast("double").alias("previous_mean_goal"))
+        _mean("p").alias("previous_mean_pledged"), _mean("g").alias("previous_mean_goal"))

@@ -3,8 +3,12 @@ per draft, and upsert later scrape records into the snapshot."""
 
 from __future__ import annotations
 
+import uuid
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from pledgescope.operators import drafts as drafts_ops
 from pledgescope.operators.snapshot import latest_sightings
@@ -17,12 +21,23 @@ def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
        .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path))
 
 
-def file_stream(spark: SparkSession, source_dir: str, file_glob: str, schema, max_files: int | None = None):
-    """Parquet files matching ``file_glob`` in ``source_dir`` as a stream."""
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", file_glob)
+def file_stream(spark: SparkSession, source: str, max_files: int | None = None) -> DataFrame:
+    """A Parquet table, one file or a folder of part files, as a stream of its files."""
+    reader = spark.readStream.schema(spark.read.parquet(source).schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(source_dir)
+    return reader.parquet(source)
+
+
+def _read_written(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
+    """What a stream has written to ``path`` so far, which may be nothing."""
+    nothing = spark.createDataFrame([], schema)
+    try:
+        return spark.read.schema(schema).parquet(path).select(*nothing.columns)
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return nothing
 
 
 def _run(query) -> None:
@@ -52,19 +67,16 @@ def validate_draft_stream(drafts: DataFrame, taxonomy: DataFrame, out_root: str,
 
 def read_validated_drafts(spark: SparkSession, out_root: str) -> DataFrame:
     root = out_root.rstrip("/")
-    cols = ["submission_id", "missing_fields", "invalid_fields", "is_valid"]
-    return spark.read.parquet(f"{root}/valid").select(*cols).unionByName(
-        spark.read.parquet(f"{root}/quarantine").select(*cols))
+    schema = "submission_id bigint, missing_fields array<string>, invalid_fields array<string>, is_valid boolean"
+    return _read_written(spark, f"{root}/valid", schema).unionByName(
+        _read_written(spark, f"{root}/quarantine", schema))
 
 
-def stream_validate_drafts(spark: SparkSession, source_dir: str, taxonomy: DataFrame, out_root: str,
-                           checkpoint: str, max_files: int | None = None, file_glob: str = "drafts*.parquet"
-                           ) -> DataFrame:
-    """Validate every draft file under ``source_dir`` as a stream and return
+def stream_validate_drafts(spark: SparkSession, source: str, taxonomy: DataFrame, out_root: str,
+                           checkpoint: str, max_files: int | None = None) -> DataFrame:
+    """Validate every file of the draft table ``source`` as a stream and return
     the valid and quarantined drafts together."""
-    schema = spark.read.option("pathGlobFilter", file_glob).parquet(source_dir).schema
-    _run(validate_draft_stream(file_stream(spark, source_dir, file_glob, schema, max_files), taxonomy,
-                               out_root, checkpoint))
+    _run(validate_draft_stream(file_stream(spark, source, max_files), taxonomy, out_root, checkpoint))
     return read_validated_drafts(spark, out_root)
 
 
@@ -93,16 +105,18 @@ def latest_reply_stream(replies: DataFrame, out_root: str, checkpoint: str):
 
 def read_latest_replies(spark: SparkSession, out_root: str) -> DataFrame:
     """The keyed table: per draft, the newest reply among all emitted changes."""
-    changes = spark.read.parquet(f"{out_root.rstrip('/')}/changes")
+    changes = _read_written(spark, f"{out_root.rstrip('/')}/changes",
+                            "submission_id bigint, response_id bigint, received_at timestamp_ntz, "
+                            "success_probability double, predicted_outcome string")
     picked = changes.groupBy("submission_id").agg(
         F.max_by(F.struct(*_REPLY_FIELDS), F.struct("received_at", "response_id")).alias("r"))
     return picked.select("submission_id", *[F.col(f"r.{c}").alias(c) for c in _REPLY_FIELDS])
 
 
-def stream_latest_replies(spark: SparkSession, source_dir: str, out_root: str, checkpoint: str,
-                          max_files: int | None = None, file_glob: str = "score_responses*.parquet") -> DataFrame:
-    schema = spark.read.option("pathGlobFilter", file_glob).parquet(source_dir).schema
-    _run(latest_reply_stream(file_stream(spark, source_dir, file_glob, schema, max_files), out_root, checkpoint))
+def stream_latest_replies(spark: SparkSession, source: str, out_root: str, checkpoint: str,
+                          max_files: int | None = None) -> DataFrame:
+    """Stream every file of the reply table ``source`` into the keyed table and return it."""
+    _run(latest_reply_stream(file_stream(spark, source, max_files), out_root, checkpoint))
     return read_latest_replies(spark, out_root)
 
 
@@ -110,9 +124,20 @@ def stream_latest_replies(spark: SparkSession, source_dir: str, out_root: str, c
 # Snapshot upserts
 # ---------------------------------------------------------------------------
 def init_snapshot_table(snapshot: DataFrame, table_root: str) -> None:
-    """Seed the table with one row per campaign (its latest sighting)."""
-    latest_sightings(snapshot).select(*SCRAPE_COLUMNS).write.mode("overwrite").parquet(
-        f"{table_root.rstrip('/')}/base")
+    """Seed the table with one row per campaign (its latest sighting).
+
+    The base goes to a folder of its own; the table names it only once it is
+    complete, so that a stop while seeding leaves nothing that counts."""
+    root, name = table_root.rstrip("/"), f"base-{uuid.uuid4().hex[:12]}"
+    latest_sightings(snapshot).select(*SCRAPE_COLUMNS).write.parquet(f"{root}/{name}")
+    snapshot.sparkSession.createDataFrame([(name,)], "base string").coalesce(1).write.mode("append").parquet(f"{root}/seed")
+
+
+def _base_path(spark: SparkSession, table_root: str) -> str | None:
+    """Folder of the complete base, if the table has one."""
+    root = table_root.rstrip("/")
+    seed = _read_written(spark, f"{root}/seed", "base string").agg(F.min("base")).first()[0]
+    return seed and f"{root}/{seed}"
 
 
 def snapshot_upsert_stream(updates: DataFrame, table_root: str, checkpoint: str):
@@ -132,33 +157,21 @@ def read_snapshot_table(spark: SparkSession, table_root: str) -> DataFrame:
     """Current snapshot: per campaign the latest sighting over base and change
     sets, a change winning a tie with the base."""
     root = table_root.rstrip("/")
-    base = spark.read.parquet(f"{root}/base")
-    try:
-        changes = spark.read.parquet(f"{root}/changes").select(*SCRAPE_COLUMNS)
-    except Exception as err:
-        if "PATH_NOT_FOUND" not in str(err):
-            raise
-        return base.select(*SCRAPE_COLUMNS)
+    base = spark.read.parquet(_base_path(spark, root)).select(*SCRAPE_COLUMNS)
+    changes = _read_written(spark, f"{root}/changes", base.schema)
     return latest_sightings(base, changes).select(*SCRAPE_COLUMNS)
 
 
 def compact_snapshot_table(spark: SparkSession, table_root: str, new_root: str) -> DataFrame:
     """Fold base and change sets into a fresh base at ``new_root``."""
-    read_snapshot_table(spark, table_root).write.mode("overwrite").parquet(f"{new_root.rstrip('/')}/base")
+    init_snapshot_table(read_snapshot_table(spark, table_root), new_root)
     return read_snapshot_table(spark, new_root)
 
 
-def stream_refresh_snapshot(spark: SparkSession, snapshot: DataFrame, source_dir: str, table_root: str,
-                            checkpoint: str, max_files: int | None = None,
-                            file_glob: str = "project_updates*.parquet") -> DataFrame:
-    """Seed the table from ``snapshot`` if new, stream every update file into it, return it."""
-    try:
-        spark.read.parquet(f"{table_root.rstrip('/')}/base")
-    except Exception as err:
-        if "PATH_NOT_FOUND" not in str(err):
-            raise
+def stream_refresh_snapshot(spark: SparkSession, snapshot: DataFrame, source: str, table_root: str,
+                            checkpoint: str, max_files: int | None = None) -> DataFrame:
+    """Seed the table from ``snapshot`` if new, stream every file of ``source`` into it, return it."""
+    if not _base_path(spark, table_root):
         init_snapshot_table(snapshot, table_root)
-    schema = spark.read.option("pathGlobFilter", file_glob).parquet(source_dir).schema
-    _run(snapshot_upsert_stream(file_stream(spark, source_dir, file_glob, schema, max_files), table_root,
-                                checkpoint))
+    _run(snapshot_upsert_stream(file_stream(spark, source, max_files), table_root, checkpoint))
     return read_snapshot_table(spark, table_root)

@@ -75,7 +75,7 @@ def _amounts(column: str, name: str) -> list[Column]:
     """An amount for summing, whether it counts, and whether it is NaN (kept apart, as
     a sum that holds NaN can't give it back)."""
     value = F.col(column)
-    return [F.when(~F.isnan(value), value).otherwise(F.lit(0.0)).alias(name),
+    return [F.when(value.isNotNull() & ~F.isnan(value), value).otherwise(F.lit(0.0)).alias(name),
             value.isNotNull().cast("int").alias(name + "n"), F.isnan(value).cast("int").alias(name + "x")]
 
 

@@ -20,8 +20,9 @@ from pledgescope.functions.periods import launched_window
 
 PAGE_SIZE = 10
 # Pages whose rows lie within this many rows of either end of the sorted
-# result are served by a bounded top-k; deeper pages use global positions.
-TOP_K_LIMIT = 100_000
+# result are served by a bounded top-k, which sends at most so many rows of each
+# task to one task; deeper pages use global positions.
+TOP_K_LIMIT = 1_000
 
 # Explore's sort orders: (column, descending). NULLs sort last in all of them;
 # an unknown name falls back to popularity.

@@ -34,6 +34,17 @@ def filter_categories(df: DataFrame, categories: Iterable[str] | None) -> DataFr
     return df.filter(F.col("category").isin(cats)) if cats else df
 
 
+def valid_selection(categories: Iterable[str] | None, catalog: DataFrame) -> list[str]:
+    """The chosen categories that ``catalog`` lists; empty, meaning all, if none of them is.
+
+    Reads at most one row per chosen category."""
+    cats = list(categories or [])
+    if not cats:
+        return []
+    listed = {r.category for r in catalog.filter(F.col("category").isin(cats)).select("category").distinct().collect()}
+    return [c for c in cats if c in listed]
+
+
 def known_categories(df: DataFrame, catalog: DataFrame) -> DataFrame:
     """Rows whose category is in ``catalog`` (column ``category``); all rows
     when the catalog is empty. A NULL category never matches."""
@@ -61,55 +72,69 @@ def grouped_metrics(df: DataFrame, by: str = "category") -> DataFrame:
               .withColumn("success_rate", F.expr(decided_rate_sql("successful_campaigns", "failed_campaigns"))))
 
 
-def kpi_summary(df: DataFrame, periods: Periods) -> DataFrame:
-    """Four KPI rows ``(metric, current, previous, change)``.
+def period_aggs(periods: Periods) -> list[Column]:
+    """The metrics of the current (``c_``) and the previous (``p_``) period."""
+    return [*metric_aggs(periods.sql("current"), "c_"), *metric_aggs(periods.sql("previous"), "p_")]
 
-    One global aggregate computes both periods, so the result has four rows
-    even when no campaign falls in either period. The headline success rate
-    divides by all campaigns and changes in points.
+
+def kpi_rows(totals: DataFrame, all_time: bool = False, keys: Iterable[str] = ()) -> DataFrame:
+    """Four KPI rows ``(metric, current, previous, change)`` for each row of ``period_aggs`` totals.
+
+    The headline success rate divides by all campaigns and changes in points.
+    ``keys`` are columns to carry along.
     """
-    if periods.all_time:
-        agg = df.agg(*metric_aggs(prefix="c_"))
-        cols = ["CAST(c_total_campaigns AS DOUBLE) AS c_n", "c_total_pledged AS c_p",
-                "CAST(c_successful_campaigns AS DOUBLE) AS c_s",
-                f"{headline_rate_sql('c_successful_campaigns', 'c_total_campaigns')} AS c_r",
-                "0D AS p_n", "CAST(NULL AS DOUBLE) AS p_p", "0D AS p_s", "CAST(NULL AS DOUBLE) AS p_r"]
-        change = {k: "CAST(NULL AS DOUBLE)" for k in "npsr"}
+    cols = [e for side in ("c_", "p_") for e in (
+        f"CAST({side}total_campaigns AS DOUBLE) AS {side}n", f"CAST({side}total_pledged AS DOUBLE) AS {side}p",
+        f"CAST({side}successful_campaigns AS DOUBLE) AS {side}s",
+        f"{headline_rate_sql(side + 'successful_campaigns', side + 'total_campaigns')} AS {side}r")]
+    null = "CAST(NULL AS DOUBLE)"
+    if all_time:
+        previous = {"n": "0D", "p": null, "s": "0D", "r": null}
+        change = {k: null for k in "npsr"}
     else:
-        agg = (df.filter(periods.in_either("deadline_at"))
-                 .agg(*metric_aggs(periods.sql("current"), "c_"), *metric_aggs(periods.sql("previous"), "p_")))
-        cols = [e for side in ("c_", "p_") for e in (
-            f"CAST({side}total_campaigns AS DOUBLE) AS {side}n", f"{side}total_pledged AS {side}p",
-            f"CAST({side}successful_campaigns AS DOUBLE) AS {side}s",
-            f"{headline_rate_sql(side + 'successful_campaigns', side + 'total_campaigns')} AS {side}r")]
+        previous = {k: f"p_{k}" for k in "npsr"}
         change = {k: kpi_change_sql(f"c_{k}", f"p_{k}") for k in "nps"}
         change["r"] = "CAST(c_r - p_r AS DOUBLE)"
-    rows = ", ".join(f"struct('{name}' AS metric, c_{k} AS current, p_{k} AS previous, {change[k]} AS change)"
+    rows = ", ".join(f"struct('{name}' AS metric, c_{k} AS current, {previous[k]} AS previous, {change[k]} AS change)"
                      for name, k in (("total_campaigns", "n"), ("total_pledged", "p"),
                                      ("successful_campaigns", "s"), ("success_rate", "r")))
-    return agg.selectExpr(*cols).selectExpr(f"inline(array({rows}))")
+    return totals.selectExpr(*keys, *cols).selectExpr(*keys, f"inline(array({rows}))")
 
 
-def goal_distribution(df: DataFrame, periods: Periods) -> DataFrame:
-    """Current-period goals above 0 in five left-closed bins; always five rows."""
-    goal = F.col("goal")
-    rows = df.filter(periods.is_current("deadline_at") & (goal > 0))
+def kpi_summary(df: DataFrame, periods: Periods) -> DataFrame:
+    """Four KPI rows ``(metric, current, previous, change)``.
+
+    One global aggregate computes both periods, so the result has four rows
+    even when no campaign falls in either period.
+    """
+    return kpi_rows(df.filter(periods.in_either("deadline_at")).agg(*period_aggs(periods)), periods.all_time)
+
+
+def bin_counts(where: str) -> list[Column]:
+    """Goals above 0 among rows that meet ``where``, counted per left-closed bin."""
     counts = []
-    for i, (label, lo) in enumerate(GOAL_BINS):
+    for i, (_, lo) in enumerate(GOAL_BINS):
         hi = GOAL_BINS[i + 1][1] if i + 1 < len(GOAL_BINS) else None
-        cond = F.lit(True)
-        if lo is not None:
-            cond = cond & (goal >= lo)
-        if hi is not None:
-            cond = cond & (goal < hi)
-        counts.append(F.count_if(cond).alias(f"b{i}"))
-    agg = rows.agg(*counts)
-    return agg.select(F.explode(F.array(*[
+        cond = f"({where}) AND goal > 0" + (f" AND goal >= {lo}D" if lo is not None else "") \
+            + (f" AND goal < {hi}D" if hi is not None else "")
+        counts.append(F.expr(f"count_if({cond})").alias(f"b{i}"))
+    return counts
+
+
+def bin_rows(totals: DataFrame) -> DataFrame:
+    """The counts of ``bin_counts`` as five rows."""
+    return totals.select(F.explode(F.array(*[
         F.struct(F.lit(label).alias("bin"), F.lit(i + 1).alias("bin_order"),
                  F.col(f"b{i}").alias("campaigns"))
         for i, (label, _) in enumerate(GOAL_BINS)])).alias("r")).select("r.*")
 
 
+def goal_distribution(df: DataFrame, periods: Periods) -> DataFrame:
+    """Current-period goals above 0 in five left-closed bins; always five rows."""
+    return bin_rows(df.filter(periods.is_current("deadline_at") & (F.col("goal") > 0))
+                      .agg(*bin_counts(periods.sql("current"))))
+
+
 def drill_down(df: DataFrame, categories: Iterable[str] | None) -> tuple[DataFrame, str]:
     """Group key for trend panels: the subcategory when exactly one category is
     chosen (its self-named subcategory dropped), else the category."""
@@ -141,12 +166,16 @@ def trend_values(df: DataFrame, categories: Iterable[str] | None = None,
     if not cats and catalog is not None:
         df = known_categories(df, catalog)
     keyed, _ = drill_down(df, cats)
-    g = keyed.groupBy("name").agg(*metric_aggs())
-    return _long(g, {
-        "total_campaigns": "total_campaigns",
-        "total_pledged": "total_pledged",
-        "successful_campaigns": "successful_campaigns",
-        "success_rate": decided_rate_sql("successful_campaigns", "failed_campaigns"),
+    return value_rows(keyed.groupBy("name").agg(*metric_aggs(prefix="c_")))
+
+
+def value_rows(totals: DataFrame) -> DataFrame:
+    """``(metric, name, value)`` from the current (``c_``) metrics of each ``name``."""
+    return _long(totals, {
+        "total_campaigns": "c_total_campaigns",
+        "total_pledged": "c_total_pledged",
+        "successful_campaigns": "c_successful_campaigns",
+        "success_rate": decided_rate_sql("c_successful_campaigns", "c_failed_campaigns"),
     }, "value")
 
 
@@ -158,8 +187,11 @@ def align_periods(df: DataFrame, periods: Periods, categories: Iterable[str] | N
     mistaken for a -100% change.
     """
     keyed, _ = drill_down(df.filter(periods.in_either("deadline_at")), categories)
-    g = keyed.groupBy("name").agg(*metric_aggs(periods.sql("current"), "c_"),
-                                  *metric_aggs(periods.sql("previous"), "p_"))
+    return side_by_side(keyed.groupBy("name").agg(*period_aggs(periods)))
+
+
+def side_by_side(totals: DataFrame) -> DataFrame:
+    """Current and previous metrics of each ``name``; a period without campaigns is NULL."""
     cols = ["name"]
     for side, out in (("c_", "cur_"), ("p_", "prev_")):
         present = f"{side}total_campaigns > 0"
@@ -170,15 +202,19 @@ def align_periods(df: DataFrame, periods: Periods, categories: Iterable[str] | N
             f"CASE WHEN {present} THEN {decided_rate_sql(side + 'successful_campaigns', side + 'failed_campaigns')}"
             f" END AS {out}success_rate",
         ]
-    return g.selectExpr(*cols)
+    return totals.selectExpr(*cols)
 
 
 def trend_changes(df: DataFrame, periods: Periods, categories: Iterable[str] | None = None) -> DataFrame:
     """Period trend panel: ``(metric, name, change)``; groups missing from a
     period and NULL changes give no row."""
-    a = align_periods(df, periods, categories).filter(
-        F.col("cur_campaigns").isNotNull() & F.col("prev_campaigns").isNotNull())
-    return _long(a, {
+    return change_rows(align_periods(df, periods, categories))
+
+
+def change_rows(aligned: DataFrame) -> DataFrame:
+    """``(metric, name, change)`` of the names with campaigns in both periods."""
+    both = aligned.filter(F.col("cur_campaigns").isNotNull() & F.col("prev_campaigns").isNotNull())
+    return _long(both, {
         "total_campaigns": trend_change_sql("cur_campaigns", "prev_campaigns"),
         "total_pledged": trend_change_sql("cur_pledged", "prev_pledged"),
         "successful_campaigns": trend_change_sql("cur_successful", "prev_successful"),
@@ -206,6 +242,11 @@ def top_locations(df: DataFrame, periods: Periods, n: int = 5) -> DataFrame:
     counts = (df.filter(periods.is_current("deadline_at") & F.col("country").isNotNull()
                         & (F.col("country") != ""))
                 .groupBy(F.col("country").alias("location")).agg(F.count(F.lit(1)).alias("campaigns")))
+    return busiest(counts, n)
+
+
+def busiest(counts: DataFrame, n: int) -> DataFrame:
+    """The ``n`` locations with the most campaigns, ranked; ties by name."""
     top = counts.orderBy(F.desc("campaigns"), F.asc("location")).limit(n)
     return top.select(F.row_number().over(Window.orderBy(F.desc("campaigns"), F.asc("location")))
                       .cast("int").alias("rank"), "location", "campaigns")
@@ -278,12 +319,14 @@ def kpi_grid(df: DataFrame, catalog: DataFrame, as_of, months=(1, 6, 12)) -> Dat
         aggs += metric_aggs(p.sql("previous"), f"p{m}_")
     per_cat = df.groupBy("category").agg(*aggs)
     value_cols = [c for c in per_cat.columns if c != "category"]
-    everything = per_cat.agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in value_cols]).select(
-        F.lit("ALL").alias("selection"), *value_cols)
-    chosen = (catalog.select(F.col("category").alias("selection")).distinct()
-              .join(per_cat, F.col("selection") == F.col("category"), "left")
-              .select("selection", *[F.coalesce(F.col(c), F.lit(0)).alias(c) for c in value_cols]))
-    sel = everything.unionByName(chosen)
+    # Every category counts for itself and for 'ALL'; both sums come from the same few rows.
+    both = F.array(F.lit("ALL"), F.when(F.col("category") != "ALL", F.col("category")))
+    sums = (per_cat.select(F.explode(both).alias("selection"), *value_cols)
+            .groupBy("selection").agg(*[F.sum(c).alias(c) for c in value_cols]))
+    selections = (df.sparkSession.createDataFrame([("ALL",)], "selection string")
+                  .union(catalog.select("category")).distinct())
+    sel = (selections.join(sums, "selection", "left")
+           .select("selection", *[F.coalesce(F.col(c), F.lit(0)).alias(c) for c in value_cols]))
 
     def rows(cur: str, prev: str | None) -> list[tuple[str, str, str, str]]:
         n, p, s = (f"CAST({cur}total_campaigns AS DOUBLE)", f"CAST({cur}total_pledged AS DOUBLE)",
@@ -309,6 +352,19 @@ def kpi_grid(df: DataFrame, catalog: DataFrame, as_of, months=(1, 6, 12)) -> Dat
     return sel.selectExpr("selection", f"inline(array({', '.join(structs)}))")
 
 
+def group_totals(df: DataFrame, periods: Periods, key: str) -> DataFrame:
+    """Everything the Insights panels add up, per ``name`` (column ``key``) and country.
+
+    As many rows as there are names times countries, whatever the size of ``df``.
+    """
+    current = periods.sql("current")
+    backed = f"({current}) AND backer_count > 0 AND pledged IS NOT NULL"
+    return (df.filter(periods.in_either("deadline_at")).groupBy(F.col(key).alias("name"), "country")
+            .agg(*period_aggs(periods), *bin_counts(current),
+                 F.expr(f"sum(CASE WHEN {backed} THEN pledged END)").alias("backed_pledged"),
+                 F.expr(f"sum(CASE WHEN {backed} THEN backer_count END)").alias("backers")))
+
+
 def insights_bundle(df: DataFrame, catalog: DataFrame, as_of, months: int | None = 12,
                     categories: Iterable[str] | None = None, n: int = 5) -> DataFrame:
     """One Insights request as a single long table.
@@ -318,37 +374,47 @@ def insights_bundle(df: DataFrame, catalog: DataFrame, as_of, months: int | None
     campaign id), ``label``, ``metric``, ``value``, ``previous``, ``change``.
     Every panel starts from the same category-filtered snapshot; all-time mode
     (``months=None``) shows trend values instead of changes and has no date
-    filter in any panel.
+    filter in any panel. Chosen categories that the catalog lacks are ignored.
+
+    The snapshot is read twice: once for the totals per group and country, kept
+    in the checkpoint folder and added up by five panels, and once for top_funded.
     """
-    cats = list(categories or [])
+    cats = valid_selection(categories, catalog)
     periods = Periods.of(as_of, months)
-    base = filter_categories(df, cats)
-    null_d, null_s, null_i = (F.lit(None).cast("double"), F.lit(None).cast("string"),
-                              F.lit(None).cast("int"))
-
-    def shape(frame: DataFrame, panel: str, rank=null_i, key=null_s, label=null_s, metric=null_s,
-              value=null_d, previous=null_d, change=null_d) -> DataFrame:
-        return frame.select(F.lit(panel).alias("panel"), rank.cast("int").alias("rank"),
-                            key.cast("string").alias("key"), label.cast("string").alias("label"),
-                            metric.cast("string").alias("metric"), value.cast("double").alias("value"),
-                            previous.cast("double").alias("previous"), change.cast("double").alias("change"))
-
-    kpis = shape(kpi_summary(base, periods), "kpis", metric=F.col("metric"), value=F.col("current"),
-                 previous=F.col("previous"), change=F.col("change"))
-    goals = shape(goal_distribution(base, periods), "goal_histogram", rank=F.col("bin_order"),
-                  key=F.col("bin"), metric=F.lit("campaigns"), value=F.col("campaigns"))
+    key = "subcategory" if len(cats) == 1 else "category"
+    totals = group_totals(filter_categories(df, cats), periods, key).checkpoint(eager=True)
+    measures = [c for c in totals.columns if c not in ("name", "country")]
+
+    def sums(*by: str) -> DataFrame:
+        return totals.groupBy(*by).agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in measures])
+
+    names = sums("name").filter(F.col("name").isNotNull())
+    if len(cats) == 1:
+        names = names.filter(F.col("name") != cats[0])
+    listed = names if cats else (known_categories(names.withColumnRenamed("name", "category"), catalog)
+                                 .withColumnRenamed("category", "name"))
+
+    def shape(frame: DataFrame, panel: str, **columns: str) -> DataFrame:
+        types = {"rank": "int", "key": "string", "label": "string", "metric": "string",
+                 "value": "double", "previous": "double", "change": "double"}
+        return frame.selectExpr(f"'{panel}' AS panel", *[f"CAST({columns.get(c, 'NULL')} AS {t}) AS {c}"
+                                                         for c, t in types.items()])
+
+    kpis = shape(kpi_rows(sums(), periods.all_time), "kpis", metric="metric", value="current",
+                 previous="previous", change="change")
+    goals = shape(bin_rows(sums()), "goal_histogram", rank="bin_order", key="bin", metric="'campaigns'",
+                  value="campaigns")
     if periods.all_time:
-        trends = shape(trend_values(base, cats, catalog), "trends", key=F.col("name"),
-                       metric=F.col("metric"), value=F.col("value"))
+        trends = shape(value_rows(listed), "trends", key="name", metric="metric", value="value")
     else:
-        trends = shape(trend_changes(base, periods, cats), "trends", key=F.col("name"),
-                       metric=F.col("metric"), change=F.col("change"))
-    locations = shape(top_locations(base, periods, n), "top_locations", rank=F.col("rank"),
-                      key=F.col("location"), metric=F.lit("campaigns"), value=F.col("campaigns"))
-    per_backer = shape(funding_per_backer(base, periods, cats, catalog), "funding_per_backer",
-                       key=F.col("name"), metric=F.lit("pledged_per_backer"), value=F.col("pledged_per_backer"))
-    funded = shape(top_funded(df, as_of, months, cats, n), "top_funded", rank=F.col("rank"),
-                   key=F.col("campaign_id"), label=F.col("project_name"), metric=F.lit("pledged"),
-                   value=F.col("pledged"))
+        trends = shape(change_rows(side_by_side(names)), "trends", key="name", metric="metric", change="change")
+    places = (sums("country").filter("country != '' AND c_total_campaigns > 0")
+              .select(F.col("country").alias("location"), F.col("c_total_campaigns").alias("campaigns")))
+    locations = shape(busiest(places, n), "top_locations", rank="rank", key="location", metric="'campaigns'",
+                      value="campaigns")
+    per_backer = shape(listed.filter("name != '' AND backers > 0"), "funding_per_backer", key="name",
+                       metric="'pledged_per_backer'", value="backed_pledged / backers")
+    funded = shape(top_funded(df, as_of, months, cats, n), "top_funded", rank="rank", key="campaign_id",
+                   label="project_name", metric="'pledged'", value="pledged")
     return (kpis.unionByName(goals).unionByName(trends).unionByName(locations)
                 .unionByName(per_backer).unionByName(funded))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pledgescope.functions.metrics import successful
@@ -37,32 +37,36 @@ def latest_sightings(*sources: DataFrame) -> DataFrame:
                          F.col("r._src").alias("_src"), "_first_src", "_last_rows")
 
 
-def refresh_snapshot(snapshot: DataFrame, updates: DataFrame) -> tuple[DataFrame, DataFrame]:
+def refresh_snapshot(snapshot: DataFrame, updates: DataFrame) -> tuple[DataFrame, Observation]:
     """Upsert scrape records into a snapshot keeping each campaign's latest
-    sighting (an update wins a tie). Returns ``(merged, per-campaign outcome)``;
-    the outcome frame carries ``_src``/``_first_src``/``_last_rows`` for counts."""
-    merged = latest_sightings(snapshot, updates)
-    return merged.select(*SCRAPE_COLUMNS), merged
+    sighting (an update wins a tie).
+
+    Returns the merged rows and what ``refresh_counts`` needs, which is gathered
+    while the rows are written."""
+    seen = Observation()
+    from_update = F.col("_src") == 1
+    merged = latest_sightings(snapshot, updates).observe(
+        seen, F.count_if(from_update & (F.col("_first_src") == 1)).alias("inserted"),
+        F.count_if(from_update & (F.col("_first_src") == 0)).alias("replaced"),
+        F.coalesce(F.sum("_last_rows"), F.lit(0)).alias("update_rows"))
+    return merged.select(*SCRAPE_COLUMNS), seen
 
 
-def refresh_counts(outcome: DataFrame) -> DataFrame:
+def refresh_counts(spark: SparkSession, seen: Observation) -> DataFrame:
     """Update rows inserted (new campaign), replacing a held sighting, or ignored."""
-    agg = outcome.agg(
-        F.count_if((F.col("_src") == 1) & (F.col("_first_src") == 1)).alias("inserted"),
-        F.count_if((F.col("_src") == 1) & (F.col("_first_src") == 0)).alias("replaced"),
-        F.coalesce(F.sum("_last_rows"), F.lit(0)).alias("update_rows"))
-    return agg.select(F.explode(F.array(
-        F.struct(F.lit("inserted").alias("outcome"), F.col("inserted").alias("rows")),
-        F.struct(F.lit("replaced").alias("outcome"), F.col("replaced").alias("rows")),
-        F.struct(F.lit("ignored").alias("outcome"),
-                 (F.col("update_rows") - F.col("inserted") - F.col("replaced")).alias("rows")))).alias("r")
-    ).select("r.*")
+    n = seen.get
+    ignored = n["update_rows"] - n["inserted"] - n["replaced"]
+    return spark.createDataFrame([("inserted", n["inserted"]), ("replaced", n["replaced"]), ("ignored", ignored)],
+                                 "outcome string, rows bigint")
 
 
 def duplicate_campaign_audit(df: DataFrame) -> DataFrame:
     """Ids delivered in two or more rows, with row and distinct-version counts
-    (all columns compared, NULL equal to NULL) and first/last sighting."""
-    versions = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
+    (all columns compared, NULL equal to NULL) and first/last sighting.
+
+    Versions are told apart by a 64-bit hash, so only three numbers of a row are shuffled."""
+    version = F.xxhash64(*df.columns, *[F.col(c).isNull() for c in df.columns])
+    versions = df.groupBy("campaign_id", "scraped_at", version.alias("version")).agg(F.count(F.lit(1)).alias("_n"))
     return (versions.groupBy("campaign_id")
             .agg(F.sum("_n").alias("rows"), F.count(F.lit(1)).alias("versions"),
                  F.min("scraped_at").alias("first_scraped_at"), F.max("scraped_at").alias("last_scraped_at"))
@@ -71,6 +75,41 @@ def duplicate_campaign_audit(df: DataFrame) -> DataFrame:
                     "first_scraped_at", "last_scraped_at"))
 
 
+def funding_progress(*sources: DataFrame) -> DataFrame:
+    """Per campaign and day with a sighting, its last record of that day and the
+    gains since its previous such day.
+
+    Between ``sources`` a later argument wins a tie. Days are reduced to one row
+    before the campaign's rows meet, so frequent sightings stay spread."""
+    tagged = None
+    for i, source in enumerate(sources):
+        part = source.select("campaign_id", "scraped_at", "state", "pledged", "backer_count", F.lit(i).alias("_src"))
+        tagged = part if tagged is None else tagged.unionByName(part)
+    days = tagged.groupBy("campaign_id", F.to_date("scraped_at").alias("day")).agg(
+        F.max_by(F.struct("state", "pledged", "backer_count"), F.struct("scraped_at", "_src")).alias("r"))
+    before = Window.partitionBy("campaign_id").orderBy("day")
+    return days.select("campaign_id", "day", "r.*").select(
+        "*", (F.col("pledged") - F.lag("pledged").over(before)).alias("pledged_gain"),
+        (F.col("backer_count") - F.lag("backer_count").over(before)).alias("backers_gain"))
+
+
+def newly_finished(records: DataFrame, history: DataFrame) -> DataFrame:
+    """Successful and failed campaigns of ``records`` (one row per campaign) that
+    ``history`` lacks, as history rows with their creators' track record.
+
+    Texts and media counts are NULL, as scrapes don't carry them."""
+    finished = records.filter(F.lower("state").isin("successful", "failed")).join(history, "campaign_id", "left_anti")
+    seconds = (F.col("deadline_at") - F.col("launched_at")).cast("interval second").cast("decimal(20,6)")
+    values = {
+        "state": successful(), "raw_category": F.col("category"), "raw_subcategory": F.col("subcategory"),
+        "raw_country": F.col("country"), "funding_goal": F.col("goal"),
+        "campaign_duration": F.floor((seconds + 43200) / 86400), "previous_projects_count": F.col("previous_count"),
+        "previous_success_rate": F.col("previous_success_rate"), "previous_pledged": F.col("previous_mean_pledged"),
+        "previous_funding_goal": F.col("previous_mean_goal"), "campaign_id": F.col("campaign_id")}
+    return finished.join(creator_history(records).drop("creator"), "campaign_id").select(
+        *[values.get(c, F.lit(None)).cast(t).alias(c) for c, t in history.dtypes])
+
+
 def _amounts(column: str, name: str) -> list[Column]:
     """An amount for summing, whether it counts, and whether it is NaN (kept apart, as
     a sum that holds NaN can't give it back)."""

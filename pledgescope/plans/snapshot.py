@@ -4,10 +4,9 @@ creators' track records."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from pledgescope.operators import snapshot as ops
-from pledgescope.plans.common import write_table
+from pledgescope.plans.common import publish, write_table
 from pledgescope.session import output_path
 from pledgescope.sources.snapshot import SCRAPE_COLUMNS
 from pledgescope.sources.tables import read_table
@@ -42,22 +41,53 @@ GROUP BY a.campaign_id, a.creator
 """
 
 
-def refresh_snapshot_job(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                         partitions: int | None = None) -> DataFrame:
+FUNDING_PROGRESS_SQL = """
+WITH s AS (SELECT *, 0 AS src FROM projects UNION ALL SELECT *, 1 AS src FROM project_updates),
+d AS (SELECT campaign_id, scraped_at::DATE AS day, state, pledged, backer_count FROM s
+      QUALIFY row_number() OVER (PARTITION BY campaign_id, scraped_at::DATE ORDER BY scraped_at DESC, src DESC) = 1)
+SELECT *, pledged - lag(pledged) OVER w AS pledged_gain, backer_count - lag(backer_count) OVER w AS backers_gain
+FROM d WINDOW w AS (PARTITION BY campaign_id ORDER BY day)
+"""
+
+REFRESH_HISTORY_SQL = f"""
+WITH m AS ({REFRESH_SNAPSHOT_SQL}), c AS ({CREATOR_HISTORY_SQL.replace('projects', 'm')})
+SELECT * FROM history
+UNION ALL BY NAME
+SELECT campaign_id, (lower(state) = 'successful')::INT AS state, category AS raw_category,
+  subcategory AS raw_subcategory, country AS raw_country, goal AS funding_goal,
+  floor((epoch_us(deadline_at) - epoch_us(launched_at)) / 86400e6 + 0.5)::INT AS campaign_duration,
+  previous_count::INT AS previous_projects_count, previous_success_rate,
+  previous_mean_pledged AS previous_pledged, previous_mean_goal AS previous_funding_goal
+FROM m JOIN c USING (campaign_id)
+WHERE lower(state) IN ('successful', 'failed') AND campaign_id NOT IN (SELECT campaign_id FROM history)
+"""
+
+
+def refresh_snapshot_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge later scrape records into the snapshot (latest sighting wins, an
     update wins a tie), write it clustered by ``campaign_id`` and write counts of
     inserted, replaced and ignored update rows beside it."""
-    merged, outcome = ops.refresh_snapshot(read_table(spark, data_dir, "projects"),
-                                           read_table(spark, data_dir, "project_updates"))
-    outcome = outcome.checkpoint(eager=True)
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    merged, seen = ops.refresh_snapshot(read_table(spark, data_dir, "projects"),
+                                        read_table(spark, data_dir, "project_updates"))
     path = output_path(spark, "snapshot", out_dir)
-    table = outcome.select(*SCRAPE_COLUMNS).repartition(n, "campaign_id").sortWithinPartitions("campaign_id")
-    result = write_table(table, path)
-    write_table(ops.refresh_counts(outcome).coalesce(1), path + "_counts")
+    # The merge leaves each campaign in one task; sorting there clusters the files.
+    result = write_table(merged.sortWithinPartitions("campaign_id"), path)
+    write_table(ops.refresh_counts(spark, seen).coalesce(1), path + "_counts")
     return result
 
 
+def funding_progress_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Day-by-day funding of each campaign over all its scrape records."""
+    return ops.funding_progress(read_table(spark, data_dir, "projects"), read_table(spark, data_dir, "project_updates"))
+
+
+def refresh_history_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The history store with the campaigns that have finished since, written as a table."""
+    history = read_table(spark, data_dir, "history")
+    records = refresh_snapshot_job(spark, data_dir, out_dir)
+    return publish(spark, history.unionByName(ops.newly_finished(records, history)), "history", out_dir)
+
+
 def duplicate_campaign_audit_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Campaign ids the scrape delivered more than once."""
     return ops.duplicate_campaign_audit(read_table(spark, data_dir, "projects").select(*SCRAPE_COLUMNS))

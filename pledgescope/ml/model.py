@@ -177,14 +177,31 @@ def attribute(model: SuccessModel, scored: DataFrame, id_col: str = "submission_
                   .select(id_col, "a.feature", "a.attribution", F.lit(base).alias("base_value")))
 
 
+def predicted(model: SuccessModel, labelled: DataFrame) -> DataFrame:
+    """``label`` and predicted probability ``p`` of labelled campaigns."""
+    return model.pipeline.transform(prepare(labelled)).select("label", vector_to_array("probability")[1].alias("p"))
+
+
 def evaluate(model: SuccessModel, test: DataFrame) -> DataFrame:
     """Accuracy at the 0.5 threshold and ROC-AUC (exact, ties counted half) on ``test``."""
-    scored = model.pipeline.transform(prepare(test)).select(
-        "label", vector_to_array("probability")[1].alias("p"))
-    scored = scored.persist(StorageLevel.MEMORY_AND_DISK)
+    scored = predicted(model, test).persist(StorageLevel.MEMORY_AND_DISK)
     auc = BinaryClassificationEvaluator(rawPredictionCol="p", labelCol="label", metricName="areaUnderROC",
                                         numBins=0).evaluate(scored)
     out = scored.agg(F.count(F.lit(1)).alias("test_rows"),
                      F.avg(((F.col("p") >= THRESHOLD).cast("double") == F.col("label")).cast("double"))
-                     .alias("test_accuracy")).withColumn("test_auc", F.lit(float(auc)))
-    return out
+                     .alias("test_accuracy")).first()
+    scored.unpersist()
+    return scored.sparkSession.createDataFrame(
+        [(out.test_rows, out.test_accuracy, float(auc))], "test_rows bigint, test_accuracy double, test_auc double")
+
+
+def calibration(scored: DataFrame, bins: int = 10) -> DataFrame:
+    """Predicted against actual success (``p`` and ``label``) in equal bins of probability.
+
+    Always one row per bin; the last bin includes 1.0."""
+    edges = F.array(*[F.lit(b / bins) for b in range(1, bins)])
+    found = scored.groupBy((F.size(F.filter(edges, lambda e: F.col("p") >= e)) + 1).alias("bin")).agg(
+        F.count("*").alias("n"), F.avg("p").alias("mean_predicted"), F.avg("label").alias("actual_rate"))
+    every = scored.sparkSession.range(1, bins + 1).select(F.col("id").cast("int").alias("bin"))
+    return every.join(found, "bin", "left").select(
+        "bin", F.coalesce("n", F.lit(0)).cast("bigint").alias("campaigns"), "mean_predicted", "actual_rate")

@@ -9,7 +9,7 @@ partitioned sort plus per-partition offsets (``with_positions``).
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Iterable
 
 from pyspark.sql import Column, DataFrame, Window
@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from pledgescope.functions.formatting import fixed_decimals
 from pledgescope.functions.periods import launched_window
+from pledgescope.sources.catalog import not_sentinel
 
 PAGE_SIZE = 10
 # Pages whose rows lie within this many rows of either end of the sorted
@@ -149,6 +150,57 @@ def apply_filters(df: DataFrame, req: ExploreRequest, bounds: dict[str, tuple[fl
     return out
 
 
+# Catalog list of options -> the snapshot column and the request's field it filters.
+FACETS = {"categories": "category", "subcategories": "subcategory", "countries": "country", "states": "state"}
+
+
+def facet_counts(df: DataFrame, facet_values: DataFrame, req: ExploreRequest,
+                 bounds: dict[str, tuple[float, float]]) -> DataFrame:
+    """For every filter option, how many campaigns ``req`` would match with that option chosen.
+
+    An option is counted under the request's search, ranges, period and selections in the
+    other facets; a selection in its own facet is ignored. States compare lower-cased.
+    All facets are counted in one pass over ``df``.
+    """
+    def chosen(facet: str) -> Column:
+        values = getattr(req, facet)
+        if not values:
+            return F.lit(True)
+        if facet == "states":
+            return F.lower("state").isin([v.lower() for v in values])
+        return F.col(FACETS[facet]).isin(values)
+
+    def option(facet: Column, value: Column) -> Column:
+        return F.when(facet == "states", F.lower(value)).otherwise(value)
+
+    open_request = replace(req, categories=None, subcategories=None, countries=None, states=None)
+    cells = []
+    for facet, column in FACETS.items():
+        others = F.lit(True)
+        for other in FACETS:
+            if other != facet:
+                others = others & F.coalesce(chosen(other), F.lit(False))
+        cells.append(F.when(others, F.struct(F.lit(facet).alias("facet"), option(F.lit(facet), F.col(column)).alias("option"))))
+    counts = (apply_filters(df, open_request, bounds).select(F.explode(F.array(*cells)).alias("o"))
+              .filter("o.option IS NOT NULL").groupBy("o.facet", "o.option").agg(F.count(F.lit(1)).alias("campaigns")))
+    options = (facet_values.filter(F.col("facet").isin(list(FACETS)) & not_sentinel("value"))
+               .select("facet", "value", option(F.col("facet"), F.col("value")).alias("option")))
+    return (options.join(counts, ["facet", "option"], "left")
+            .select("facet", "value", F.coalesce("campaigns", F.lit(0)).cast("bigint").alias("campaigns")))
+
+
+def pages_of(listing: DataFrame, first: int = 1, last: int | None = None, size: int = PAGE_SIZE) -> DataFrame:
+    """The ids at positions ``first`` to ``last`` (default: the end) of a written listing, a row for each page."""
+    rows = listing.filter(F.col("position") >= first)
+    if last is not None:
+        rows = rows.filter(F.col("position") <= last)
+    page = (F.floor((F.col("position") - 1) / size) + 1).cast("bigint")
+    return (rows.groupBy(page.alias("page"))
+            .agg(F.min("position").alias("first_position"), F.max("position").alias("last_position"),
+                 F.sort_array(F.collect_list(F.struct("position", "campaign_id"))).alias("rows"))
+            .select("page", "first_position", "last_position", F.col("rows.campaign_id").alias("campaign_ids")))
+
+
 def count_matches(df: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
     """One row: matching ``rows`` and ``pages = max(1, ceil(rows / page_size))``."""
     return df.agg(F.count(F.lit(1)).alias("rows")).select(

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pledgescope.functions.metrics import successful
@@ -24,40 +26,29 @@ def latest_sightings(*sources: DataFrame) -> DataFrame:
     ``max_by`` is aggregated partially in every task before the shuffle, so a
     campaign sighted very often costs one partial row per task.
     """
-    tagged = None
-    for i, src in enumerate(sources):
-        part = src.select(*SCRAPE_COLUMNS).withColumn("_src", F.lit(i))
-        tagged = part if tagged is None else tagged.unionByName(part)
-    picked = tagged.groupBy("campaign_id").agg(
-        F.max_by(F.struct(*[c for c in SCRAPE_COLUMNS if c != "campaign_id"], "_src"),
-                 F.struct("scraped_at", "_src")).alias("r"),
-        F.min("_src").alias("_first_src"),
-        F.count_if(F.col("_src") == len(sources) - 1).alias("_last_rows"))
-    return picked.select("campaign_id", *[F.col(f"r.{c}").alias(c) for c in SCRAPE_COLUMNS if c != "campaign_id"],
-                         F.col("r._src").alias("_src"), "_first_src", "_last_rows")
-
-
-def refresh_snapshot(snapshot: DataFrame, updates: DataFrame) -> tuple[DataFrame, Observation]:
-    """Upsert scrape records into a snapshot keeping each campaign's latest
-    sighting (an update wins a tie).
-
-    Returns the merged rows and what ``refresh_counts`` needs, which is gathered
-    while the rows are written."""
-    seen = Observation()
-    from_update = F.col("_src") == 1
-    merged = latest_sightings(snapshot, updates).observe(
-        seen, F.count_if(from_update & (F.col("_first_src") == 1)).alias("inserted"),
-        F.count_if(from_update & (F.col("_first_src") == 0)).alias("replaced"),
-        F.coalesce(F.sum("_last_rows"), F.lit(0)).alias("update_rows"))
-    return merged.select(*SCRAPE_COLUMNS), seen
-
-
-def refresh_counts(spark: SparkSession, seen: Observation) -> DataFrame:
-    """Update rows inserted (new campaign), replacing a held sighting, or ignored."""
-    n = seen.get
-    ignored = n["update_rows"] - n["inserted"] - n["replaced"]
-    return spark.createDataFrame([("inserted", n["inserted"]), ("replaced", n["replaced"]), ("ignored", ignored)],
-                                 "outcome string, rows bigint")
+    rest = [c for c in SCRAPE_COLUMNS if c != "campaign_id"]
+    picked = _tagged(sources, SCRAPE_COLUMNS).groupBy("campaign_id").agg(
+        F.max_by(F.struct(*rest), F.struct("scraped_at", "_src")).alias("r"))
+    return picked.select("campaign_id", *[F.col(f"r.{c}").alias(c) for c in rest])
+
+
+def _tagged(sources: tuple[DataFrame, ...], columns: list[str]) -> DataFrame:
+    """All sources together, each row with its source's number as ``_src``."""
+    tagged = [source.select(*columns, F.lit(i).alias("_src")) for i, source in enumerate(sources)]
+    return reduce(DataFrame.unionByName, tagged)
+
+
+def refresh_counts(snapshot: DataFrame, updates: DataFrame) -> DataFrame:
+    """Update rows inserted (new campaign), replacing a held sighting, or ignored
+    when ``latest_sightings`` merges both tables. Reads ids and times only."""
+    ids = _tagged((snapshot, updates), ["campaign_id", "scraped_at"]).groupBy("campaign_id").agg(
+        F.max_by("_src", F.struct("scraped_at", "_src")).alias("kept"), F.min("_src").alias("first"),
+        F.sum("_src").alias("updates"))
+    counts = ids.agg(F.count_if((F.col("kept") == 1) & (F.col("first") == 1)).alias("inserted"),
+                     F.count_if((F.col("kept") == 1) & (F.col("first") == 0)).alias("replaced"),
+                     F.coalesce(F.sum("updates"), F.lit(0)).alias("update_rows"))
+    return counts.selectExpr("stack(3, 'inserted', inserted, 'replaced', replaced, 'ignored', "
+                             "update_rows - inserted - replaced) AS (outcome, rows)")
 
 
 def duplicate_campaign_audit(df: DataFrame) -> DataFrame:
@@ -81,11 +72,8 @@ def funding_progress(*sources: DataFrame) -> DataFrame:
 
     Between ``sources`` a later argument wins a tie. Days are reduced to one row
     before the campaign's rows meet, so frequent sightings stay spread."""
-    tagged = None
-    for i, source in enumerate(sources):
-        part = source.select("campaign_id", "scraped_at", "state", "pledged", "backer_count", F.lit(i).alias("_src"))
-        tagged = part if tagged is None else tagged.unionByName(part)
-    days = tagged.groupBy("campaign_id", F.to_date("scraped_at").alias("day")).agg(
+    sightings = _tagged(sources, ["campaign_id", "scraped_at", "state", "pledged", "backer_count"])
+    days = sightings.groupBy("campaign_id", F.to_date("scraped_at").alias("day")).agg(
         F.max_by(F.struct("state", "pledged", "backer_count"), F.struct("scraped_at", "_src")).alias("r"))
     before = Window.partitionBy("campaign_id").orderBy("day")
     return days.select("campaign_id", "day", "r.*").select(

@@ -128,6 +128,16 @@ def read_published_catalog(spark: SparkSession, root: str) -> DataFrame:
     return ops.catalog_long_form(parts["values"], parts["pairs"], parts["bounds"])
 
 
+# Slider bounds of a measure for which the catalog has none.
+DEFAULT_BOUNDS = {"pledged": (0.0, 1000.0), "goal": (0.0, 10000.0), "raised": (0.0, 500.0)}
+
+
+def published_bounds(spark: SparkSession, root: str) -> dict[str, tuple[float, float]]:
+    """Slider bounds ``(lo, hi)`` per measure from the committed catalog."""
+    rows = read_published_catalog(spark, root).filter("kind = 'bound' AND lo IS NOT NULL AND hi IS NOT NULL").collect()
+    return {**DEFAULT_BOUNDS, **{r["value"]: (r.lo, r.hi) for r in rows}}
+
+
 def publish_facet_catalog(spark: SparkSession, df: DataFrame, root: str) -> str:
     """Write facet values, taxonomy pairs and bounds into a new version folder;
     the version becomes current only when a commit marker is written after all

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pledgescope.operators import explore as ops
+from pledgescope.plans.catalog import publish_facet_catalog, published_bounds
 from pledgescope.plans.common import SNAPSHOT_DATE, campaigns, publish
 from pledgescope.session import output_path
 from pledgescope.sources.snapshot import CAMPAIGN_COLUMNS, conform_campaigns
@@ -88,6 +89,36 @@ FROM projects
 """
 
 
+_IN_BOUNDS = " AND ".join(
+    f"{c} BETWEEN {lo} AND {hi}" for c, lo, hi in (
+        ("goal", "least(greatest(2000, glo), ghi)", "ghi"), ("pledged", "plo", "phi"), ("raised_pct", "rlo", "rhi")))
+
+EXPLORE_FACET_COUNTS_SQL = f"""
+WITH v AS (SELECT *, NOT isnan(pledged) AS okp, NOT isnan(goal) AS okg, NOT isnan(raised_pct) AS okr FROM projects),
+b AS (SELECT coalesce(floor(min(pledged) FILTER (WHERE okp)), 0) AS plo, coalesce(ceil(max(pledged) FILTER (WHERE okp)), 1000) AS phi,
+             coalesce(floor(min(goal) FILTER (WHERE okg)), 0) AS glo, coalesce(ceil(max(goal) FILTER (WHERE okg)), 10000) AS ghi,
+             coalesce(floor(min(raised_pct) FILTER (WHERE okr)), 0) AS rlo, coalesce(ceil(max(raised_pct) FILTER (WHERE okr)), 500) AS rhi
+      FROM v),
+r AS (SELECT category, subcategory, country, lower(state) AS state, coalesce(category IN ('Tabletop', 'Gadgets'), FALSE) AS incat,
+             coalesce(lower(state) = 'successful', FALSE) AS instate FROM v, b WHERE {_IN_BOUNDS}),
+c AS (SELECT 'categories' AS facet, category AS option FROM r WHERE instate
+      UNION ALL SELECT 'subcategories', subcategory FROM r WHERE incat AND instate
+      UNION ALL SELECT 'countries', country FROM r WHERE incat AND instate
+      UNION ALL SELECT 'states', state FROM r WHERE incat)
+SELECT f.facet, f.value, count(c.option)::BIGINT AS campaigns
+FROM facet_values f LEFT JOIN c ON c.facet = f.facet
+  AND c.option = CASE WHEN f.facet = 'states' THEN lower(f.value) ELSE f.value END
+WHERE f.facet IN ('categories', 'subcategories', 'countries', 'states') AND NOT starts_with(f.value, 'All ')
+GROUP BY f.facet, f.value
+"""
+
+EXPORT_PAGES_SQL = f"""
+SELECT ((position - 1) // 10 + 1)::BIGINT AS page, min(position) AS first_position, max(position) AS last_position,
+       list(campaign_id ORDER BY position) AS campaign_ids
+FROM ({SORT_CAMPAIGNS_SQL}) GROUP BY page
+"""
+
+
 def load_snapshot_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The snapshot checked and projected to the campaign columns."""
     return conform_campaigns(read_table(spark, data_dir, "projects"))
@@ -156,3 +187,20 @@ def sort_campaigns_job(spark: SparkSession, data_dir: str, order: str = "newest"
 def listing_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Display strings of every snapshot row."""
     return ops.listing_report(campaigns(spark, data_dir))
+
+
+def facet_counts_job(spark: SparkSession, data_dir: str, catalog_root: str | None = None) -> DataFrame:
+    """Matches behind every filter option of an Explore request, with slider bounds
+    from the catalog published at ``catalog_root`` (default: one published now)."""
+    df = campaigns(spark, data_dir)
+    if catalog_root is None:
+        catalog_root = output_path(spark, "catalog")
+        publish_facet_catalog(spark, df, catalog_root)
+    req = ops.ExploreRequest(categories=["Tabletop", "Gadgets"], states=["Successful"], goal=(2000, 1e12))
+    return ops.facet_counts(df, read_table(spark, data_dir, "facet_values"), req, published_bounds(spark, catalog_root))
+
+
+def export_pages_job(spark: SparkSession, data_dir: str, first: int = 1, last: int | None = None,
+                     out_dir: str | None = None) -> DataFrame:
+    """Pages of the written 'newest' listing between two positions."""
+    return ops.pages_of(sort_campaigns_job(spark, data_dir, out_dir=out_dir), first, last)

@@ -9,8 +9,8 @@ from pledgescope.ml import model as ml
 from pledgescope.ml.text import embed, fit_text_embedder
 from pledgescope.plans.common import publish, write_table
 from pledgescope.plans.drafts import build_features_job
-from pledgescope.session import output_path
-from pledgescope.sources.tables import read_table
+from pledgescope.session import output_path, shared_dir
+from pledgescope.sources.tables import read_table, read_written
 
 
 def embed_descriptions_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,6 +24,14 @@ def embed_descriptions_job(spark: SparkSession, data_dir: str) -> DataFrame:
             .unionByName(embed(model, drafts, "id").select(F.lit("draft").alias("source"), "id", "embedding")))
 
 
+_SAVED = "data_dir string, path string"
+
+
+def _saved_models(spark: SparkSession) -> str:
+    """Table of the models that this application has saved."""
+    return f"{shared_dir(spark)}/pledgescope/saved_models"
+
+
 def train(spark: SparkSession, data_dir: str) -> tuple[ml.SuccessModel, DataFrame, DataFrame]:
     rows = ml.labelled_history(read_table(spark, data_dir, "history"))
     train_rows, test_rows = rows.filter(~ml.is_test_row()), rows.filter(ml.is_test_row())
@@ -36,6 +44,8 @@ def train_success_model_job(spark: SparkSession, data_dir: str, out_dir: str | N
     model, train_rows, test_rows = train(spark, data_dir)
     path = output_path(spark, "success_model", out_dir)
     model.save(path + "/model")
+    saved = spark.createDataFrame([(data_dir, path + "/model")], _SAVED).withColumn("saved_at", F.current_timestamp())
+    saved.coalesce(1).write.mode("append").parquet(_saved_models(spark))
     metrics = ml.evaluate(model, test_rows).select(
         F.lit(train_rows.count()).cast("bigint").alias("train_rows"), F.col("test_rows").cast("bigint"),
         "test_accuracy", "test_auc")
@@ -43,10 +53,20 @@ def train_success_model_job(spark: SparkSession, data_dir: str, out_dir: str | N
 
 
 def trained_or_saved(spark: SparkSession, data_dir: str, model_path: str | None) -> ml.SuccessModel:
-    """The model saved at ``model_path`` (by ``train_success_model_job``), else a fresh fit."""
-    if model_path:
-        return ml.SuccessModel.load(spark, model_path)
-    return train(spark, data_dir)[0]
+    """The model saved at ``model_path``, else the newest that ``train_success_model_job``
+    saved for ``data_dir`` in this application, else a fresh fit."""
+    if not model_path:
+        newest = (read_written(spark, _saved_models(spark), _SAVED + ", saved_at timestamp")
+                  .filter(F.col("data_dir") == data_dir).orderBy(F.desc("saved_at")).first())
+        model_path = newest and newest.path
+    return ml.SuccessModel.load(spark, model_path) if model_path else train(spark, data_dir)[0]
+
+
+def model_calibration_job(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """Predicted success against what happened, over the held-out campaigns."""
+    model = trained_or_saved(spark, data_dir, model_path)
+    held_out = ml.labelled_history(read_table(spark, data_dir, "history")).filter(ml.is_test_row())
+    return ml.calibration(ml.predicted(model, held_out))
 
 
 def score_drafts_job(spark: SparkSession, data_dir: str, out_dir: str | None = None,

@@ -67,12 +67,11 @@ def refresh_snapshot_job(spark: SparkSession, data_dir: str, out_dir: str | None
     """Merge later scrape records into the snapshot (latest sighting wins, an
     update wins a tie), write it clustered by ``campaign_id`` and write counts of
     inserted, replaced and ignored update rows beside it."""
-    merged, seen = ops.refresh_snapshot(read_table(spark, data_dir, "projects"),
-                                        read_table(spark, data_dir, "project_updates"))
+    snapshot, updates = read_table(spark, data_dir, "projects"), read_table(spark, data_dir, "project_updates")
     path = output_path(spark, "snapshot", out_dir)
     # The merge leaves each campaign in one task; sorting there clusters the files.
-    result = write_table(merged.sortWithinPartitions("campaign_id"), path)
-    write_table(ops.refresh_counts(spark, seen).coalesce(1), path + "_counts")
+    result = write_table(ops.latest_sightings(snapshot, updates).sortWithinPartitions("campaign_id"), path)
+    write_table(ops.refresh_counts(snapshot, updates).coalesce(1), path + "_counts")
     return result
 
 

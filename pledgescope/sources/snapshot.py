@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections import Counter
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Campaign columns and their Spark types, in output order.
@@ -52,11 +52,20 @@ def check_columns(df: DataFrame, required=REQUIRED_COLUMNS) -> None:
         raise SnapshotSchemaError(f"required columns missing: {missing}")
 
 
+def _typed(name: str, have: str, want: str) -> Column:
+    """A column of a raw snapshot as ``want``: dates may come as text, NULL if it isn't
+    one, and deadlines as microseconds since 1970-01-01 UTC."""
+    if want == "timestamp_ntz" and have in ("bigint", "int"):
+        return F.expr(f"TIMESTAMP_NTZ '1970-01-01' + make_dt_interval(0, 0, 0, CAST({name} / 1000000BD AS DECIMAL(18,6)))")
+    return F.col(name).try_cast(want) if have == "string" else F.col(name).cast(want)
+
+
 def conform_campaigns(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Project a raw snapshot to the campaign columns.
 
     Fails on duplicate names or a missing required column; other missing
-    columns become typed NULLs. Values are copied unchanged; ``keep`` names
+    columns become typed NULLs. Values are copied unchanged, or read as the
+    campaign type where a raw file has another; ``keep`` names
     extra input columns (such as ``scraped_at``) to carry along.
     """
     check_columns(raw)
@@ -64,7 +73,7 @@ def conform_campaigns(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     if all(types.get(n) == t for n, t in CAMPAIGN_SCHEMA):
         return raw.select(*CAMPAIGN_COLUMNS, *[n for n in keep if n in types])
     present = set(raw.columns)
-    cols = [F.col(n).cast(t).alias(n) if n in present else F.lit(None).cast(t).alias(n)
+    cols = [_typed(n, types[n], t).alias(n) if n in present else F.lit(None).cast(t).alias(n)
             for n, t in CAMPAIGN_SCHEMA]
     cols += [F.col(n) for n in keep if n in present]
     return raw.select(*cols)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -16,3 +17,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     Catalyst, so callers never select columns up front.
     """
     return spark.read.parquet(table_path(data_dir, name))
+
+
+def read_written(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """What jobs have written to ``path`` so far, which may be nothing."""
+    nothing = spark.createDataFrame([], schema)
+    try:
+        return spark.read.schema(schema).parquet(path).select(*nothing.columns)
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return nothing

@@ -5,15 +5,14 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from pledgescope.operators import drafts as drafts_ops
 from pledgescope.operators.snapshot import latest_sightings
 from pledgescope.sources.responses import decode_responses
 from pledgescope.sources.snapshot import SCRAPE_COLUMNS
+from pledgescope.sources.tables import read_written
 
 
 def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
@@ -29,17 +28,6 @@ def file_stream(spark: SparkSession, source: str, max_files: int | None = None)
     return reader.parquet(source)
 
 
-def _read_written(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
-    """What a stream has written to ``path`` so far, which may be nothing."""
-    nothing = spark.createDataFrame([], schema)
-    try:
-        return spark.read.schema(schema).parquet(path).select(*nothing.columns)
-    except AnalysisException as err:
-        if err.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return nothing
-
-
 def _run(query) -> None:
     query.awaitTermination()
     if query.exception() is not None:
@@ -68,8 +56,8 @@ def validate_draft_stream(drafts: DataFrame, taxonomy: DataFrame, out_root: str,
 def read_validated_drafts(spark: SparkSession, out_root: str) -> DataFrame:
     root = out_root.rstrip("/")
     schema = "submission_id bigint, missing_fields array<string>, invalid_fields array<string>, is_valid boolean"
-    return _read_written(spark, f"{root}/valid", schema).unionByName(
-        _read_written(spark, f"{root}/quarantine", schema))
+    return read_written(spark, f"{root}/valid", schema).unionByName(
+        read_written(spark, f"{root}/quarantine", schema))
 
 
 def stream_validate_drafts(spark: SparkSession, source: str, taxonomy: DataFrame, out_root: str,
@@ -105,7 +93,7 @@ def latest_reply_stream(replies: DataFrame, out_root: str, checkpoint: str):
 
 def read_latest_replies(spark: SparkSession, out_root: str) -> DataFrame:
     """The keyed table: per draft, the newest reply among all emitted changes."""
-    changes = _read_written(spark, f"{out_root.rstrip('/')}/changes",
+    changes = read_written(spark, f"{out_root.rstrip('/')}/changes",
                             "submission_id bigint, response_id bigint, received_at timestamp_ntz, "
                             "success_probability double, predicted_outcome string")
     picked = changes.groupBy("submission_id").agg(
@@ -123,55 +111,63 @@ def stream_latest_replies(spark: SparkSession, source: str, out_root: str, check
 # ---------------------------------------------------------------------------
 # Snapshot upserts
 # ---------------------------------------------------------------------------
-def init_snapshot_table(snapshot: DataFrame, table_root: str) -> None:
-    """Seed the table with one row per campaign (its latest sighting).
+# Change sets that may wait before they are folded into the base.
+FOLD_AFTER = 20
+
+
+def init_snapshot_table(snapshot: DataFrame, table_root: str, through: int = -1) -> None:
+    """Make ``snapshot`` (one row per campaign, its latest sighting) the table's base.
 
-    The base goes to a folder of its own; the table names it only once it is
-    complete, so that a stop while seeding leaves nothing that counts."""
+    It stands for all change sets up to batch ``through``. The base goes to a folder of
+    its own; the table names it only once it is complete, so that a stop on the way
+    leaves nothing that counts."""
     root, name = table_root.rstrip("/"), f"base-{uuid.uuid4().hex[:12]}"
     latest_sightings(snapshot).select(*SCRAPE_COLUMNS).write.parquet(f"{root}/{name}")
-    snapshot.sparkSession.createDataFrame([(name,)], "base string").coalesce(1).write.mode("append").parquet(f"{root}/seed")
+    (snapshot.sparkSession.createDataFrame([(name, through)], "base string, through bigint")
+     .coalesce(1).write.mode("append").parquet(f"{root}/bases"))
 
 
-def _base_path(spark: SparkSession, table_root: str) -> str | None:
-    """Folder of the complete base, if the table has one."""
+def _base(spark: SparkSession, table_root: str) -> tuple[str, int] | None:
+    """Folder of the newest complete base and the last batch it holds, if the table has one."""
     root = table_root.rstrip("/")
-    seed = _read_written(spark, f"{root}/seed", "base string").agg(F.min("base")).first()[0]
-    return seed and f"{root}/{seed}"
+    newest = (read_written(spark, f"{root}/bases", "base string, through bigint")
+              .orderBy(F.desc("through"), "base").first())
+    return newest and (f"{root}/{newest.base}", newest.through)
 
 
-def snapshot_upsert_stream(updates: DataFrame, table_root: str, checkpoint: str):
+def snapshot_upsert_stream(updates: DataFrame, table_root: str, checkpoint: str, fold_after: int = FOLD_AFTER):
     """Upsert each micro-batch of scrape records: the batch is reduced to its
     latest sighting per campaign and stored as that batch's change set; the
-    table is the base plus all change sets, resolved by latest sighting."""
+    table is the base plus the change sets after it, resolved by latest sighting.
+
+    After every ``fold_after`` batches the stream folds them into a new base, so that
+    reads never merge more than that. A batch repeated after a restart changes nothing."""
     root = table_root.rstrip("/")
 
     def batch(df: DataFrame, batch_id: int) -> None:
         _write_batch(latest_sightings(df).select(*SCRAPE_COLUMNS), f"{root}/changes", batch_id)
+        if batch_id - _base(df.sparkSession, root)[1] >= fold_after:
+            init_snapshot_table(read_snapshot_table(df.sparkSession, root), root, through=batch_id)
 
     return (updates.writeStream.foreachBatch(batch).option("checkpointLocation", checkpoint)
             .trigger(availableNow=True).start())
 
 
 def read_snapshot_table(spark: SparkSession, table_root: str) -> DataFrame:
-    """Current snapshot: per campaign the latest sighting over base and change
-    sets, a change winning a tie with the base."""
-    root = table_root.rstrip("/")
-    base = spark.read.parquet(_base_path(spark, root)).select(*SCRAPE_COLUMNS)
-    changes = _read_written(spark, f"{root}/changes", base.schema)
-    return latest_sightings(base, changes).select(*SCRAPE_COLUMNS)
-
-
-def compact_snapshot_table(spark: SparkSession, table_root: str, new_root: str) -> DataFrame:
-    """Fold base and change sets into a fresh base at ``new_root``."""
-    init_snapshot_table(read_snapshot_table(spark, table_root), new_root)
-    return read_snapshot_table(spark, new_root)
+    """Current snapshot: per campaign the latest sighting over the base and the
+    change sets after it, a change winning a tie with the base."""
+    path, through = _base(spark, table_root)
+    base = spark.read.parquet(path).select(*SCRAPE_COLUMNS)
+    fields = ", ".join(f"{name} {kind}" for name, kind in base.dtypes)
+    changes = read_written(spark, f"{table_root.rstrip('/')}/changes", f"{fields}, batch_id bigint")
+    return latest_sightings(base, changes.filter(F.col("batch_id") > through)).select(*SCRAPE_COLUMNS)
 
 
 def stream_refresh_snapshot(spark: SparkSession, snapshot: DataFrame, source: str, table_root: str,
-                            checkpoint: str, max_files: int | None = None) -> DataFrame:
+                            checkpoint: str, max_files: int | None = None,
+                            fold_after: int = FOLD_AFTER) -> DataFrame:
     """Seed the table from ``snapshot`` if new, stream every file of ``source`` into it, return it."""
-    if not _base_path(spark, table_root):
+    if not _base(spark, table_root):
         init_snapshot_table(snapshot, table_root)
-    _run(snapshot_upsert_stream(file_stream(spark, source, max_files), table_root, checkpoint))
+    _run(snapshot_upsert_stream(file_stream(spark, source, max_files), table_root, checkpoint, fold_after))
     return read_snapshot_table(spark, table_root)

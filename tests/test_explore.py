@@ -15,6 +15,8 @@ CASES = [
     (P.paginate_last_page_job, P.PAGINATE_LAST_PAGE_SQL),
     (P.explore_all_sorts_job, P.EXPLORE_ALL_SORTS_SQL),
     (P.listing_report_job, P.LISTING_REPORT_SQL),
+    (P.facet_counts_job, P.EXPLORE_FACET_COUNTS_SQL),
+    (P.export_pages_job, P.EXPORT_PAGES_SQL),
 ]
 
 
@@ -67,3 +69,10 @@ def test_search_unicode_and_nulls(spark):
                                "campaign_id long, project_name string, creator string, category string, subcategory string")
     assert sorted(r.campaign_id for r in ops.search(df, "  café ").collect()) == [1, 2]
     assert ops.search(df, "   ").count() == 4
+
+
+def test_part_of_an_export_keeps_its_positions(spark, sf001, tmp_out):
+    whole = {r.page: r for r in P.export_pages_job(spark, sf001).filter("page <= 3").collect()}
+    part = P.export_pages_job(spark, sf001, first=15, last=22, out_dir=tmp_out).orderBy("page").collect()
+    assert [(r.first_position, r.last_position) for r in part] == [(15, 20), (21, 22)]
+    assert [r.campaign_ids for r in part] == [whole[2].campaign_ids[4:], whole[3].campaign_ids[:2]]

@@ -1,5 +1,7 @@
 import pytest
 
+from pledgescope.functions.periods import Periods
+from pledgescope.operators import insights as ops
 from pledgescope.plans import insights as P
 from tests.frames import assert_same_rows
 
@@ -40,3 +42,40 @@ def test_kpi_grid_matches_sql(spark, duck, sf001, tmp_out):
 def test_bundle_has_all_panels(spark, sf001):
     panels = {r.panel for r in P.insights_bundle_job(spark, sf001).select("panel").distinct().collect()}
     assert panels == {"kpis", "goal_histogram", "trends", "top_locations", "funding_per_backer", "top_funded"}
+
+
+@pytest.mark.parametrize("months,categories", [(12, None), (6, ["Stagecraft"]), (None, None), (12, ["Stagecraft", "Motion"])])
+def test_bundle_agrees_with_the_single_panels(spark, sf001, months, categories):
+    df, listed, periods = P.campaigns(spark, sf001), P.catalog(spark, sf001), Periods.of(P.SNAPSHOT_DATE, months)
+    chosen = ops.filter_categories(df, categories)
+    got = {}
+    for r in P.insights_bundle_job(spark, sf001, months=months, categories=categories).collect():
+        got.setdefault(r.panel, {})[(r.key, r.metric)] = r.change if r.panel == "trends" and months else r.value
+    want = {
+        "kpis": {(None, r.metric): r.current for r in ops.kpi_summary(chosen, periods).collect()},
+        "goal_histogram": {(r.bin, "campaigns"): r.campaigns for r in ops.goal_distribution(chosen, periods).collect()},
+        "top_locations": {(r.location, "campaigns"): r.campaigns for r in ops.top_locations(chosen, periods).collect()},
+        "funding_per_backer": {(r.name, "pledged_per_backer"): r.pledged_per_backer for r in
+                               ops.funding_per_backer(chosen, periods, categories, listed).collect()},
+        "trends": {(r.name, r.metric): r[2] for r in (
+            ops.trend_changes(chosen, periods, categories) if months else ops.trend_values(chosen, categories, listed)).collect()},
+    }
+    for panel, rows in want.items():
+        assert got[panel] == pytest.approx(rows), panel
+
+
+def test_snapshot_scans(spark, sf001):
+    """The bundle reads the snapshot once for its totals and once for the best funded; the grid once."""
+    df, listed = P.campaigns(spark, sf001), P.catalog(spark, sf001)
+
+    def files(frame):
+        return frame._jdf.queryExecution().executedPlan().toString().count("projects.parquet")
+
+    assert files(ops.insights_bundle(df, listed, P.SNAPSHOT_DATE)) == 1
+    assert files(ops.kpi_grid(df, listed, P.SNAPSHOT_DATE)) == 1
+
+
+def test_unknown_categories_are_ignored(spark, sf001):
+    listed = P.catalog(spark, sf001)
+    assert ops.valid_selection(["Stagecraft", "No such category"], listed) == ["Stagecraft"]
+    assert ops.valid_selection(["No such category"], listed) == []

@@ -41,9 +41,19 @@ def test_embed_descriptions_rows(spark, sf001, duck):
 def test_saved_model_scores_the_same(spark, sf001, tmp_out):
     P.train_success_model_job(spark, sf001, out_dir=tmp_out)
     saved = P.score_drafts_job(spark, sf001, out_dir=tmp_out + "/a", model_path=tmp_out + "/success_model/model")
-    fresh = P.score_drafts_job(spark, sf001, out_dir=tmp_out + "/b")
+    fresh = ml.score(P.train(spark, sf001)[0], P.build_features_job(spark, sf001))
     joined = saved.alias("s").join(fresh.alias("f"), "submission_id")
     assert joined.count() == fresh.count()
     assert joined.filter(F.abs(F.col("s.success_probability") - F.col("f.success_probability")) > 1e-12).count() == 0
     attributed = P.attribute_predictions_job(spark, sf001, model_path=tmp_out + "/success_model/model")
     assert attributed.select("feature").distinct().count() == 15
+
+
+def test_scoring_uses_the_newest_saved_model(spark, sf001, monkeypatch):
+    metrics = P.train_success_model_job(spark, sf001).first()
+    monkeypatch.setattr(P, "train", None)  # training again would fail
+    bins = P.model_calibration_job(spark, sf001).orderBy("bin").collect()
+    assert [r.bin for r in bins] == list(range(1, 11)) and sum(r.campaigns for r in bins) == metrics.test_rows
+    assert all((r.bin - 1) / 10 <= r.mean_predicted <= r.bin / 10 for r in bins if r.campaigns)
+    held_out = ml.labelled_history(spark.read.parquet(f"{sf001}/history.parquet")).filter(ml.is_test_row())
+    assert round(sum(r.campaigns * r.actual_rate for r in bins if r.campaigns)) == held_out.filter("state = 1").count()

@@ -63,5 +63,15 @@ def test_snapshot_stream_equals_batch_refresh(spark, sf001, tmp_out):
     projects = spark.read.parquet(f"{sf001}/projects.parquet")
     got = jobs.stream_refresh_snapshot(spark, projects, src, os.path.join(tmp_out, "t"),
                                        os.path.join(tmp_out, "ck"), max_files=1)
-    merged, _ = snap_ops.refresh_snapshot(projects, spark.read.parquet(f"{sf001}/project_updates.parquet"))
+    merged = snap_ops.latest_sightings(projects, spark.read.parquet(f"{sf001}/project_updates.parquet"))
     assert_same_rows(got, merged.select(*SCRAPE_COLUMNS).toArrow())
+
+
+def test_folded_change_sets_keep_the_snapshot(spark, sf001, tmp_out):
+    projects, updates = (spark.read.parquet(f"{sf001}/{t}.parquet") for t in ("projects", "project_updates"))
+    root, source = f"{tmp_out}/table", f"{tmp_out}/updates"
+    for part in updates.randomSplit([1.0, 1.0], seed=1):
+        part.repartition(3).write.mode("append").parquet(source)
+        got = jobs.stream_refresh_snapshot(spark, projects, source, root, f"{tmp_out}/ck", max_files=1, fold_after=2)
+    assert spark.read.parquet(f"{root}/bases").count() == 4  # the seed and three folds over six batches
+    assert_same_rows(got, snap_ops.latest_sightings(projects, updates).select(*SCRAPE_COLUMNS).toArrow())

@@ -256,10 +256,11 @@ def score_texts(docs: DataFrame, train: Column, key: str = "doc_id", text: str =
                 scored += np.bincount(doc[hit], log_chance[place[code[hit]], context[hit]], n)
                 based += np.bincount(doc[hit], base[code[hit]], n)
             row = batch.column("row").to_numpy()
-            names = ["row", "word", "context", "tokens", "known", "base", "score"]
+            names = ["id", "train", "row", "word", "context", "tokens", "known", "base", "score"]
+            labels = [batch.column("id"), batch.column("train")]
             # One row for the text with all its common words, under a word of its own.
             yield pa.RecordBatch.from_arrays(
-                [pa.array(row), pa.array(row), pa.array(np.full(n, -1, np.int32)), pa.array(lengths),
+                [*labels, pa.array(row), pa.array(row), pa.array(np.full(n, -1, np.int32)), pa.array(lengths),
                  pa.array(np.bincount(doc[hit], minlength=n)), pa.array(based),
                  pa.array(scored)], names)
             rare = np.flatnonzero(~hit)
@@ -267,12 +268,13 @@ def score_texts(docs: DataFrame, train: Column, key: str = "doc_id", text: str =
                 part = rare[start:start + 500_000]
                 none = np.zeros(len(part), np.int64)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(row[doc[part]]), pa.array(ids[code[part]]), pa.array(context[part].astype(np.int32)),
+                    [*(pa.nulls(len(part), c.type) for c in labels), pa.array(row[doc[part]]), pa.array(ids[code[part]]), pa.array(context[part].astype(np.int32)),
                      pa.array(none), pa.array(none), pa.array(none.astype(float)), pa.array(none.astype(float))], names)
 
     numbered = rows.withColumn("row", F.monotonically_increasing_id())
-    parts = numbered.select("row", "text").mapInArrow(
-        score, "row long, word long, context int, tokens long, known long, base double, score double")
+    # The key travels with its text, as row numbers may differ in a second pass over the input.
+    parts = numbered.mapInArrow(
+        score, f"id {dict(rows.dtypes)['id']}, train boolean, row long, word long, context int, tokens long, known long, base double, score double")
     rare_words = predicted.where(F.col("n") < common)
     met = parts.join(rare_words, "word", "left")
     is_word = F.col("context") >= 0
@@ -281,12 +283,11 @@ def score_texts(docs: DataFrame, train: Column, key: str = "doc_id", text: str =
                       * F.coalesce(F.col("parents")[s], F.lit(float(unseen[s]))) for s in range(samples)), F.lit(0.0)) / samples
     direct = F.when(at > 0, F.element_at("direct", F.greatest(at, F.lit(1)).cast("int"))).otherwise(F.lit(0.0))
     summed = (met.select(
-        "row", "tokens", (F.col("known") + F.when(is_word & F.col("n").isNotNull(), 1).otherwise(0)).alias("known"),
+        "id", "train", "row", "tokens", (F.col("known") + F.when(is_word & F.col("n").isNotNull(), 1).otherwise(0)).alias("known"),
         (F.col("base") + F.when(is_word, F.log10((F.coalesce("n", F.lit(0)) + 1) / F.lit(float(floor)))).otherwise(0.0)).alias("base"),
         (F.col("score") + F.when(is_word, F.log10(backed_off + F.coalesce(direct, F.lit(0.0)))).otherwise(0.0)).alias("score"))
-        .groupBy("row").agg(F.sum("tokens").alias("n_tokens"), F.sum("known").alias("n_known"),
+        .groupBy("row").agg(F.max("id").alias("id"), F.max("train").alias("train"), F.sum("tokens").alias("n_tokens"), F.sum("known").alias("n_known"),
                             F.sum("base").alias("base_score"), F.sum("score").alias("score")))
-    return (numbered.drop("text").join(summed, "row")
-            .select(F.col("id").alias(key), (~F.col("train")).alias("held_out"), "n_tokens", "n_known",
-                    F.lit(n_tokens).cast("long").alias("train_tokens"), "base_score", "score",
-                    F.pow(F.lit(10.0), -F.col("score") / F.col("n_tokens")).alias("perplexity")))
+    return summed.select(F.col("id").alias(key), (~F.col("train")).alias("held_out"), "n_tokens", "n_known",
+                         F.lit(n_tokens).cast("long").alias("train_tokens"), "base_score", "score",
+                         F.pow(F.lit(10.0), -F.col("score") / F.col("n_tokens")).alias("perplexity"))

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from pledgescope.functions.formatting import fixed_decimals
 from pledgescope.functions.periods import launched_window
+from pledgescope.operators.catalog import subcategories_for
 from pledgescope.sources.catalog import not_sentinel
 
 PAGE_SIZE = 10
@@ -131,6 +132,16 @@ class ExploreRequest:
     page_size: int = PAGE_SIZE
 
 
+def within_categories(req: ExploreRequest, taxonomy: DataFrame) -> ExploreRequest:
+    """The request without chosen subcategories that lie outside its chosen
+    categories; if none is left, all subcategories count."""
+    if not req.categories or not req.subcategories:
+        return req
+    # At most the chosen names come back.
+    kept = subcategories_for(taxonomy, req.categories).filter(F.col("subcategory").isin(req.subcategories)).collect()
+    return replace(req, subcategories=[r.subcategory for r in kept] or None)
+
+
 def apply_filters(df: DataFrame, req: ExploreRequest, bounds: dict[str, tuple[float, float]] | None = None) -> DataFrame:
     """All Explore filters combined with AND. With ``bounds`` every range is
     clamped into the catalog bounds and always applied (so NULL amounts drop)."""

@@ -49,6 +49,10 @@ SELECT *, pledged - lag(pledged) OVER w AS pledged_gain, backer_count - lag(back
 FROM d WINDOW w AS (PARTITION BY campaign_id ORDER BY day)
 """
 
+REFRESHED_CREATOR_HISTORY_SQL = f"""
+WITH m AS ({REFRESH_SNAPSHOT_SQL}), c AS ({CREATOR_HISTORY_SQL.replace('projects', 'm')}) SELECT * FROM c
+"""
+
 REFRESH_HISTORY_SQL = f"""
 WITH m AS ({REFRESH_SNAPSHOT_SQL}), c AS ({CREATOR_HISTORY_SQL.replace('projects', 'm')})
 SELECT * FROM history

@@ -28,3 +28,10 @@ def stream_refresh_snapshot_job(spark: SparkSession, data_dir: str, out_dir: str
     root = output_path(spark, "snapshot_stream", out_dir)
     return jobs.stream_refresh_snapshot(spark, read_table(spark, data_dir, "projects"),
                                         table_path(data_dir, "project_updates"), root, root + "/_checkpoint")
+
+
+def stream_creator_history_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Creators' track records kept current by a stream of later scrape records."""
+    root = output_path(spark, "creator_stream", out_dir)
+    return jobs.stream_creator_history(spark, read_table(spark, data_dir, "projects"),
+                                       table_path(data_dir, "project_updates"), root, root + "/_checkpoint")

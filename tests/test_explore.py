@@ -76,3 +76,16 @@ def test_part_of_an_export_keeps_its_positions(spark, sf001, tmp_out):
     part = P.export_pages_job(spark, sf001, first=15, last=22, out_dir=tmp_out).orderBy("page").collect()
     assert [(r.first_position, r.last_position) for r in part] == [(15, 20), (21, 22)]
     assert [r.campaign_ids for r in part] == [whole[2].campaign_ids[4:], whole[3].campaign_ids[:2]]
+
+
+def test_subcategories_outside_the_chosen_categories_are_dropped(spark):
+    taxonomy = spark.createDataFrame([("Games", "Dice"), ("Games", "Games"), ("Food", "Tea")],
+                                     "category string, subcategory string")
+
+    def left(categories, subcategories):
+        req = ops.ExploreRequest(categories=categories, subcategories=subcategories)
+        return ops.within_categories(req, taxonomy).subcategories
+
+    assert left(["Games"], ["Dice", "Tea"]) == ["Dice"]
+    assert left(["Games"], ["Tea", "unknown"]) is None
+    assert left(None, ["Tea"]) == ["Tea"] and left(["Games"], None) is None

@@ -1,9 +1,11 @@
+import datetime as dt
 import os
 
 from pyspark.sql import functions as F
 
 from pledgescope.operators import drafts as drafts_ops
 from pledgescope.operators import snapshot as snap_ops
+from pledgescope.plans.snapshot import REFRESHED_CREATOR_HISTORY_SQL
 from pledgescope.sources.responses import decode_responses, latest_usable
 from pledgescope.sources.snapshot import SCRAPE_COLUMNS
 from pledgescope.streaming import jobs
@@ -75,3 +77,33 @@ def test_folded_change_sets_keep_the_snapshot(spark, sf001, tmp_out):
         got = jobs.stream_refresh_snapshot(spark, projects, source, root, f"{tmp_out}/ck", max_files=1, fold_after=2)
     assert spark.read.parquet(f"{root}/bases").count() == 4  # the seed and three folds over six batches
     assert_same_rows(got, snap_ops.latest_sightings(projects, updates).select(*SCRAPE_COLUMNS).toArrow())
+
+
+def test_track_records_follow_updates_in_any_split(spark, duck, sf001, tmp_out):
+    projects, updates = (spark.read.parquet(f"{sf001}/{t}.parquet") for t in ("projects", "project_updates"))
+    root, source = f"{tmp_out}/table", f"{tmp_out}/updates"
+    for part in updates.randomSplit([1.0, 1.0], seed=3):
+        # Every record arrives twice.
+        part.union(part).repartition(2).write.mode("append").parquet(source)
+        got = jobs.stream_creator_history(spark, projects, source, root, f"{tmp_out}/ck", max_files=1, fold_after=3)
+    assert_same_rows(got, duck.sql(REFRESHED_CREATOR_HISTORY_SQL).to_arrow_table())
+
+
+def test_a_campaign_changing_hands_renews_both_creators(spark, tmp_out):
+    # Made-up records: campaign 1 moves from Ada to Bo, a late record changes nothing.
+    blank = {c: None for c in SCRAPE_COLUMNS}
+    day = lambda n: dt.datetime(2024, 1, n)
+
+    def record(number, creator, start, end, seen, state="successful"):
+        return {**blank, "campaign_id": number, "creator": creator, "launched_at": day(start), "deadline_at": day(end),
+                "scraped_at": day(seen), "state": state, "pledged": 10.0 * number, "goal": 5.0}
+
+    schema = spark.read.parquet(f"{os.environ['TEST_DATA_DIR']}/sf0.001/projects.parquet").select(*SCRAPE_COLUMNS).schema
+    table = lambda rows: spark.createDataFrame([tuple(r[c] for c in SCRAPE_COLUMNS) for r in rows], schema)
+    held = [record(1, "Ada", 1, 2, 20), record(2, "Ada", 3, 4, 20), record(3, "Bo", 3, 4, 20), record(4, "Cy", 3, 4, 20)]
+    table([record(1, "Bo", 1, 2, 21), record(4, "Ada", 3, 4, 5)]).coalesce(1).write.parquet(f"{tmp_out}/updates")
+    got = jobs.stream_creator_history(spark, table(held), f"{tmp_out}/updates", f"{tmp_out}/t", f"{tmp_out}/ck")
+    assert {r.campaign_id: (r.creator, r.previous_count, r.previous_mean_pledged) for r in got.collect()} == {
+        1: ("Bo", 0, 0.0), 2: ("Ada", 0, 0.0), 3: ("Bo", 1, 10.0), 4: ("Cy", 0, 0.0)}
+    renewed = spark.read.parquet(f"{tmp_out}/t/track_records/changes")
+    assert {r.campaign_id for r in renewed.collect()} == {1, 2, 3}

@@ -26,7 +26,9 @@ def file_stream(spark: SparkSession, source: str, max_files: int | None = None)
     reader = spark.readStream.schema(spark.read.parquet(source).schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(source)
+    # A plain path must be a folder here; a pattern that fits only this name may be a file too.
+    folder, _, name = source.rstrip("/").rpartition("/")
+    return reader.parquet(f"{folder}/{{{name}}}")
 
 
 def _run(query) -> None:

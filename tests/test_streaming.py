@@ -107,3 +107,14 @@ def test_a_campaign_changing_hands_renews_both_creators(spark, tmp_out):
         1: ("Bo", 0, 0.0), 2: ("Ada", 0, 0.0), 3: ("Bo", 1, 10.0), 4: ("Cy", 0, 0.0)}
     renewed = spark.read.parquet(f"{tmp_out}/t/track_records/changes")
     assert {r.campaign_id for r in renewed.collect()} == {1, 2, 3}
+
+
+def test_a_table_of_one_file_streams_like_a_folder(spark, tmp_out):
+    source = f"{os.environ['TEST_DATA_DIR']}/sf0.001/drafts.parquet"
+    assert os.path.isfile(source)
+    spark.read.parquet(source).repartition(2).write.parquet(f"{tmp_out}/drafts.parquet")
+    for i, path in enumerate((source, f"{tmp_out}/drafts.parquet")):
+        query = (jobs.file_stream(spark, path).writeStream.format("parquet").trigger(availableNow=True)
+                 .option("checkpointLocation", f"{tmp_out}/ck{i}").start(f"{tmp_out}/out{i}"))
+        query.awaitTermination()
+        assert spark.read.parquet(f"{tmp_out}/out{i}").count() == spark.read.parquet(source).count()

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
@@ -11,11 +10,12 @@ import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from pledgescope.llm.words import coded_words, split_words
 from pledgescope.plans.common import publish
 
-CONTEXTS = 64
+CONTEXTS = 64  # a power of two
 END = "\n"  # no word holds white space
 BASE_CONCENTRATION = 1.0
 
@@ -25,21 +25,27 @@ def _hashed(values: pa.Array) -> np.ndarray:
 
 
 def tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Tokens of all texts: ``(code, context, word_ids, starts)``.
+    """Tokens of all texts: ``(code, before, word_ids, starts)``.
 
-    ``code`` points into ``word_ids``, 64-bit hashes of the distinct words. Each text
-    ends with one end token. ``context`` is the restaurant that the token before
-    chooses by its last two letters, which tell languages and word forms apart even
-    after a rare word. ``starts`` gives the first token of each text.
+    ``code`` and ``before`` (the token before) point into ``word_ids``, 64-bit hashes
+    of the distinct words. The lowest bits of a hash number the restaurant of the
+    word's last two letters, which tell languages and word forms apart even after a
+    rare word. Each text ends with one end token, which also comes before its first
+    word. ``starts`` gives the first token of each text.
     """
     words, at = split_words(texts)
     code, distinct = coded_words(words)
     distinct = pa.concat_arrays([distinct.cast(pa.large_string()), pa.array([END], pa.large_string())])
     code = np.insert(code, at[1:], len(distinct) - 1)
     suffix, endings = coded_words(pc.utf8_slice_codeunits(distinct, -2))
-    restaurant = (_hashed(endings).view(np.uint64) % np.uint64(CONTEXTS)).astype(np.int64)[suffix]
+    ending = (_hashed(endings) & (CONTEXTS - 1))[suffix]
     before = np.concatenate([[len(distinct) - 1], code[:-1]]) if len(code) else code
-    return code, restaurant[before], _hashed(distinct), at + np.arange(len(at))
+    return code, before, (_hashed(distinct) & -CONTEXTS) | ending, at + np.arange(len(at))
+
+
+def _pair_ids(prev: np.ndarray, word: np.ndarray) -> np.ndarray:
+    """One number for each pair of words."""
+    return prev * np.int64(0x1E3779B97F4A7C15) + word
 
 
 def seat(customers: np.ndarray, new_mass: np.ndarray, discount: float, rng: np.random.Generator) -> np.ndarray:
@@ -63,131 +69,118 @@ def seat(customers: np.ndarray, new_mass: np.ndarray, discount: float, rng: np.r
     return tables
 
 
-@dataclass
-class Restaurants:
-    """Totals over all words; one entry per sweep in each list."""
-
-    words: int
-    customers: np.ndarray
-    discount: float
-    root_discount: float
-    tables: list[np.ndarray] = field(default_factory=list)  # per context restaurant
-    root_tables: list[float] = field(default_factory=list)
-
-    def escape(self, sweep: int) -> np.ndarray:
-        """Weight of the shared parent in each context restaurant."""
-        return ((BASE_CONCENTRATION + self.discount * self.tables[sweep])
-                / (BASE_CONCENTRATION + self.customers))
-
-    def root_escape(self, sweep: int) -> float:
-        return ((BASE_CONCENTRATION + self.root_discount * self.root_tables[sweep])
-                / (BASE_CONCENTRATION + self.tables[sweep].sum()))
-
-    def unseen(self, sweep: int) -> float:
-        """Parent's probability of a word that training never saw."""
-        return self.root_escape(sweep) / (self.words + 1)
-
-    def sweeps(self, word: np.ndarray, owner: np.ndarray, context: np.ndarray, count: np.ndarray,
-               until: int, seed: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-        """Gibbs sweeps 0 to ``until`` over the given words.
-
-        Each sweep lets all customers of a (context, word) pair leave and seats them
-        again, given the tables that everybody else holds. The tables of all contexts
-        are the customers of the shared parent. Yields tables per pair, and per word
-        the parent's customers, tables and probability before the sweep. The random
-        numbers follow from ``seed`` and the words, so a repeated pass repeats them.
-        """
-        parent_customers = np.bincount(owner, minlength=len(word))
-        parent_tables = np.minimum(parent_customers, 1)
-        for sweep in range(until + 1):
-            rng = np.random.default_rng([seed, sweep, int(word[0]) & (2 ** 63 - 1)])
-            last = max(sweep - 1, 0)
-            held = self.tables[last] if self.tables else np.full(CONTEXTS, self.customers.mean())
-            above = self.root_tables[last] if self.tables else float(self.words)
-            parent = self._parent(parent_customers, parent_tables, held.sum(), above)
-            mass = (BASE_CONCENTRATION + self.discount * held)[context] * parent[owner]
-            tables = seat(count, mass, self.discount, rng)
-            parent_customers = np.bincount(owner, tables, len(word)).astype(np.int64)
-            root_mass = (BASE_CONCENTRATION + self.root_discount * above) / (self.words + 1)
-            parent_tables = seat(parent_customers, np.full(len(word), root_mass), self.root_discount, rng)
-            yield tables, parent_customers, parent_tables, parent
-
-    def _parent(self, customers, tables, all_customers, all_tables) -> np.ndarray:
-        return ((customers - self.root_discount * tables
-                 + (BASE_CONCENTRATION + self.root_discount * all_tables) / (self.words + 1))
-                / (BASE_CONCENTRATION + all_customers))
-
-
-def _pairs(batch: pa.RecordBatch):
-    """Arrays of one batch of the word table: word, owner, context, count."""
-    lists = batch.column("seen")
-    owner = np.repeat(np.arange(len(lists)), pc.list_value_length(lists).to_numpy(zero_copy_only=False))
-    flat = lists.flatten()
-    return (batch.column("word").to_numpy(), owner, flat.field("context").to_numpy().astype(np.int64),
-            flat.field("n").to_numpy().astype(np.int64))
-
-
-def count_words(texts: DataFrame) -> DataFrame:
-    """``word``, ``n`` and ``seen`` (counts by context, at most ``CONTEXTS``) over all texts."""
+def seated(rows: DataFrame, discount: float, seed: list[int]) -> DataFrame:
+    """Add ``tables``: what the ``customers`` of each row take, with ``mass`` for new tables."""
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                rng = np.random.default_rng([*seed, batch.column("word")[0].as_py() & (2 ** 63 - 1)])
+                tables = seat(batch.column("customers").to_numpy(), batch.column("mass").to_numpy(), discount, rng)
+                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(tables)], [*batch.schema.names, "tables"])
+
+    return rows.mapInArrow(run, StructType([*rows.schema.fields, StructField("tables", LongType())]))
+
+
+def discount_of(rows: DataFrame, count: str) -> float:
+    """Discount that the numbers of dishes ordered once and twice suggest."""
+    once, twice = rows.agg(F.count_if(F.col(count) == 1), F.count_if(F.col(count) == 2)).first()
+    return min(0.95, max(0.05, once / max(1, once + 2 * twice)))
+
+
+def count_pairs(texts: DataFrame) -> DataFrame:
+    """Every ``word`` with the word before it (``prev``): ``n`` times in training texts, ``uses`` times in all."""
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            code, context, ids, _ = tokens(batch.column("text"))
-            pair, n = np.unique(code * CONTEXTS + context, return_counts=True)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(ids[pair // CONTEXTS]), pa.array((pair % CONTEXTS).astype(np.int32)), pa.array(n)],
-                ["word", "context", "n"])
-
-    # Counted per batch already, so a frequent word is a few rows of each batch.
-    counted = texts.mapInArrow(count, "word long, context int, n long").repartition("word")
-    pairs = counted.groupBy("word", "context").agg(F.sum("n").alias("n"))
-    return pairs.groupBy("word").agg(F.sum("n").alias("n"), F.collect_list(F.struct("context", "n")).alias("seen"))
-
-
-def fit_restaurants(words: DataFrame, sweeps: int, seed: int) -> Restaurants:
-    """Run the Gibbs sweeps over a stored word table; only totals reach the driver."""
-    n_words = words.count()
-    seen = words.select(F.explode("seen").alias("pair")).select("pair.*")
-    rows = seen.groupBy("context").agg(F.sum("n").alias("n"), F.sum((F.col("n") == 1).cast("long")).alias("once"),
-                                       F.sum((F.col("n") == 2).cast("long")).alias("twice")).collect()
-    customers = np.zeros(CONTEXTS)
-    for row in rows:
-        customers[row["context"]] = row["n"]
-    once, twice = sum(r["once"] for r in rows), sum(r["twice"] for r in rows)
-    discount = min(0.95, max(0.05, once / max(1, once + 2 * twice)))
-    model = Restaurants(n_words, customers, discount, discount)
-    for sweep in range(sweeps):
-        def total(batches: Iterable[pa.RecordBatch], model=model, sweep=sweep) -> Iterator[pa.RecordBatch]:
-            held = np.zeros(CONTEXTS + 1)
-            for batch in batches:
-                if batch.num_rows:
-                    word, owner, context, count = _pairs(batch)
-                    for tables, _, above, _ in model.sweeps(word, owner, context, count, sweep, seed):
-                        pass
-                    held += np.append(np.bincount(context, tables, CONTEXTS), above.sum())
-            yield pa.RecordBatch.from_arrays([pa.array(np.arange(CONTEXTS + 1)), pa.array(held)], ["at", "tables"])
-
-        sums = np.zeros(CONTEXTS + 1)
-        for at, tables in (words.select("word", "seen").mapInArrow(total, "at long, tables double")
-                           .groupBy("at").agg(F.sum("tables")).collect()):
-            sums[at] = tables
-        model.tables.append(sums[:-1])
-        model.root_tables.append(float(sums[-1]))
-    return model
+            code, before, ids, starts = tokens(batch.column("text"))
+            train = np.repeat(batch.column("train").to_numpy(zero_copy_only=False).astype(np.int64), np.diff(starts))
+            pair, uses = np.unique((before * len(ids) + code) * 2 + train, return_counts=True)
+            before, code = np.divmod(pair // 2, len(ids))
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in (ids[before], ids[code], uses * (pair % 2), uses)],
+                                             ["prev", "word", "n", "uses"])
+
+    # Counted per batch already, and dealt by both words, so a frequent word is spread over all tasks.
+    counted = texts.select("train", "text").mapInArrow(count, "prev long, word long, n long, uses long")
+    return (counted.repartition("prev", "word").groupBy("prev", "word")
+            .agg(F.sum("n").alias("n"), F.sum("uses").alias("uses")))
+
+
+def pair_chances(pairs: DataFrame, burn_in: int, samples: int, seed: int) -> DataFrame:
+    """Add to stored ``pairs`` the ``chance`` of ``word`` after ``prev``, and ``word_n``, its count in training.
+
+    Every word before has a restaurant of its own. Its parent is the restaurant of
+    the word's ending, and the parent of those is one root over all words, whose base
+    is uniform over the known words and one unknown word. The tables of a restaurant
+    are the customers of its parent.
+
+    In each Gibbs sweep the customers of every dish leave and are seated again, given
+    the tables that everybody else holds; level by level, from the words up. A pair
+    seen once always holds one table, so only repeated pairs are seated.
+    """
+    spark = pairs.sparkSession
+    context, once = F.col("prev").bitwiseAND(F.lit(CONTEXTS - 1)).alias("context"), F.count_if(F.col("n") == 1).alias("once")
+    discount = discount_of(pairs, "n")
+    before = pairs.groupBy("prev").agg(F.sum("n").alias("total"), once)
+    endings = pairs.groupBy("word", context).agg(F.sum("n").alias("n"), once).withColumn("mass", F.lit(0.0))
+    repeated = pairs.where("n > 1").select("prev", "word", context, "uses", F.col("n").alias("customers"),
+                                           F.lit(0).cast("long").alias("taken"), F.lit(1).cast("long").alias("tables"))
+    upper, root_mass = discount, 0.0
+    # Before the first sweep every dish has one table in each restaurant.
+    for sweep in range(burn_in + samples + 1):
+        if sweep:
+            met = (repeated.drop("tables").join(before.select("prev", "open"), "prev")
+                   .join(endings.select("word", "context", F.col(f"chance{sweep - 1}").alias("parent")), ["word", "context"]))
+            met = met.select("prev", "word", "context", "uses", "customers", "taken", (F.col("open") * F.col("parent")).alias("mass"))
+            repeated = publish(spark, seated(met, discount, [seed, sweep, 0]).drop("mass"), "pair-tables", None)
+            if sweep > burn_in:
+                repeated = repeated.withColumn("taken", F.col("taken") + F.col("tables"))
+        held = F.col("once") + F.coalesce("more", F.lit(0))
+        more = F.sum("tables").alias("more")
+        before = before.drop("open").join(repeated.groupBy("prev").agg(more), "prev", "left").withColumn(
+            "open", BASE_CONCENTRATION + discount * held).drop("more")
+        before = publish(spark, before.withColumn(f"escape{sweep}", F.col("open") / (BASE_CONCENTRATION + F.col("total"))),
+                         "words-before", None)
+        endings = endings.join(repeated.groupBy("word", "context").agg(more), ["word", "context"], "left")
+        endings = publish(spark, seated(endings.withColumn("customers", held).drop("more"), upper, [seed, sweep, 1]),
+                          "ending-tables", None)
+        if not sweep:
+            upper = discount_of(endings, "customers")
+        words = endings.groupBy("word").agg(F.sum("n").alias("word_n"), F.sum("tables").alias("customers"))
+        words = publish(spark, seated(words.withColumn("mass", F.lit(root_mass)), upper, [seed, sweep, 2]), "word-tables", None)
+        known, customers, tables = words.agg(F.count_if(F.col("word_n") > 0), F.coalesce(F.sum("customers"), F.lit(0)),
+                                             F.coalesce(F.sum("tables"), F.lit(0))).first()
+        root_mass = (BASE_CONCENTRATION + upper * tables) / (known + 1)
+        root = (F.col("customers") - upper * F.col("tables") + root_mass) / (BASE_CONCENTRATION + customers)
+        sums = endings.groupBy("context").agg(F.sum("customers").alias("all_customers"),
+                                              (BASE_CONCENTRATION + upper * F.sum("tables")).alias("all_open"))
+        endings = (endings.drop("mass").join(F.broadcast(sums), "context").join(words.select("word", root.alias("root")), "word")
+                   .withColumn("mass", F.col("all_open") * F.col("root"))
+                   .withColumn(f"chance{sweep}", (F.col("customers") - upper * F.col("tables") + F.col("mass"))
+                               / (BASE_CONCENTRATION + F.col("all_customers")))
+                   .drop("customers", "tables", "all_customers", "all_open", "root"))
+        endings = publish(spark, endings, "ending-chances", None)
+    kept = range(burn_in + 1, burn_in + samples + 1)
+    backed_off = sum((F.col(f"escape{s}") * F.col(f"chance{s}") for s in kept), F.lit(0.0)) / samples
+    seats = pairs.where("n < 2").select("prev", "word", context, "uses", "n", F.col("n").cast("double").alias("held")).union(
+        repeated.select("prev", "word", "context", "uses", "customers", F.col("taken") / samples))
+    return (seats.join(before.drop("once", "open"), "prev")
+            .join(endings.drop("n", "once", "mass").join(words.select("word", "word_n"), "word"), ["word", "context"])
+            .select("prev", "word", "uses", "word_n", (backed_off + (F.col("n") - discount * F.col("held"))
+                                                       / (BASE_CONCENTRATION + F.col("total"))).alias("chance")))
 
 
 def score_texts(docs: DataFrame, train: Column, key: str = "doc_id", text: str = "text", burn_in: int = 1,
                 samples: int = 3, common_share: float = 1e-5, seed: int = 11) -> DataFrame:
     """Log10 probability of every text under a model of the texts for which ``train`` is true.
 
-    Words choose tables in one of ``CONTEXTS`` context restaurants, picked by the
-    ending of the word before; all of them share one parent, whose base is uniform
-    over the known words and one unknown word. The probabilities of ``samples``
-    Gibbs sweeps after ``burn_in`` are averaged.
+    The chance of a word depends on the whole word before it, and backs off to that
+    word's ending and then to all words (``pair_chances``). The probabilities of
+    ``samples`` Gibbs sweeps after ``burn_in`` are averaged.
 
-    Words that make up at least ``common_share`` of all tokens, of which there can be
-    only ``1 / common_share``, are copied to every task. All others meet the model in
-    a join by word, in which no word is frequent.
+    Word pairs that make up at least ``common_share`` of all tokens, of which there
+    can be only ``1 / common_share``, are copied to every task. All others meet the
+    model in a join by pair, in which no pair is frequent.
 
     Returns one row per input row: ``key``, ``held_out``, ``n_tokens``, ``n_known``,
     ``train_tokens``, ``base_score`` (add-one unigram model), ``score`` and
@@ -196,98 +189,56 @@ def score_texts(docs: DataFrame, train: Column, key: str = "doc_id", text: str =
     """
     spark = docs.sparkSession
     rows = docs.select(F.col(key).alias("id"), F.coalesce(train, F.lit(False)).alias("train"), F.col(text).alias("text"))
-    words = publish(spark, count_words(rows.where("train").select("text")), "word-counts", None)
-    model = fit_restaurants(words, burn_in + samples, seed)
-    n_tokens, n_words = int(model.customers.sum()), model.words
-    kept = range(burn_in, burn_in + samples)
-    escapes = np.stack([model.escape(s) for s in kept])
-    unseen = np.array([model.unseen(s) for s in kept])
-    floor = n_tokens + n_words + 1
-
-    def predict(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if not batch.num_rows:
-                continue
-            word, owner, context, count = _pairs(batch)
-            direct, parents = np.zeros(len(count)), []
-            for sweep, (tables, customers, above, _) in enumerate(
-                    model.sweeps(word, owner, context, count, burn_in + samples - 1, seed)):
-                if sweep >= burn_in:
-                    parent = model._parent(customers, above, model.tables[sweep].sum(), model.root_tables[sweep])
-                    parents.append(parent)
-                    direct += ((count - model.discount * tables)
-                               / (BASE_CONCENTRATION + model.customers[context])) / samples
-            offsets = np.concatenate([[0], np.cumsum(np.bincount(owner, minlength=len(word)))]).astype(np.int32)
-            stacked = np.stack(parents, axis=1)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("word"), batch.column("n"),
-                 pa.ListArray.from_arrays(np.arange(len(word) + 1, dtype=np.int32) * samples, stacked.ravel()),
-                 pa.ListArray.from_arrays(offsets, context.astype(np.int32)), pa.ListArray.from_arrays(offsets, direct)],
-                ["word", "n", "parents", "contexts", "direct"])
-
-    predicted = words.mapInArrow(predict, "word long, n long, parents array<double>, contexts array<int>, "
-                                          "direct array<double>")
-    common = max(1, common_share * n_tokens)
-    head = predicted.where(F.col("n") >= common).orderBy("word").toArrow().combine_chunks()
-    head_ids, head_n = head["word"].to_numpy(), head["n"].to_numpy()
-    chance = np.zeros((len(head_ids), CONTEXTS))
-    if len(head_ids):
-        chance += np.array(head["parents"].to_pylist()) @ escapes / samples
-        for i, (contexts, direct) in enumerate(zip(head["contexts"].to_pylist(), head["direct"].to_pylist())):
-            chance[i, contexts] += direct
-    head_score = spark.sparkContext.broadcast((head_ids, head_n, np.log10(np.maximum(chance, 1e-300)).astype(np.float32)))
+    pairs = publish(spark, count_pairs(rows), "word-pairs", None)
+    n_tokens, n_uses = pairs.agg(F.coalesce(F.sum("n"), F.lit(0)), F.coalesce(F.sum("uses"), F.lit(0))).first()
+    n_words = pairs.where("n > 0").select("word").distinct().count()
+    model = pair_chances(pairs, burn_in, samples, seed).select(
+        "prev", "word", "uses", (F.col("word_n") > 0).cast("long").alias("is_known"),
+        F.log10((F.col("word_n") + 1) / F.lit(float(n_tokens + n_words + 1))).alias("word_base"),
+        F.log10("chance").alias("word_score"))
+    common = max(1, common_share * n_uses)
+    head = model.where(F.col("uses") >= common).toArrow().combine_chunks()
+    ids = _pair_ids(head["prev"].to_numpy(), head["word"].to_numpy())
+    order = np.argsort(ids)
+    head_score = spark.sparkContext.broadcast(
+        (ids[order], *(head[c].to_numpy()[order] for c in ("is_known", "word_base", "word_score"))))
 
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids_known, n_known, log_chance = head_score.value
+        common_ids, *values = head_score.value
         for batch in batches:
-            code, context, ids, starts = tokens(batch.column("text"))
-            place = np.searchsorted(ids_known, ids)
-            found = np.zeros(len(ids), bool)
-            inside = place < len(ids_known)
-            found[inside] = ids_known[place[inside]] == ids[inside]
-            base = np.zeros(len(ids))
-            base[found] = np.log10((n_known[place[found]] + 1) / floor)
+            code, before, ids, starts = tokens(batch.column("text"))
+            prev, word = ids[before], ids[code]
+            pair = _pair_ids(prev, word)
+            place = np.searchsorted(common_ids, pair)
+            hit = place < len(common_ids)
+            hit[hit] = common_ids[place[hit]] == pair[hit]
             lengths = np.diff(starts)
-            doc = np.repeat(np.arange(len(lengths)), lengths)
-            hit = found[code]
             n = len(lengths)
-            scored, based = np.zeros(n), np.zeros(n)
-            if hit.any():
-                scored += np.bincount(doc[hit], log_chance[place[code[hit]], context[hit]], n)
-                based += np.bincount(doc[hit], base[code[hit]], n)
+            doc = np.repeat(np.arange(n), lengths)
+            known, base, scored = (np.bincount(doc[hit], v[place[hit]], n).astype(v.dtype) for v in values)
             row = batch.column("row").to_numpy()
-            names = ["id", "train", "row", "word", "context", "tokens", "known", "base", "score"]
+            names = ["id", "train", "row", "prev", "word", "tokens", "known", "base", "score"]
             labels = [batch.column("id"), batch.column("train")]
-            # One row for the text with all its common words, under a word of its own.
+            # One row for the text with all its common pairs, under a pair of its own.
             yield pa.RecordBatch.from_arrays(
-                [*labels, pa.array(row), pa.array(row), pa.array(np.full(n, -1, np.int32)), pa.array(lengths),
-                 pa.array(np.bincount(doc[hit], minlength=n)), pa.array(based),
-                 pa.array(scored)], names)
+                [*labels, *(pa.array(x) for x in (row, row, row, lengths, known, base, scored))], names)
             rare = np.flatnonzero(~hit)
             for start in range(0, len(rare), 500_000):
                 part = rare[start:start + 500_000]
-                none = np.zeros(len(part), np.int64)
                 yield pa.RecordBatch.from_arrays(
-                    [*(pa.nulls(len(part), c.type) for c in labels), pa.array(row[doc[part]]), pa.array(ids[code[part]]), pa.array(context[part].astype(np.int32)),
-                     pa.array(none), pa.array(none), pa.array(none.astype(float)), pa.array(none.astype(float))], names)
+                    [*(pa.nulls(len(part), c.type) for c in labels), pa.array(row[doc[part]]), pa.array(prev[part]),
+                     pa.array(word[part]), *(pa.nulls(len(part), t) for t in (pa.int64(), pa.int64(), pa.float64(), pa.float64()))],
+                    names)
 
     numbered = rows.withColumn("row", F.monotonically_increasing_id())
     # The key travels with its text, as row numbers may differ in a second pass over the input.
     parts = numbered.mapInArrow(
-        score, f"id {dict(rows.dtypes)['id']}, train boolean, row long, word long, context int, tokens long, known long, base double, score double")
-    rare_words = predicted.where(F.col("n") < common)
-    met = parts.join(rare_words, "word", "left")
-    is_word = F.col("context") >= 0
-    at = F.array_position("contexts", F.col("context"))
-    backed_off = sum((F.element_at(F.array(*[F.lit(float(x)) for x in escapes[s]]), F.greatest("context", F.lit(0)) + 1)
-                      * F.coalesce(F.col("parents")[s], F.lit(float(unseen[s]))) for s in range(samples)), F.lit(0.0)) / samples
-    direct = F.when(at > 0, F.element_at("direct", F.greatest(at, F.lit(1)).cast("int"))).otherwise(F.lit(0.0))
-    summed = (met.select(
-        "id", "train", "row", "tokens", (F.col("known") + F.when(is_word & F.col("n").isNotNull(), 1).otherwise(0)).alias("known"),
-        (F.col("base") + F.when(is_word, F.log10((F.coalesce("n", F.lit(0)) + 1) / F.lit(float(floor)))).otherwise(0.0)).alias("base"),
-        (F.col("score") + F.when(is_word, F.log10(backed_off + F.coalesce(direct, F.lit(0.0)))).otherwise(0.0)).alias("score"))
-        .groupBy("row").agg(F.max("id").alias("id"), F.max("train").alias("train"), F.sum("tokens").alias("n_tokens"), F.sum("known").alias("n_known"),
-                            F.sum("base").alias("base_score"), F.sum("score").alias("score")))
+        score, f"id {dict(rows.dtypes)['id']}, train boolean, row long, prev long, word long, tokens long, known long, "
+               "base double, score double")
+    summed = (parts.join(model.where(F.col("uses") < common), ["prev", "word"], "left").groupBy("row").agg(
+        F.max("id").alias("id"), F.max("train").alias("train"), F.sum("tokens").alias("n_tokens"),
+        F.sum(F.coalesce("known", "is_known")).alias("n_known"), F.sum(F.coalesce("base", "word_base")).alias("base_score"),
+        F.sum(F.coalesce("score", "word_score")).alias("score")))
     return summed.select(F.col("id").alias(key), (~F.col("train")).alias("held_out"), "n_tokens", "n_known",
                          F.lit(n_tokens).cast("long").alias("train_tokens"), "base_score", "score",
                          F.pow(F.lit(10.0), -F.col("score") / F.col("n_tokens")).alias("perplexity"))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from pledgescope.llm.bpe import WordBpe
-from pledgescope.llm.language_model import BASE_CONCENTRATION, CONTEXTS, Restaurants, score_texts
+from pledgescope.llm.language_model import CONTEXTS, pair_chances, score_texts, seat
 from pledgescope.llm.quality import learn_quality, quality
 from pledgescope.llm.simhash import fingerprints, near_duplicates
 from pledgescope.llm.toxicity import learn_toxicity, maximal_segments, toxicity
@@ -155,22 +155,33 @@ def test_language_model_scores(spark):
     assert score_texts(docs.limit(0), train).count() == 0
 
 
-def test_predictive_probabilities_add_up_to_one():
+def test_predictive_probabilities_add_up_to_one(spark):
     rng = np.random.default_rng(0)
-    pairs = sorted({(int(w) % 200, int(c)) for w, c in zip(rng.zipf(1.5, 900), rng.integers(0, CONTEXTS, 900))})
-    distinct, owner = np.unique([w for w, _ in pairs], return_inverse=True)
-    context, n = np.array([c for _, c in pairs]), rng.zipf(1.6, len(pairs)).clip(1, 5000)
-    model = Restaurants(len(distinct), np.bincount(context, n, CONTEXTS), 0.7, 0.7)
-    for sweep in range(3):
-        for tables, customers, above, _ in model.sweeps(distinct, owner, context, n, sweep, seed=1):
-            pass
-        model.tables.append(np.bincount(context, tables, CONTEXTS))
-        model.root_tables.append(float(above.sum()))
-    parent = model._parent(customers, above, model.tables[2].sum(), model.root_tables[2])
-    assert math.isclose(parent.sum() + model.unseen(2), 1)
-    chance = np.outer(np.append(parent, model.unseen(2)), model.escape(2))
-    chance[owner, context] += (n - model.discount * tables) / (BASE_CONCENTRATION + model.customers[context])
-    assert np.allclose(chance.sum(0), 1) and (tables <= n).all() and (tables >= 1).all()
+    counts = {}
+    for prev, word, n in zip(rng.zipf(1.5, 900) % 200, rng.zipf(1.5, 900) % 200, rng.zipf(1.6, 900).clip(1, 5000)):
+        counts[int(prev), int(word)] = int(n)
+    known = {w for _, w in counts}
+    # Every known word and one unknown word after every word, and after one that training never saw.
+    grid = [(p, w, counts.get((p, w), 0), 1) for p in [*{p for p, _ in counts}, 777] for w in [*known, 999]]
+    pairs = spark.createDataFrame(grid, "prev long, word long, n long, uses long")
+    got = pair_chances(pairs, 1, 2, seed=1).collect()
+    assert len(got) == len(grid) and all(r.chance > 0 for r in got)
+    sums = {}
+    for r in got:
+        sums[r.prev] = sums.get(r.prev, 0) + r.chance
+    assert len({p % CONTEXTS for p in sums}) > 30 and np.allclose(list(sums.values()), 1)
+    n = rng.zipf(1.6, 900).clip(1, 5000)
+    tables = seat(n, rng.random(900), 0.7, rng)
+    assert (tables <= n).all() and (tables >= 1).all()
+
+
+def test_the_whole_word_before_counts(spark):
+    # Both openers end in the same letters; only the whole word tells what follows.
+    rows = [(i, "stone river" if i % 2 else "phone letter") for i in range(200)]
+    rows += [(1000, "stone river"), (1001, "stone letter"), (1002, "phone letter"), (1003, "phone river")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r.doc_id: r.score for r in score_texts(docs, F.col("doc_id") < 1000).collect()}
+    assert got[1000] > got[1001] + 1 and got[1002] > got[1003] + 1
 
 
 def test_unknown_words_score_lowest(spark):

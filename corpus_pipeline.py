@@ -53,10 +53,12 @@ def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Token numbers of every document in the mix."""
+    """Token numbers of every document in the mix, and a digest of the text decoded from them."""
     path = vocabulary_path()
     ids = docs.select("doc_id", bpe.encode(F.col("text"), path).alias("ids"))
-    return ids.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids")
+    return (ids.withColumn("decoded", bpe.decode(F.col("ids"), path))
+            .select("doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids",
+                    F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256")))
 
 
 STAGES = [

@@ -110,8 +110,11 @@ def quality_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mix_documents_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many words of every document a mix with target source weights takes."""
+    """How many words of every document a mix with target source weights takes, in training order.
+
+    Documents that are never taken come last.
+    """
     docs = read_table(spark, data_dir, "documents")
     mixed = mix_sources(docs, "doc_id", "source", word_count(F.col("text")))
     return mixed.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"),
-                        F.col("moments"))
+                        F.col("moments")).orderBy(F.get("moments", F.lit(0)).asc_nulls_last(), "doc_id")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from pledgescope.llm.components import connected_components
 from pledgescope.llm.mixing import mix_sources, training_order
+from pledgescope.llm.queries import mix_documents_job
 from pledgescope.llm.sharding import place_in_shards
 from pledgescope.llm.url_filter import Rule, judge_pages
 from pledgescope.llm.vector_dedup import near_duplicate_vectors
@@ -151,3 +152,8 @@ def test_mixing_meets_its_targets(spark):
     ordered = training_order(docs, got, "doc_id")
     assert ordered.columns == docs.columns
     assert mix_sources(docs.limit(0), "doc_id", "source", word_count(F.col("text"))).count() == 0
+
+
+def test_mixed_documents_come_in_training_order(spark, sf001):
+    got = [(r.moments[0] if r.moments else 2.0, r.doc_id) for r in mix_documents_job(spark, sf001).collect()]
+    assert len(got) > 100 and got == sorted(got)

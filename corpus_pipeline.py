@@ -7,7 +7,7 @@ lost executor never costs more than the stage at hand.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pledgescope.llm import bpe
@@ -24,6 +24,11 @@ from pledgescope.sources.tables import read_table
 POOR_BELOW = 0.5
 
 
+def row_key() -> Column:
+    """Tells apart rows that share an id or have none; only equal texts of one id share a key."""
+    return F.xxhash64("doc_id", "text")
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents without toxic passages, as far as the labels teach to tell."""
     model = learn_toxicity(docs, read_table(spark, data_dir, "labels"))
@@ -39,17 +44,20 @@ def drop_poor(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document of each group of near duplicates: the one with the smallest id.
 
-    Rows without an id stay, as no decision can name them.
+    Rows without an id are kept only if no other row of their group has one.
     """
-    kept = near_duplicates(docs).where("doc_id = component").select("doc_id").distinct()
-    named = docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return named.select(docs.columns).union(docs.where("doc_id IS NULL"))
+    keyed = docs.withColumn("row_key", row_key())
+    groups = near_duplicates(keyed, "row_key").select("row_key", "component").dropDuplicates(["row_key"])
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_key")).alias("first")
+    kept = keyed.select("row_key", "doc_id").join(groups, "row_key").groupBy("component").agg(first).select("first.row_key")
+    return keyed.join(kept, "row_key", "left_semi").dropDuplicates(["row_key"]).select(docs.columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents in training order, repeated or left out to meet the source weights."""
-    mixed = mix_sources(docs, "doc_id", "source", word_count(F.col("text")))
-    return training_order(docs, publish(spark, mixed, "mix", None), "doc_id")
+    keyed = docs.withColumn("row_key", row_key())
+    mixed = mix_sources(keyed, "row_key", "source", word_count(F.col("text")))
+    return training_order(keyed, publish(spark, mixed, "mix", None), "row_key").select(docs.columns)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -17,3 +17,15 @@ def test_tokens_come_with_the_decoded_text(spark):
     text = WordBpe(vocabulary_path()).decode(pa.array([got[1].ids]))[0].as_py()
     assert "river" in text and got[1].decoded_sha256 == hashlib.sha256(text.encode()).hexdigest()
     assert got[2].decoded_sha256 == hashlib.sha256(b"").hexdigest() and got[2].n_tokens == 0
+
+
+def test_rows_without_an_id_of_their_own_reach_the_mix(spark):
+    texts = ["the river runs past nine old mills", "copper lamps hang over a quiet square", "seven goats crossed our field today",
+             "she sold maps of towns nobody knew"]
+    rows = [(5, texts[0], "s"), (5, texts[1], "s"), (None, texts[2], "s"), (None, texts[3], "s"),
+            (3, texts[1], "s"), (None, texts[0], "s"), (5, texts[0], "s")]
+    docs = spark.createDataFrame(rows, DOCS)
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "")
+    want = {(5, texts[0]), (3, texts[1]), (None, texts[2]), (None, texts[3])}
+    assert kept.count() == 4 and {(r.doc_id, r.text) for r in kept.collect()} == want
+    assert {(r.doc_id, r.text) for r in corpus_pipeline.mix(spark, kept, "").collect()} == want

@@ -7,12 +7,13 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pledgescope.llm.components import connected_components
 from pledgescope.llm.groups import by_group, paired_blocks, smallest_reachable, whole_groups
-from pledgescope.llm.vectors import comparable_vectors, matrix
+from pledgescope.llm.vectors import matrix, usable_vectors
 from pledgescope.plans.common import publish
 
 
@@ -28,9 +29,9 @@ def tables_for(rows: int, threshold: float, recall: float, cell_rows: int) -> tu
     return bits, 1 if meet >= 1 else max(1, math.ceil(math.log(1 - recall) / math.log(1 - meet)))
 
 
-def _compare(group: pa.Table, length: int, threshold: float, chunk: int = 512):
+def _compare(group: pa.Table, threshold: float, chunk: int = 512):
     """Links that each member of one group gains here, and the member each is connected to."""
-    unit = matrix(group["vector"], length)
+    unit = matrix(group["vector"], len(group["vector"][0]))
     unit /= np.linalg.norm(unit, axis=1, keepdims=True)
     codes = matrix(group["codes"], len(group["codes"][0]))[:, :group["table"][0].as_py()]
     weight, own = group["copies"].to_numpy(), group["block"].to_numpy()
@@ -60,29 +61,33 @@ def near_duplicate_vectors(rows: DataFrame, key: str = "vec_id", vector: str = "
     and their cosine, in double precision, is at least ``threshold``. Returns one
     row per input row: ``key``, ``n_links`` (other rows linked directly) and
     ``component`` (smallest key that links lead to, its own included). Vectors that
-    are NULL, empty, zero, not finite or of unusual length link with nothing.
+    are NULL, empty, zero or not finite link with nothing, all others only with
+    vectors of their own length.
 
     Equal vectors are one class with a count, so copies never meet. Classes meet in
     blocks of ``block_rows``; a block adds up its links and reports a spanning set
     of them, never all pairs.
     """
     spark = rows.sparkSession
-    usable, length = comparable_vectors(rows, key, vector)
-    same = F.struct(F.xxhash64("vector"), F.xxhash64(F.lit(seed), "vector"))
-    usable = usable.withColumn("same", same)
+    same = F.struct(F.size("vector"), F.xxhash64("vector"), F.xxhash64(F.lit(seed), "vector"))
+    usable = usable_vectors(rows, key, vector).withColumn("same", same)
     classes = publish(spark, usable.groupBy("same").agg(
         F.min("id").alias("node"), F.count("*").alias("copies"), F.first("vector").alias("vector")),
         "vector-classes", None)
     bits, tables = tables_for(classes.count(), threshold, recall, cell_rows)
 
     def code(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        planes = np.random.default_rng(seed).standard_normal((length, tables * bits))
+        planes = {}
         powers = (1 << np.arange(bits)).astype(np.int64)
         for batch in batches:
-            signs = matrix(batch.column("vector"), length) @ planes > 0
-            codes = (signs.reshape(-1, tables, bits) @ powers).astype(np.int32)
-            listed = pa.ListArray.from_arrays(np.arange(len(codes) + 1, dtype=np.int32) * tables, codes.ravel())
-            yield pa.RecordBatch.from_arrays([*batch.columns, listed], [*batch.schema.names, "codes"])
+            for length in pc.unique(batch.column("length")).to_pylist():
+                if length not in planes:
+                    planes[length] = np.random.default_rng(seed).standard_normal((length, tables * bits))
+                part = batch.filter(pc.equal(batch.column("length"), length))
+                signs = matrix(part.column("vector"), length) @ planes[length] > 0
+                codes = (signs.reshape(-1, tables, bits) @ powers).astype(np.int32)
+                listed = pa.ListArray.from_arrays(np.arange(len(codes) + 1, dtype=np.int32) * tables, codes.ravel())
+                yield pa.RecordBatch.from_arrays([*part.columns, listed], [*part.schema.names, "codes"])
 
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches):
@@ -90,7 +95,7 @@ def near_duplicate_vectors(rows: DataFrame, key: str = "vec_id", vector: str = "
             cuts = np.flatnonzero(np.concatenate([[True], ids[1:] != ids[:-1], [True]]))
             for a, b in zip(cuts[:-1], cuts[1:]):
                 group = table.slice(a, b - a)
-                links, to = _compare(group, length, threshold)
+                links, to = _compare(group, threshold)
                 hit = np.flatnonzero((links > 0) | (to != np.arange(len(to))))
                 node = group["node"].to_numpy()
                 yield pa.RecordBatch.from_arrays(
@@ -98,11 +103,11 @@ def near_duplicate_vectors(rows: DataFrame, key: str = "vec_id", vector: str = "
                      pa.array(node[to[hit]]), pa.array(links[hit])], ["class_id", "a", "b", "links"])
 
     coded = (classes.withColumn("class_id", F.xxhash64("same"))
-             .select("class_id", "node", "copies", "vector")
-             .mapInArrow(code, f"class_id long, node long, copies long, vector {dict(classes.dtypes)['vector']}, "
+             .select("class_id", "node", "copies", F.size("vector").alias("length"), "vector")
+             .mapInArrow(code, f"class_id long, node long, copies long, length int, vector {dict(classes.dtypes)['vector']}, "
                                "codes array<int>"))
     members = coded.select("*", F.posexplode("codes").alias("table", "code"))
-    met = by_group(paired_blocks(members, ["table", "code"], F.xxhash64("class_id"), block_rows).drop("code"))
+    met = by_group(paired_blocks(members, ["length", "table", "code"], F.xxhash64("class_id"), block_rows).drop("length", "code"))
     met = publish(spark, met.mapInArrow(compare, "class_id long, a long, b long, links long"),
                   "vector-links", None)
     components = connected_components(met.select("a", "b"))
@@ -112,8 +117,7 @@ def near_duplicate_vectors(rows: DataFrame, key: str = "vec_id", vector: str = "
                 .join(components, F.col("first") == F.col("node"), "left"))
     labelled = labelled.select("same", (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"),
                                F.coalesce("component", "first").alias("component"))
-    everything = rows.select(F.col(key).cast("long").alias("id"),
-                             F.when(F.size(vector) == length, F.col(vector)).alias("vector")).withColumn("same", same)
+    everything = rows.select(F.col(key).cast("long").alias("id"), F.col(vector).alias("vector")).withColumn("same", same)
     return (everything.join(labelled, "same", "left")
             .select(F.col("id").alias(key), F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
                     F.coalesce("component", "id").alias("component")))

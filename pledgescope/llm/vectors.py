@@ -14,13 +14,18 @@ def comparable(vector: Column) -> Column:
     return F.coalesce(vector.isNotNull() & finite & F.exists(vector, lambda x: x != 0), F.lit(False))
 
 
+def usable_vectors(rows: DataFrame, key: str, vector: str) -> DataFrame:
+    """``id`` and ``vector`` of the rows that have a key and a vector that can be compared."""
+    return (rows.select(F.col(key).cast("long").alias("id"), F.col(vector).alias("vector"))
+            .where(F.col("id").isNotNull() & comparable(F.col("vector"))))
+
+
 def comparable_vectors(rows: DataFrame, key: str, vector: str) -> tuple[DataFrame, int]:
     """``id`` and ``vector`` of the rows that can be compared, and their common length.
 
     Vectors of another length than most take no part.
     """
-    usable = (rows.select(F.col(key).cast("long").alias("id"), F.col(vector).alias("vector"))
-              .where(F.col("id").isNotNull() & comparable(F.col("vector"))))
+    usable = usable_vectors(rows, key, vector)
     lengths = usable.groupBy(F.size("vector").alias("n")).count().orderBy(F.desc("count"), "n").first()
     length = lengths["n"] if lengths else 0
     return usable.where(F.size("vector") == length), length

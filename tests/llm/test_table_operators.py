@@ -48,6 +48,14 @@ def test_near_duplicate_vectors(spark, vectors):
     assert near_duplicate_vectors(table.limit(0)).count() == 0
 
 
+def test_vectors_of_every_length_are_compared(spark):
+    rows = [(i, [1.0, 0.1 * i, 3.0, 4.0]) for i in range(5)] + [(10, [1.0, 2.0]), (11, [1.0, 2.0]), (12, [1.0, 2.1]), (13, [-2.0, 1.0])]
+    rows += [(20, [None, 1.0, 2.0]), (21, [0.0, 0.0])]
+    got = {r.vec_id: (r.n_links, r.component) for r in near_duplicate_vectors(
+        spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()}
+    assert got == {**{i: (4, 0) for i in range(5)}, 10: (2, 10), 11: (2, 10), 12: (2, 10), 13: (0, 13), 20: (0, 20), 21: (0, 21)}
+
+
 def test_nearest_rows(spark, vectors):
     table = spark.createDataFrame([(a, b, 1) for a, b in vectors + ODD], "vec_id long, embedding array<double>, cell int")
     queries = table.where("vec_id % 10 = 0 OR vec_id = 900")

@@ -13,16 +13,13 @@ from pyspark.sql import functions as F
 from pledgescope.llm import bpe
 from pledgescope.llm.mixing import mix_sources, training_order
 from pledgescope.llm.quality import learn_quality, quality
-from pledgescope.llm.queries import TOXIC_FROM, vocabulary_path
+from pledgescope.llm.queries import GOOD_FROM, TOXIC_FROM, vocabulary_path
 from pledgescope.llm.simhash import near_duplicates
 from pledgescope.llm.toxicity import learn_toxicity, toxicity
 from pledgescope.llm.words import word_count
 from pledgescope.plans.common import publish
 from pledgescope.sources.tables import read_table
 
-# Documents go only when bad quality is the likelier label.
-POOR_BELOW = 0.5
-
 
 def row_key() -> Column:
     """Tells apart rows that share an id or have none; only equal texts of one id share a key."""
@@ -38,7 +35,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 def drop_poor(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents of good quality."""
     model = learn_quality(docs, read_table(spark, data_dir, "labels"))
-    return docs.where(quality(F.col("text"), model) >= POOR_BELOW)
+    return docs.where(quality(F.col("text"), model) >= GOOD_FROM)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -29,3 +29,10 @@ def test_rows_without_an_id_of_their_own_reach_the_mix(spark):
     want = {(5, texts[0]), (3, texts[1]), (None, texts[2]), (None, texts[3])}
     assert kept.count() == 4 and {(r.doc_id, r.text) for r in kept.collect()} == want
     assert {(r.doc_id, r.text) for r in corpus_pipeline.mix(spark, kept, "").collect()} == want
+
+
+def test_only_documents_predicted_good_stay(spark, sf001, monkeypatch):
+    monkeypatch.setattr(corpus_pipeline, "learn_quality", lambda docs, labels: None)
+    monkeypatch.setattr(corpus_pipeline, "quality", lambda text, model: text.cast("double"))
+    docs = spark.createDataFrame([(1, "0.4", "s"), (2, "0.6", "s"), (3, "0.7", "s")], DOCS)
+    assert [r.doc_id for r in corpus_pipeline.drop_poor(spark, docs, sf001).collect()] == [3]

@@ -11,13 +11,14 @@ from pledgescope.llm import bpe
 from pledgescope.llm.language_model import score_texts
 from pledgescope.llm.mixing import mix_sources
 from pledgescope.llm.quality import learn_quality, quality
+from pledgescope.llm.repeated_passages import remove_repeated_passages
 from pledgescope.llm.sharding import place_in_shards, rendezvous_shard
 from pledgescope.llm.simhash import near_duplicates
 from pledgescope.llm.toxicity import learn_toxicity, toxicity
 from pledgescope.llm.url_filter import Rule, judge_pages
 from pledgescope.llm.vector_dedup import near_duplicate_vectors
 from pledgescope.llm.vector_search import nearest_rows
-from pledgescope.llm.words import word_count
+from pledgescope.llm.words import sha256, word_count
 from pledgescope.sources.tables import read_table
 
 URL_RULES = (Rule("block", "net", "/"), Rule("allow", "example.net", "/en/"),
@@ -118,3 +119,9 @@ def mix_documents_job(spark: SparkSession, data_dir: str) -> DataFrame:
     mixed = mix_sources(docs, "doc_id", "source", word_count(F.col("text")))
     return mixed.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"),
                         F.col("moments")).orderBy(F.get("moments", F.lit(0)).asc_nulls_last(), "doc_id")
+
+
+def repeated_passages_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the passages of 35 and more words that occur elsewhere too."""
+    found = remove_repeated_passages(read_table(spark, data_dir, "documents"))
+    return found.select("doc_id", "n_words", "n_removed", sha256(F.col("kept")).alias("kept_sha256"))

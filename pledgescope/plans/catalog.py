@@ -7,11 +7,13 @@ import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pledgescope.operators import catalog as ops
 from pledgescope.plans.common import campaigns, publish, write_table
 from pledgescope.session import output_path
 from pledgescope.sources.catalog import load_facet_catalog
+from pledgescope.sources.facet_file import DEFAULT_BOUNDS, read_facet_file
 from pledgescope.sources.tables import read_table
 
 FACET_VALUES_FROM_DATA_SQL = """
@@ -128,10 +130,6 @@ def read_published_catalog(spark: SparkSession, root: str) -> DataFrame:
     return ops.catalog_long_form(parts["values"], parts["pairs"], parts["bounds"])
 
 
-# Slider bounds of a measure for which the catalog has none.
-DEFAULT_BOUNDS = {"pledged": (0.0, 1000.0), "goal": (0.0, 10000.0), "raised": (0.0, 500.0)}
-
-
 def published_bounds(spark: SparkSession, root: str) -> dict[str, tuple[float, float]]:
     """Slider bounds ``(lo, hi)`` per measure from the committed catalog."""
     rows = read_published_catalog(spark, root).filter("kind = 'bound' AND lo IS NOT NULL AND hi IS NOT NULL").collect()
@@ -139,18 +137,32 @@ def published_bounds(spark: SparkSession, root: str) -> dict[str, tuple[float, f
 
 
 def publish_facet_catalog(spark: SparkSession, df: DataFrame, root: str) -> str:
+    """Publish the catalog found in the snapshot ``df``."""
+    return publish_catalog(spark, root, ops.facet_values_from_data(df), ops.taxonomy_from_data(df), ops.range_bounds(df))
+
+
+def publish_catalog(spark: SparkSession, root: str, values: DataFrame, pairs: DataFrame, bounds: DataFrame) -> str:
     """Write facet values, taxonomy pairs and bounds into a new version folder;
     the version becomes current only when a commit marker is written after all
     three parts, so a failed run leaves the previous catalog in force."""
     version = f"{root.rstrip('/')}/v-{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
-    write_table(ops.facet_values_from_data(df), f"{version}/values")
-    write_table(ops.taxonomy_from_data(df), f"{version}/pairs")
-    write_table(ops.range_bounds(df), f"{version}/bounds")
+    for name, part in zip(_PARTS, (values, pairs, bounds)):
+        write_table(part, f"{version}/{name}")
     spark.createDataFrame([(version, int(time.time()))], "version string, committed_at long") \
         .coalesce(1).write.mode("overwrite").json(f"{version}/{_MARKER}")
     return version
 
 
+def load_facet_file_job(spark: SparkSession, path: str, out_dir: str | None = None) -> DataFrame:
+    """Publish the catalog of the JSON filter file at ``path`` and return its rows."""
+    rows = read_facet_file(spark, path)
+    publish_catalog(spark, output_path(spark, "catalog", out_dir),
+                    rows.filter("kind = 'list'").select("facet", "value", "position"),
+                    rows.filter("kind = 'pair'").select(F.col("parent").alias("category"), F.col("value").alias("subcategory"), "position"),
+                    rows.filter("kind = 'bound'").select(F.col("value").alias("measure"), "lo", "hi"))
+    return rows
+
+
 def publish_facet_catalog_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Rebuild the whole catalog from the snapshot, publish it, return it in long form."""
     root = output_path(spark, "catalog", out_dir)

@@ -111,6 +111,24 @@ def _mean(name: str) -> Column:
     return F.when(F.col(name + "x") > 0, F.lit(float("nan"))).otherwise(mean)
 
 
+def _amounts_of_others(own: DataFrame, ended: DataFrame) -> DataFrame:
+    """Sums of the amounts that count for records which end before they launch, without their own.
+
+    A large or infinite own amount can't be taken out of a sum again, so the others are
+    added up: by whole days, and one by one on the days of the record's end and launch.
+    """
+    own = own.select(F.col("campaign_id").alias("own"), "creator", "launched_at", "deadline_at")
+    ended = ended.withColumn("day", F.to_date("t"))
+    apart = (F.col("day") == F.to_date("deadline_at")) | (F.col("day") == F.to_date("launched_at"))
+    days = ended.groupBy("creator", "day").agg(F.sum("p").alias("p"), F.sum("g").alias("g"))
+    whole = days.join(own, "creator").filter((F.col("day") < F.to_date("launched_at")) & ~apart).select("own", "p", "g")
+    near = own.select("*", F.explode(F.array_distinct(F.array(F.to_date("deadline_at"), F.to_date("launched_at")))).alias("day"))
+    single = ended.join(near, ["creator", "day"]).filter(
+        (F.col("t") < F.col("launched_at")) & (F.col("campaign_id") != F.col("own"))).select("own", "p", "g")
+    return whole.union(single).groupBy(F.col("own").alias("campaign_id")).agg(
+        F.sum("p").alias("others_p"), F.sum("g").alias("others_g"))
+
+
 def creator_history(records: DataFrame) -> DataFrame:
     """Per campaign, the creator's campaigns that ended strictly before it launched.
 
@@ -144,13 +162,16 @@ def creator_history(records: DataFrame) -> DataFrame:
     counted = starts.select("campaign_id", *[tot[m].alias(m) for m in measures])
     # A record whose own deadline precedes its launch must not count itself.
     self_hit = F.when(F.col("creator").isNotNull() & (F.col("deadline_at") < F.col("launched_at")), 1).otherwise(0)
-    out = records.join(counted, "campaign_id", "left")
+    out = records.join(counted, "campaign_id", "left").join(
+        _amounts_of_others(records.filter(self_hit == 1), ended), "campaign_id", "left")
     fix = {
         "n": F.coalesce(F.col("n"), F.lit(0)) - self_hit,
         "s": F.coalesce(F.col("s"), F.lit(0)) - self_hit * F.coalesce(successful().cast("int"), F.lit(0)),
     }
     for amount, name in (("pledged", "p"), ("goal", "g")):
-        for own, m in zip(_amounts(amount, name), (name, name + "n", name + "x")):
+        _, *counts = _amounts(amount, name)
+        fix[name] = F.coalesce(F.when(self_hit == 1, F.col(f"others_{name}")).otherwise(F.col(name)), F.lit(0.0))
+        for own, m in zip(counts, (name + "n", name + "x")):
             fix[m] = F.coalesce(F.col(m), F.lit(0)) - self_hit * own
     fixed = out.select("campaign_id", "creator", *[fix[m].alias(m) for m in measures])
     return fixed.select(

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pledgescope.session import output_path
 from pledgescope.sources.tables import read_table, table_path
 from pledgescope.streaming import jobs
+from pledgescope.streaming.track_records import stream_creator_history
 
 
 def stream_validate_drafts_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -33,5 +34,5 @@ def stream_refresh_snapshot_job(spark: SparkSession, data_dir: str, out_dir: str
 def stream_creator_history_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Creators' track records kept current by a stream of later scrape records."""
     root = output_path(spark, "creator_stream", out_dir)
-    return jobs.stream_creator_history(spark, read_table(spark, data_dir, "projects"),
-                                       table_path(data_dir, "project_updates"), root, root + "/_checkpoint")
+    return stream_creator_history(spark, read_table(spark, data_dir, "projects"),
+                                  table_path(data_dir, "project_updates"), root, root + "/_checkpoint")

@@ -1,6 +1,5 @@
 """Streaming jobs: validate drafts as they arrive, keep the newest usable reply
-per draft, upsert later scrape records into the snapshot, and keep the creators'
-track records up to date with it."""
+per draft, and upsert later scrape records into the snapshot."""
 
 from __future__ import annotations
 
@@ -10,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pledgescope.operators import drafts as drafts_ops
-from pledgescope.operators.snapshot import creator_history, latest_sightings
+from pledgescope.operators.snapshot import latest_sightings
 from pledgescope.sources.responses import decode_responses
 from pledgescope.sources.snapshot import SCRAPE_COLUMNS
 from pledgescope.sources.tables import read_written
@@ -31,7 +30,7 @@ def file_stream(spark: SparkSession, source: str, max_files: int | None = None)
     return reader.parquet(f"{folder}/{{{name}}}")
 
 
-def _run(query) -> None:
+def run_to_end(query) -> None:
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
@@ -67,7 +66,7 @@ def stream_validate_drafts(spark: SparkSession, source: str, taxonomy: DataFrame
                            checkpoint: str, max_files: int | None = None) -> DataFrame:
     """Validate every file of the draft table ``source`` as a stream and return
     the valid and quarantined drafts together."""
-    _run(validate_draft_stream(file_stream(spark, source, max_files), taxonomy, out_root, checkpoint))
+    run_to_end(validate_draft_stream(file_stream(spark, source, max_files), taxonomy, out_root, checkpoint))
     return read_validated_drafts(spark, out_root)
 
 
@@ -107,7 +106,7 @@ def read_latest_replies(spark: SparkSession, out_root: str) -> DataFrame:
 def stream_latest_replies(spark: SparkSession, source: str, out_root: str, checkpoint: str,
                           max_files: int | None = None) -> DataFrame:
     """Stream every file of the reply table ``source`` into the keyed table and return it."""
-    _run(latest_reply_stream(file_stream(spark, source, max_files), out_root, checkpoint))
+    run_to_end(latest_reply_stream(file_stream(spark, source, max_files), out_root, checkpoint))
     return read_latest_replies(spark, out_root)
 
 
@@ -169,13 +168,10 @@ def _base_and_changes(spark: SparkSession, table_root: str) -> tuple[DataFrame,
     return base, changes.filter(F.col("batch_id") > through)
 
 
-def read_snapshot_table(spark: SparkSession, table_root: str, before: int | None = None) -> DataFrame:
+def read_snapshot_table(spark: SparkSession, table_root: str) -> DataFrame:
     """Current snapshot: per campaign the latest sighting over the base and the
-    change sets after it, a change winning a tie with the base. With ``before``,
-    the snapshot as it was when that batch came."""
+    change sets after it, a change winning a tie with the base."""
     base, changes = _base_and_changes(spark, table_root)
-    if before is not None:
-        changes = changes.filter(F.col("batch_id") < before)
     return latest_sightings(base, changes).select(*SCRAPE_COLUMNS)
 
 
@@ -185,66 +181,5 @@ def stream_refresh_snapshot(spark: SparkSession, snapshot: DataFrame, source: st
     """Seed the table from ``snapshot`` if new, stream every file of ``source`` into it, return it."""
     if not _base(spark, table_root):
         init_snapshot_table(snapshot, table_root)
-    _run(snapshot_upsert_stream(file_stream(spark, source, max_files), table_root, checkpoint, fold_after))
+    run_to_end(snapshot_upsert_stream(file_stream(spark, source, max_files), table_root, checkpoint, fold_after))
     return read_snapshot_table(spark, table_root)
-
-
-# ---------------------------------------------------------------------------
-# Creators' track records
-# ---------------------------------------------------------------------------
-def _track_root(table_root: str) -> str:
-    return f"{table_root.rstrip('/')}/track_records"
-
-
-def creator_history_stream(updates: DataFrame, table_root: str, checkpoint: str, fold_after: int = FOLD_AFTER):
-    """Upsert each micro-batch of scrape records and renew the track records it touches.
-
-    Those are the campaigns of every creator who held or now holds a campaign that the
-    batch changed; late and repeated records touch none. Snapshot and track records
-    are each a base with change sets by batch. A batch repeated after a restart
-    starts from the snapshot before it and writes the same change sets again."""
-    root, tracks = table_root.rstrip("/"), _track_root(table_root)
-
-    def batch(df: DataFrame, batch_id: int) -> None:
-        spark = df.sparkSession
-        if _base(spark, root)[1] >= batch_id:
-            return  # Both tables were folded with this batch before the restart.
-        _write_batch(latest_sightings(df).select(*SCRAPE_COLUMNS), f"{root}/changes", batch_id)
-        arrived = df.select("campaign_id")
-        old = read_snapshot_table(spark, root, before=batch_id).join(arrived, "campaign_id", "left_semi").checkpoint()
-        now = read_snapshot_table(spark, root).checkpoint()
-        changed = now.join(arrived, "campaign_id", "left_semi").subtract(old).select("campaign_id", "creator").checkpoint()
-        creators = changed.select("creator").union(
-            old.join(changed, "campaign_id", "left_semi").select("creator")).distinct()
-        # A campaign without a creator stands alone.
-        alone = now.filter(F.col("creator").isNull()).join(changed, "campaign_id", "left_semi")
-        touched = now.join(creators, "creator", "left_semi").select(*SCRAPE_COLUMNS).union(alone.select(*SCRAPE_COLUMNS))
-        _write_batch(creator_history(touched.checkpoint()), f"{tracks}/changes", batch_id)
-        if batch_id - _base(spark, root)[1] >= fold_after:
-            _write_base(read_creator_history(spark, root), tracks, batch_id)
-            init_snapshot_table(now, root, through=batch_id)
-
-    return (updates.writeStream.foreachBatch(batch).option("checkpointLocation", checkpoint)
-            .trigger(availableNow=True).start())
-
-
-def read_creator_history(spark: SparkSession, table_root: str) -> DataFrame:
-    """Current track records: per campaign the row of the last batch that touched it."""
-    base, changes = _base_and_changes(spark, _track_root(table_root))
-    rest = [c for c in base.columns if c != "campaign_id"]
-    rows = base.withColumn("batch_id", F.lit(-1).cast("bigint")).unionByName(changes)
-    picked = rows.groupBy("campaign_id").agg(F.max_by(F.struct(*rest), "batch_id").alias("r"))
-    return picked.select("campaign_id", "r.*")
-
-
-def stream_creator_history(spark: SparkSession, snapshot: DataFrame, source: str, table_root: str,
-                           checkpoint: str, max_files: int | None = None, fold_after: int = FOLD_AFTER) -> DataFrame:
-    """Seed both tables from ``snapshot`` if new, stream every file of ``source`` into
-    them, return the track records."""
-    if not _base(spark, table_root):
-        init_snapshot_table(snapshot, table_root)
-    if not _base(spark, _track_root(table_root)):
-        # Batches may only start once this base stands, so the snapshot is still the seed.
-        _write_base(creator_history(read_snapshot_table(spark, table_root)), _track_root(table_root), -1)
-    _run(creator_history_stream(file_stream(spark, source, max_files), table_root, checkpoint, fold_after))
-    return read_creator_history(spark, table_root)

@@ -44,6 +44,17 @@ def test_creator_history_edges(spark):
     assert got[4].previous_count == 0 and got[5].previous_count == 0
 
 
+@pytest.mark.parametrize("own", [1e17, float("inf"), float("nan"), None])
+def test_own_amount_leaves_no_trace(spark, own):
+    # Made-up records: campaign 3 ends before it launches, on a day when another ends.
+    rows = [(1, "successful", 4.0, 1, 2), (2, "failed", 16.0, 3, 5), (3, "successful", own, 9, 5), (4, "failed", 10.0, 3, 9), (5, "live", 7.0, 9, 10)]
+    days = [f"CAST(date_add(DATE '2024-01-01', {c}) AS TIMESTAMP_NTZ) AS {n}" for c, n in (("l", "launched_at"), ("d", "deadline_at"))]
+    df = spark.createDataFrame(rows, "campaign_id long, state string, pledged double, l int, d int").selectExpr(
+        "campaign_id", "'Ada' AS creator", "state", "pledged", "pledged AS goal", *days)
+    got = {r.campaign_id: r for r in ops.creator_history(df).collect()}
+    assert (got[3].previous_count, got[3].previous_mean_pledged, got[3].previous_mean_goal) == (2, 10.0, 10.0)
+
+
 def test_extending_history_twice_adds_nothing(spark, sf001, tmp_out):
     once = P.refresh_history_job(spark, sf001, out_dir=tmp_out)
     records = spark.read.parquet(f"{tmp_out}/snapshot")

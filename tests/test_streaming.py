@@ -1,5 +1,6 @@
 import datetime as dt
 import os
+import tempfile
 
 from pyspark.sql import functions as F
 
@@ -9,6 +10,8 @@ from pledgescope.plans.snapshot import REFRESHED_CREATOR_HISTORY_SQL
 from pledgescope.sources.responses import decode_responses, latest_usable
 from pledgescope.sources.snapshot import SCRAPE_COLUMNS
 from pledgescope.streaming import jobs
+from pledgescope.streaming.track_records import (apply_batch, committed, init_track_records, read_track_records,
+                                                 stream_creator_history)
 from tests.frames import assert_same_rows
 
 
@@ -85,7 +88,7 @@ def test_track_records_follow_updates_in_any_split(spark, duck, sf001, tmp_out):
     for part in updates.randomSplit([1.0, 1.0], seed=3):
         # Every record arrives twice.
         part.union(part).repartition(2).write.mode("append").parquet(source)
-        got = jobs.stream_creator_history(spark, projects, source, root, f"{tmp_out}/ck", max_files=1, fold_after=3)
+        got = stream_creator_history(spark, projects, source, root, f"{tmp_out}/ck", max_files=1, buckets=8)
     assert_same_rows(got, duck.sql(REFRESHED_CREATOR_HISTORY_SQL).to_arrow_table())
 
 
@@ -102,11 +105,31 @@ def test_a_campaign_changing_hands_renews_both_creators(spark, tmp_out):
     table = lambda rows: spark.createDataFrame([tuple(r[c] for c in SCRAPE_COLUMNS) for r in rows], schema)
     held = [record(1, "Ada", 1, 2, 20), record(2, "Ada", 3, 4, 20), record(3, "Bo", 3, 4, 20), record(4, "Cy", 3, 4, 20)]
     table([record(1, "Bo", 1, 2, 21), record(4, "Ada", 3, 4, 5)]).coalesce(1).write.parquet(f"{tmp_out}/updates")
-    got = jobs.stream_creator_history(spark, table(held), f"{tmp_out}/updates", f"{tmp_out}/t", f"{tmp_out}/ck")
+    got = stream_creator_history(spark, table(held), f"{tmp_out}/updates", f"{tmp_out}/t", f"{tmp_out}/ck")
     assert {r.campaign_id: (r.creator, r.previous_count, r.previous_mean_pledged) for r in got.collect()} == {
         1: ("Bo", 0, 0.0), 2: ("Ada", 0, 0.0), 3: ("Bo", 1, 10.0), 4: ("Cy", 0, 0.0)}
-    renewed = spark.read.parquet(f"{tmp_out}/t/track_records/changes")
-    assert {r.campaign_id for r in renewed.collect()} == {1, 2, 3}
+    # The late record of campaign 4 renews nobody; a repeated batch writes the same again.
+    versions = committed(spark, f"{tmp_out}/t")
+    buckets = {r.creator: r.bucket for r in spark.read.parquet(f"{tmp_out}/t/campaigns/batch_id=-1").collect()}
+    assert {b for b, batch in versions.items() if batch == 0} == {buckets["Ada"], buckets["Bo"]} and buckets["Cy"] not in (buckets["Ada"], buckets["Bo"])
+    before = sorted(map(tuple, got.collect()))
+    assert apply_batch(spark.read.parquet(f"{tmp_out}/updates"), f"{tmp_out}/t", 0) == sorted({buckets["Ada"], buckets["Bo"]})
+    assert sorted(map(tuple, read_track_records(spark, f"{tmp_out}/t").collect())) == before
+
+
+def test_a_batch_of_one_creator_reads_and_writes_that_creators_bucket_only(spark, sf001, tmp_out):
+    projects = spark.read.parquet(f"{sf001}/projects.parquet")
+    init_track_records(projects, tmp_out, buckets=16)
+    one = projects.filter("creator IS NOT NULL AND creator <> 'Hollowmere Toyworks'").orderBy("campaign_id").limit(1)
+    own = spark.read.parquet(f"{tmp_out}/campaigns/batch_id=-1").join(one.select("campaign_id"), "campaign_id").first().bucket
+    # Without the other buckets' files, reading them would fail or lose their campaigns.
+    hidden = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for b in set(range(16)) - {own}:
+        os.rename(f"{tmp_out}/campaigns/batch_id=-1/bucket={b}", f"{hidden}/{b}")
+    later = one.withColumns({"scraped_at": F.col("scraped_at") + F.expr("INTERVAL 900 DAYS"), "pledged": F.lit(123456.0)})
+    assert apply_batch(later, tmp_out, 0) == [own]
+    assert read_track_records(spark, tmp_out).count() == projects.select("campaign_id").distinct().count()
+    assert apply_batch(later, tmp_out, 1) == []
 
 
 def test_a_table_of_one_file_streams_like_a_folder(spark, tmp_out):

@@ -200,11 +200,8 @@ def facet_counts(df: DataFrame, facet_values: DataFrame, req: ExploreRequest,
             .select("facet", "value", F.coalesce("campaigns", F.lit(0)).cast("bigint").alias("campaigns")))
 
 
-def pages_of(listing: DataFrame, first: int = 1, last: int | None = None, size: int = PAGE_SIZE) -> DataFrame:
-    """The ids at positions ``first`` to ``last`` (default: the end) of a written listing, a row for each page."""
-    rows = listing.filter(F.col("position") >= first)
-    if last is not None:
-        rows = rows.filter(F.col("position") <= last)
+def pages_of(rows: DataFrame, size: int = PAGE_SIZE) -> DataFrame:
+    """The ids of listed rows (``position``, ``campaign_id``), a row for each page."""
     page = (F.floor((F.col("position") - 1) / size) + 1).cast("bigint")
     return (rows.groupBy(page.alias("page"))
             .agg(F.min("position").alias("first_position"), F.max("position").alias("last_position"),
@@ -212,6 +209,12 @@ def pages_of(listing: DataFrame, first: int = 1, last: int | None = None, size:
             .select("page", "first_position", "last_position", F.col("rows.campaign_id").alias("campaign_ids")))
 
 
+def file_ranges(listing: DataFrame) -> DataFrame:
+    """``(file, first, last)``: the positions in each file of a written listing."""
+    return (listing.groupBy(F.col("_metadata.file_path").alias("file"))
+            .agg(F.min("position").alias("first"), F.max("position").alias("last")))
+
+
 def count_matches(df: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
     """One row: matching ``rows`` and ``pages = max(1, ceil(rows / page_size))``."""
     return df.agg(F.count(F.lit(1)).alias("rows")).select(

@@ -7,13 +7,10 @@ from pyspark.sql import functions as F
 
 from pledgescope.functions.metrics import metric_aggs
 from pledgescope.operators.insights import kpi_rows
-from pledgescope.plans.common import write_table
+from pledgescope.plans.common import NAME_DATE, write_table
 from pledgescope.session import output_path
 from pledgescope.sources.snapshot import conform_campaigns
 
-# The date between '_' and 'T', as in 'campaigns_2025-04-10T06_00.parquet'.
-NAME_DATE = r"_(\d{4}-\d{2}-\d{2})T[^_]*"
-
 
 def read_archive(spark: SparkSession, folder: str, undated: str | None = None) -> DataFrame:
     """Typed campaigns of all snapshots below ``folder`` with their ``snapshot_date``.

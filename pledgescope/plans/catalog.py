@@ -14,7 +14,7 @@ from pledgescope.plans.common import campaigns, publish, write_table
 from pledgescope.session import output_path
 from pledgescope.sources.catalog import load_facet_catalog
 from pledgescope.sources.facet_file import DEFAULT_BOUNDS, read_facet_file
-from pledgescope.sources.tables import read_table
+from pledgescope.sources.tables import exists, file_system, read_table
 
 FACET_VALUES_FROM_DATA_SQL = """
 WITH v AS (SELECT DISTINCT 'category' AS facet, category AS value FROM projects WHERE category IS NOT NULL
@@ -101,22 +101,15 @@ _PARTS = ("values", "pairs", "bounds")
 _MARKER = "_committed"
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
-
-
 def latest_catalog_version(spark: SparkSession, root: str) -> str | None:
     """Folder of the newest committed catalog version under ``root``, or None."""
-    fs, p = _fs(spark, root)
+    fs, p = file_system(spark, root)
     if not fs.exists(p):
         return None
     versions = sorted(str(s.getPath().getName()) for s in fs.listStatus(p)
                       if s.isDirectory() and str(s.getPath().getName()).startswith("v-"))
     for name in reversed(versions):
-        fs_m, marker = _fs(spark, f"{root.rstrip('/')}/{name}/{_MARKER}")
-        if fs_m.exists(marker):
+        if exists(spark, f"{root.rstrip('/')}/{name}/{_MARKER}"):
             return f"{root.rstrip('/')}/{name}"
     return None
 

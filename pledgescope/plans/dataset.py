@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pledgescope.operators import catalog
 from pledgescope.plans.common import write_table
 from pledgescope.session import output_path
-from pledgescope.sources.facet_file import facet_document, write_facet_file
+from pledgescope.sources.facet_file import FILTER_FILE, facet_document, write_facet_file
 from pledgescope.sources.scrapes import read_scrapes
 from pledgescope.sources.snapshot import CAMPAIGN_COLUMNS
 
@@ -53,5 +53,5 @@ def build_dataset_job(spark: SparkSession, folder: str, out_dir: str | None = No
     if day is None:
         return latest
     snapshot = write_table(latest, f"{root}/campaigns_{day}T00_00.parquet")
-    write_facet_file(facets_of(snapshot), f"{root}/filter_metadata.json")
+    write_facet_file(facets_of(snapshot), f"{root}/{FILTER_FILE}")
     return snapshot

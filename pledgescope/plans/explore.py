@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from pledgescope.operators import explore as ops
 from pledgescope.plans.catalog import publish_facet_catalog, published_bounds
-from pledgescope.plans.common import SNAPSHOT_DATE, campaigns, publish
+from pledgescope.plans.common import as_of_date, campaigns, write_table
 from pledgescope.session import output_path
 from pledgescope.sources.snapshot import CAMPAIGN_COLUMNS, conform_campaigns
 from pledgescope.sources.tables import read_table
@@ -135,19 +135,20 @@ def filter_campaigns_job(spark: SparkSession, data_dir: str) -> DataFrame:
                              subcategories=["Dice", "Drones", "Miniatures", "Tabletop"],
                              countries=["Arvenia", "Côte Sarelle"], states=["Successful", "Live"],
                              pledged=(1000, 50000), goal=(500, 20000), raised=(100, 400))
+    req = ops.within_categories(req, read_table(spark, data_dir, "taxonomy"))
     return ops.apply_filters(campaigns(spark, data_dir), req).select(
         "campaign_id", "category", "subcategory", "country", "state", "pledged", "goal", "raised_pct")
 
 
-def launched_within_job(spark: SparkSession, data_dir: str, as_of=SNAPSHOT_DATE, months: int = 6) -> DataFrame:
+def launched_within_job(spark: SparkSession, data_dir: str, as_of: str | None = None, months: int = 6) -> DataFrame:
     """Explore's period filter by start date, the snapshot day included."""
-    req = ops.ExploreRequest(launched_months=months, as_of=as_of)
+    req = ops.ExploreRequest(launched_months=months, as_of=as_of_date(spark, data_dir, as_of))
     return ops.apply_filters(campaigns(spark, data_dir), req).select("campaign_id", "launched_at")
 
 
-def count_matches_job(spark: SparkSession, data_dir: str, as_of=SNAPSHOT_DATE) -> DataFrame:
+def count_matches_job(spark: SparkSession, data_dir: str, as_of: str | None = None) -> DataFrame:
     """Rows and ten-row pages matched by an Explore request."""
-    req = ops.ExploreRequest(search="lantern", states=["successful"], launched_months=12, as_of=as_of)
+    req = ops.ExploreRequest(search="lantern", states=["successful"], launched_months=12, as_of=as_of_date(spark, data_dir, as_of))
     return ops.count_matches(ops.apply_filters(campaigns(spark, data_dir), req))
 
 
@@ -173,15 +174,39 @@ def explore_all_sorts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.first_page_all_sorts(campaigns(spark, data_dir))
 
 
+def _files_of(listing: str) -> str:
+    return listing.rstrip("/") + "_files"
+
+
+def write_listing(spark: SparkSession, data_dir: str, order: str = "newest", out_dir: str | None = None) -> str:
+    """Write the whole snapshot in one Explore order, and beside it the positions that
+    each file holds. Returns the listing's path."""
+    df = campaigns(spark, data_dir).select("campaign_id", "launched_at", "scraped_at", "popularity",
+                                           "pledged", "backer_count", "deadline_at")
+    ranked = ops.with_positions(df, ops.sort_keys(df, order))
+    path = output_path(spark, f"listing_{order}", out_dir)
+    listing = write_table(ranked.select("position", "campaign_id", "launched_at", "scraped_at").sortWithinPartitions("position"), path)
+    write_table(ops.file_ranges(listing).coalesce(1), _files_of(path))
+    return path
+
+
+def read_listing(spark: SparkSession, listing: str, first: int = 1, last: int | None = None) -> DataFrame:
+    """Rows at positions ``first`` to ``last`` of a written listing, from the files that hold them."""
+    ranges = spark.read.parquet(_files_of(listing)).filter(F.col("last") >= first)
+    if last is not None:
+        ranges = ranges.filter(F.col("first") <= last)
+    # One name for each file of the listing at most.
+    files = [r.file for r in ranges.select("file").collect()]
+    whole = spark.read.parquet(listing)
+    rows = (spark.read.schema(whole.schema).parquet(*files) if files else whole.limit(0)).filter(F.col("position") >= first)
+    return rows if last is None else rows.filter(F.col("position") <= last)
+
+
 def sort_campaigns_job(spark: SparkSession, data_dir: str, order: str = "newest",
                        out_dir: str | None = None) -> DataFrame:
     """The whole snapshot in one Explore order with a ``position`` column,
     written as a table for deep paging and export."""
-    df = campaigns(spark, data_dir).select("campaign_id", "launched_at", "scraped_at", "popularity",
-                                           "pledged", "backer_count", "deadline_at")
-    ranked = ops.with_positions(df, ops.sort_keys(df, order))
-    listing = ranked.select("position", "campaign_id", "launched_at", "scraped_at").sortWithinPartitions("position")
-    return publish(spark, listing, f"listing_{order}", out_dir)
+    return spark.read.parquet(write_listing(spark, data_dir, order, out_dir))
 
 
 def listing_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -201,6 +226,7 @@ def facet_counts_job(spark: SparkSession, data_dir: str, catalog_root: str | Non
 
 
 def export_pages_job(spark: SparkSession, data_dir: str, first: int = 1, last: int | None = None,
-                     out_dir: str | None = None) -> DataFrame:
-    """Pages of the written 'newest' listing between two positions."""
-    return ops.pages_of(sort_campaigns_job(spark, data_dir, out_dir=out_dir), first, last)
+                     listing: str | None = None, out_dir: str | None = None) -> DataFrame:
+    """Pages of the written listing at the path ``listing`` (default: a 'newest' one written now)
+    between two positions."""
+    return ops.pages_of(read_listing(spark, listing or write_listing(spark, data_dir, out_dir=out_dir), first, last))

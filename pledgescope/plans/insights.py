@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from pledgescope.functions.periods import Periods
 from pledgescope.operators import insights as ops
-from pledgescope.plans.common import SNAPSHOT_DATE, campaigns, catalog, publish
+from pledgescope.plans.common import as_of_date, campaigns, catalog, publish
 
 # ---------------------------------------------------------------------------
 # SQL building blocks (literal periods for as_of 2025-04-10)
@@ -258,8 +258,12 @@ KPI_GRID_SQL = _kpi_grid_sql()
 
 
 # ---------------------------------------------------------------------------
-# Jobs
+# Jobs. Without ``as_of`` their periods end at the date in the snapshot's file name.
 # ---------------------------------------------------------------------------
+def _periods(spark: SparkSession, data_dir: str, as_of: str | None, months: int | None) -> Periods:
+    return Periods.of(as_of_date(spark, data_dir, as_of), months)
+
+
 def overall_metrics_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Headline totals over the whole snapshot."""
     return ops.overall_metrics(campaigns(spark, data_dir))
@@ -270,19 +274,19 @@ def grouped_metrics_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.grouped_metrics(campaigns(spark, data_dir), "category")
 
 
-def kpi_summary_job(spark: SparkSession, data_dir: str, as_of=SNAPSHOT_DATE, months: int = 12) -> DataFrame:
+def kpi_summary_job(spark: SparkSession, data_dir: str, as_of: str | None = None, months: int = 12) -> DataFrame:
     """KPI cards: the last ``months`` against the ``months`` before."""
-    return ops.kpi_summary(campaigns(spark, data_dir), Periods.of(as_of, months))
+    return ops.kpi_summary(campaigns(spark, data_dir), _periods(spark, data_dir, as_of, months))
 
 
 def kpi_summary_all_time_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """KPI cards in all-time mode (no comparison period)."""
-    return ops.kpi_summary(campaigns(spark, data_dir), Periods.of(SNAPSHOT_DATE, None))
+    return ops.kpi_summary(campaigns(spark, data_dir), _periods(spark, data_dir, None, None))
 
 
-def goal_distribution_job(spark: SparkSession, data_dir: str, as_of=SNAPSHOT_DATE, months: int = 12) -> DataFrame:
+def goal_distribution_job(spark: SparkSession, data_dir: str, as_of: str | None = None, months: int = 12) -> DataFrame:
     """Goal histogram of campaigns ending in the current period."""
-    return ops.goal_distribution(campaigns(spark, data_dir), Periods.of(as_of, months))
+    return ops.goal_distribution(campaigns(spark, data_dir), _periods(spark, data_dir, as_of, months))
 
 
 def trend_values_job(spark: SparkSession, data_dir: str, categories=None) -> DataFrame:
@@ -295,49 +299,49 @@ def trend_values_in_category_job(spark: SparkSession, data_dir: str, category: s
     return ops.trend_values(campaigns(spark, data_dir), [category], catalog(spark, data_dir))
 
 
-def trend_changes_job(spark: SparkSession, data_dir: str, as_of=SNAPSHOT_DATE, months: int = 12,
+def trend_changes_job(spark: SparkSession, data_dir: str, as_of: str | None = None, months: int = 12,
                       categories=None) -> DataFrame:
     """Period trend panel: change per category and metric."""
-    return ops.trend_changes(campaigns(spark, data_dir), Periods.of(as_of, months), categories)
+    return ops.trend_changes(campaigns(spark, data_dir), _periods(spark, data_dir, as_of, months), categories)
 
 
 def subcategory_trend_changes_job(spark: SparkSession, data_dir: str, category: str = "Tabletop",
-                                  as_of=SNAPSHOT_DATE, months: int = 6) -> DataFrame:
+                                  as_of: str | None = None, months: int = 6) -> DataFrame:
     """Period trend panel drilled into one category."""
-    return ops.trend_changes(campaigns(spark, data_dir), Periods.of(as_of, months), [category])
+    return ops.trend_changes(campaigns(spark, data_dir), _periods(spark, data_dir, as_of, months), [category])
 
 
-def align_periods_job(spark: SparkSession, data_dir: str, as_of=SNAPSHOT_DATE, months: int = 6) -> DataFrame:
+def align_periods_job(spark: SparkSession, data_dir: str, as_of: str | None = None, months: int = 6) -> DataFrame:
     """Current and previous metrics per category side by side."""
-    return ops.align_periods(campaigns(spark, data_dir), Periods.of(as_of, months))
+    return ops.align_periods(campaigns(spark, data_dir), _periods(spark, data_dir, as_of, months))
 
 
-def funding_per_backer_job(spark: SparkSession, data_dir: str, as_of=SNAPSHOT_DATE, months: int = 12) -> DataFrame:
+def funding_per_backer_job(spark: SparkSession, data_dir: str, as_of: str | None = None, months: int = 12) -> DataFrame:
     """Pledged per backer for catalog categories, current period."""
-    return ops.funding_per_backer(campaigns(spark, data_dir), Periods.of(as_of, months), None,
+    return ops.funding_per_backer(campaigns(spark, data_dir), _periods(spark, data_dir, as_of, months), None,
                                   catalog(spark, data_dir))
 
 
 def funding_per_backer_in_category_job(spark: SparkSession, data_dir: str, category: str = "Tabletop",
-                                       as_of=SNAPSHOT_DATE, months: int = 12) -> DataFrame:
+                                       as_of: str | None = None, months: int = 12) -> DataFrame:
     """Pledged per backer for the subcategories of one chosen category."""
-    return ops.funding_per_backer(campaigns(spark, data_dir), Periods.of(as_of, months), [category])
+    return ops.funding_per_backer(campaigns(spark, data_dir), _periods(spark, data_dir, as_of, months), [category])
 
 
-def top_locations_job(spark: SparkSession, data_dir: str, as_of=SNAPSHOT_DATE, months: int = 12) -> DataFrame:
+def top_locations_job(spark: SparkSession, data_dir: str, as_of: str | None = None, months: int = 12) -> DataFrame:
     """Five countries with most campaigns ending in the current period."""
-    return ops.top_locations(campaigns(spark, data_dir), Periods.of(as_of, months))
+    return ops.top_locations(campaigns(spark, data_dir), _periods(spark, data_dir, as_of, months))
 
 
-def top_funded_job(spark: SparkSession, data_dir: str, as_of=SNAPSHOT_DATE, months: int = 1) -> DataFrame:
+def top_funded_job(spark: SparkSession, data_dir: str, as_of: str | None = None, months: int = 1) -> DataFrame:
     """Five best-funded campaigns that started or ended in the period."""
-    return ops.top_funded(campaigns(spark, data_dir), as_of, months)
+    return ops.top_funded(campaigns(spark, data_dir), as_of_date(spark, data_dir, as_of), months)
 
 
 def top_funded_in_category_job(spark: SparkSession, data_dir: str, category: str = "Stagecraft",
-                               as_of=SNAPSHOT_DATE, months: int = 6) -> DataFrame:
+                               as_of: str | None = None, months: int = 6) -> DataFrame:
     """Five best-funded campaigns of one category, grouped by subcategory."""
-    return ops.top_funded(campaigns(spark, data_dir), as_of, months, [category])
+    return ops.top_funded(campaigns(spark, data_dir), as_of_date(spark, data_dir, as_of), months, [category])
 
 
 def rank_trend_values_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -350,16 +354,16 @@ def rank_trend_changes_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.rank_trend_changes(trend_changes_job(spark, data_dir))
 
 
-def tag_periods_job(spark: SparkSession, data_dir: str, as_of=SNAPSHOT_DATE, months: int = 12) -> DataFrame:
+def tag_periods_job(spark: SparkSession, data_dir: str, as_of: str | None = None, months: int = 12) -> DataFrame:
     """Campaigns ending in the current or previous period, tagged."""
-    return ops.tag_periods(campaigns(spark, data_dir), Periods.of(as_of, months)).select(
+    return ops.tag_periods(campaigns(spark, data_dir), _periods(spark, data_dir, as_of, months)).select(
         "campaign_id", "deadline_at", "period")
 
 
-def started_or_ended_within_job(spark: SparkSession, data_dir: str, as_of=SNAPSHOT_DATE, months: int = 1) -> DataFrame:
+def started_or_ended_within_job(spark: SparkSession, data_dir: str, as_of: str | None = None, months: int = 1) -> DataFrame:
     """Row set of the top-funded panel: started or ended in the period."""
     from pledgescope.functions.periods import started_or_ended_window
-    return (campaigns(spark, data_dir).filter(started_or_ended_window(as_of, months))
+    return (campaigns(spark, data_dir).filter(started_or_ended_window(as_of_date(spark, data_dir, as_of), months))
             .select("campaign_id", "launched_at", "deadline_at"))
 
 
@@ -369,14 +373,14 @@ def known_categories_job(spark: SparkSession, data_dir: str) -> DataFrame:
         "campaign_id", "category")
 
 
-def kpi_grid_job(spark: SparkSession, data_dir: str, as_of=SNAPSHOT_DATE, months=(1, 6, 12),
+def kpi_grid_job(spark: SparkSession, data_dir: str, as_of: str | None = None, months=(1, 6, 12),
                  out_dir: str | None = None) -> DataFrame:
     """KPI cards for every selection (all, or one catalog category) and period, written as a table."""
-    grid = ops.kpi_grid(campaigns(spark, data_dir), catalog(spark, data_dir), as_of, months)
+    grid = ops.kpi_grid(campaigns(spark, data_dir), catalog(spark, data_dir), as_of_date(spark, data_dir, as_of), months)
     return publish(spark, grid, "kpi_grid", out_dir)
 
 
-def insights_bundle_job(spark: SparkSession, data_dir: str, as_of=SNAPSHOT_DATE, months: int | None = 12,
+def insights_bundle_job(spark: SparkSession, data_dir: str, as_of: str | None = None, months: int | None = 12,
                         categories=None) -> DataFrame:
     """One Insights request: all six panels in one long table (see ``operators.insights.insights_bundle``)."""
-    return ops.insights_bundle(campaigns(spark, data_dir), catalog(spark, data_dir), as_of, months, categories)
+    return ops.insights_bundle(campaigns(spark, data_dir), catalog(spark, data_dir), as_of_date(spark, data_dir, as_of), months, categories)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from pledgescope.sources.catalog import not_sentinel
 
+FILTER_FILE = "filter_metadata.json"
 LISTS = ("categories", "subcategories", "countries", "states", "date_ranges")
 FACET_FILE = (", ".join(f"{name} array<string>" for name in LISTS)
               + ", category_subcategory_map map<string, array<string>>"

@@ -6,6 +6,7 @@ import os
 
 from pledgescope.plans.catalog import load_facet_file_job, published_bounds
 from pledgescope.plans.dataset import build_dataset_job
+from pledgescope.plans.insights import known_categories_job, kpi_summary_job
 from pledgescope.sources.facet_file import DEFAULT_BOUNDS, read_facet_file
 
 
@@ -58,3 +59,19 @@ def test_data_set_of_scraped_files(spark, tmp_out):
     assert {r.value for r in facets.filter("kind = 'list' AND facet <> 'date_ranges'").collect()} == {"Games", "Dice", "Arvenia"}
     assert [(r.parent, r.value) for r in facets.filter("kind = 'pair'").collect()] == [("Games", "Dice")]
     assert any(n.startswith("campaigns_1970-01-04T") for n in os.listdir(f"{tmp_out}/dataset"))
+
+
+def test_dashboards_read_a_dated_snapshot_and_its_filter_file(spark, tmp_out):
+    source = os.path.join(tmp_out, "raw")
+    os.makedirs(source)
+    day = 86_400_000_000
+    # Sightings on 1970-07-01; one campaign ended the month before, one the day after.
+    lines = [scraped(i, 181 * day, deadline_at=end * day, state="successful", pledged=2.0) for i, end in ((1, 170), (2, 182))]
+    with open(os.path.join(source, "a.json"), "w", encoding="utf-8") as f:
+        f.write("\n".join(lines))
+    build_dataset_job(spark, source, out_dir=tmp_out)
+    folder = f"{tmp_out}/dataset"
+    kpis = {r.metric: r.current for r in kpi_summary_job(spark, folder, months=1).collect()}
+    assert kpis["total_campaigns"] == 1.0
+    assert {r.metric: r.current for r in kpi_summary_job(spark, folder, "1970-07-10", 1).collect()}["total_campaigns"] == 2.0
+    assert known_categories_job(spark, folder).count() == 2

@@ -71,11 +71,17 @@ def test_search_unicode_and_nulls(spark):
     assert ops.search(df, "   ").count() == 4
 
 
-def test_part_of_an_export_keeps_its_positions(spark, sf001, tmp_out):
-    whole = {r.page: r for r in P.export_pages_job(spark, sf001).filter("page <= 3").collect()}
-    part = P.export_pages_job(spark, sf001, first=15, last=22, out_dir=tmp_out).orderBy("page").collect()
+def test_ranges_of_a_written_listing_need_no_sort(spark, sf001, tmp_out, monkeypatch):
+    monkeypatch.setattr(ops, "with_positions", lambda df, keys, place=ops.with_positions: place(df, keys).repartitionByRange(5, "position"))
+    listing = P.write_listing(spark, sf001, out_dir=tmp_out)
+    monkeypatch.setattr(ops, "with_positions", None)  # sorting again would fail
+    whole = {r.page: r for r in P.export_pages_job(spark, sf001, listing=listing).collect()}
+    assert sum(len(r.campaign_ids) for r in whole.values()) == spark.read.parquet(listing).count()
+    part = P.export_pages_job(spark, sf001, first=15, last=22, listing=listing).orderBy("page").collect()
     assert [(r.first_position, r.last_position) for r in part] == [(15, 20), (21, 22)]
     assert [r.campaign_ids for r in part] == [whole[2].campaign_ids[4:], whole[3].campaign_ids[:2]]
+    assert len(P.read_listing(spark, listing, 15, 22).inputFiles()) == 1 < len(spark.read.parquet(listing).inputFiles())
+    assert P.read_listing(spark, listing, 10**9).count() == 0
 
 
 def test_subcategories_outside_the_chosen_categories_are_dropped(spark):

@@ -46,7 +46,7 @@ def test_bundle_has_all_panels(spark, sf001):
 
 @pytest.mark.parametrize("months,categories", [(12, None), (6, ["Stagecraft"]), (None, None), (12, ["Stagecraft", "Motion"])])
 def test_bundle_agrees_with_the_single_panels(spark, sf001, months, categories):
-    df, listed, periods = P.campaigns(spark, sf001), P.catalog(spark, sf001), Periods.of(P.SNAPSHOT_DATE, months)
+    df, listed, periods = P.campaigns(spark, sf001), P.catalog(spark, sf001), Periods.of(P.as_of_date(spark, sf001), months)
     chosen = ops.filter_categories(df, categories)
     got = {}
     for r in P.insights_bundle_job(spark, sf001, months=months, categories=categories).collect():

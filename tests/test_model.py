@@ -57,3 +57,20 @@ def test_scoring_uses_the_newest_saved_model(spark, sf001, monkeypatch):
     assert all((r.bin - 1) / 10 <= r.mean_predicted <= r.bin / 10 for r in bins if r.campaigns)
     held_out = ml.labelled_history(spark.read.parquet(f"{sf001}/history.parquet")).filter(ml.is_test_row())
     assert round(sum(r.campaigns * r.actual_rate for r in bins if r.campaigns)) == held_out.filter("state = 1").count()
+
+
+def test_a_model_is_not_reused_once_its_history_has_changed(spark, sf001, tmp_out, monkeypatch):
+    history = spark.read.parquet(f"{sf001}/history.parquet")
+    history.write.parquet(f"{tmp_out}/history.parquet")
+    P.train_success_model_job(spark, tmp_out)
+    monkeypatch.setattr(P, "train", lambda spark, data_dir: ["fitted anew"])
+    assert P.trained_or_saved(spark, tmp_out, None) != "fitted anew"
+    history.limit(1).write.mode("append").parquet(f"{tmp_out}/history.parquet")
+    assert P.trained_or_saved(spark, tmp_out, None) == "fitted anew"
+
+
+def test_the_better_of_two_models_is_published(spark, sf001):
+    rows = {r.model: r for r in P.retrain_success_model_job(spark, sf001).collect()}
+    old, new = rows["current"], rows["candidate"]
+    assert old.test_rows == new.test_rows > 0 and new.train_rows > old.train_rows > 0
+    assert (old.published, new.published) == (new.test_auc <= old.test_auc, new.test_auc > old.test_auc)

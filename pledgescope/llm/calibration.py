@@ -1,4 +1,4 @@
-"""Bounded labelled samples, and probabilities from one number of evidence."""
+"""Bounded labelled samples, and probabilities from a few numbers of evidence."""
 
 from __future__ import annotations
 
@@ -12,19 +12,27 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def _rows(evidence: np.ndarray) -> np.ndarray:
+    evidence = np.asarray(evidence, float)
+    return evidence[:, None] if evidence.ndim == 1 else evidence
+
+
 @dataclass(frozen=True)
 class Calibration:
-    """Logistic curve: probability = 1 / (1 + e^-(offset + slope * evidence))."""
+    """Logistic curve: probability = 1 / (1 + e^-(offset + slopes * evidence)), with a slope for each number."""
 
     offset: float
-    slope: float
+    slopes: tuple[float, ...]
 
     @classmethod
     def fit(cls, evidence: np.ndarray, label: np.ndarray, ridge: float = 1e-3) -> Calibration:
-        """Newton's method on standardised evidence, with a slight pull of the slope to zero."""
-        mean, spread = float(np.mean(evidence)), float(np.std(evidence)) or 1.0
-        x = np.stack([np.ones(len(evidence)), (evidence - mean) / spread], axis=1)
-        beta, pull = np.zeros(2), np.array([1e-6, ridge * len(evidence)])
+        """Newton's method on standardised evidence, with a slight pull of the slopes to zero."""
+        evidence = _rows(evidence)
+        mean, spread = evidence.mean(0), evidence.std(0)
+        spread[spread == 0] = 1.0
+        x = np.column_stack([np.ones(len(evidence)), (evidence - mean) / spread])
+        beta, pull = np.zeros(x.shape[1]), np.full(x.shape[1], ridge * len(evidence))
+        pull[0] = 1e-6
         for _ in range(50):
             p = 1 / (1 + np.exp(-np.clip(x @ beta, -30, 30)))
             gradient = x.T @ (label - p) - pull * beta
@@ -32,10 +40,11 @@ class Calibration:
             beta = beta + np.clip(step, -3, 3)
             if np.abs(step).max() < 1e-9:
                 break
-        return cls(float(beta[0] - beta[1] * mean / spread), float(beta[1] / spread))
+        slopes = beta[1:] / spread
+        return cls(float(beta[0] - slopes @ mean), tuple(slopes.tolist()))
 
     def probability(self, evidence: np.ndarray) -> np.ndarray:
-        return 1 / (1 + np.exp(-np.clip(self.offset + self.slope * np.asarray(evidence, float), -40, 40)))
+        return 1 / (1 + np.exp(-np.clip(self.offset + _rows(evidence) @ np.array(self.slopes), -40, 40)))
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, key: str, text: str, label: str, rows: int) -> DataFrame:
@@ -57,12 +66,12 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, key: str, text: str, lab
 def fit_calibration(model: Any, sample: DataFrame, evidence: Callable[[Any, pa.Array], np.ndarray]) -> Any:
     """The model with its calibration fitted on the evidence of the sampled texts."""
 
-    @F.arrow_udf("double")
+    @F.arrow_udf("array<double>")
     def measure(texts: pa.Array) -> pa.Array:
-        return pa.array(evidence(model, texts))
+        return pa.array(list(_rows(evidence(model, texts))), pa.list_(pa.float64()))
 
     seen = sample.select("label", measure("text").alias("evidence")).toPandas()
     if seen.label.nunique() < 2:
         rate = (seen.label.sum() + 0.5) / (len(seen) + 1)
-        return replace(model, calibration=Calibration(float(np.log(rate / (1 - rate))), 0.0))
-    return replace(model, calibration=Calibration.fit(seen.evidence.to_numpy(float), seen.label.to_numpy(float)))
+        return replace(model, calibration=Calibration(float(np.log(rate / (1 - rate))), (0.0,) * len(model.calibration.slopes)))
+    return replace(model, calibration=Calibration.fit(np.stack(seen.evidence), seen.label.to_numpy(float)))

@@ -24,21 +24,26 @@ class QualityModel:
 
     good: bytes
     bad: bytes
-    calibration: Calibration = Calibration(0.0, 0.0)
+    calibration: Calibration = Calibration(0.0, (0.0, 0.0))
 
-    def differences(self, texts: pa.Array, level: int = 1) -> np.ndarray:
-        """Per text: how much smaller the good dictionary makes it than the bad one, over the sum of both sizes."""
+    def evidence(self, texts: pa.Array, level: int = 1) -> np.ndarray:
+        """Two numbers per text, both 0 for an empty one.
+
+        The first is how much smaller the good dictionary makes it than the bad one, over the
+        sum of both sizes. Text that repeats itself gets small with either, so the second is
+        the logarithm of the mean compressed size over the text's own.
+        """
         good, bad = (zstandard.ZstdCompressor(level=level, dict_data=zstandard.ZstdCompressionDict(d),
                                               write_content_size=False, write_checksum=False, write_dict_id=False)
                      for d in (self.good, self.bad))
-        out = np.zeros(len(texts))
+        out = np.zeros((len(texts), 2))
         for i, text in enumerate(texts.to_pylist()):
             raw = (text or "").encode()
             if raw:
                 pieces = [raw[a:a + PIECE] for a in range(0, len(raw), PIECE)]
                 small = sum(len(good.compress(p)) for p in pieces)
                 large = sum(len(bad.compress(p)) for p in pieces)
-                out[i] = (large - small) / (large + small)
+                out[i] = (large - small) / (large + small), np.log((large + small) / 2 / len(raw))
         return out
 
 
@@ -69,7 +74,7 @@ def learn_quality(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text:
         some = pieces.where((F.col("label") == value) & (
             F.pmod(F.xxhash64("id", "at"), F.lit(1 << 30)) < int(share * (1 << 30)) + 1)).select("id", "at", "piece")
         built[value] = _dictionary((r["piece"] for r in sorted(some.collect())), dictionary_bytes)
-    return fit_calibration(QualityModel(built[1], built[0]), sample, QualityModel.differences)
+    return fit_calibration(QualityModel(built[1], built[0]), sample, QualityModel.evidence)
 
 
 def quality(text: Column, model: QualityModel) -> Column:
@@ -77,6 +82,6 @@ def quality(text: Column, model: QualityModel) -> Column:
 
     @F.arrow_udf("double")
     def judge(texts: pa.Array) -> pa.Array:
-        return pa.array(model.calibration.probability(model.differences(texts)))
+        return pa.array(model.calibration.probability(model.evidence(texts)))
 
     return judge(text)

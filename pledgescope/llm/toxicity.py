@@ -51,7 +51,7 @@ class ToxicityModel:
     odds: tuple[float, ...]
     other: float
     scale: float  # lambda: scores e^(lambda * s) have mean 1 over clean tokens
-    calibration: Calibration = Calibration(0.0, 0.0)
+    calibration: Calibration = Calibration(0.0, (0.0,))
 
     def passages(self, texts: pa.Array, limit: float = 0.5) -> list[list[tuple[int, int, float]]]:
         """Significant passages of each text: first word, end, and excess over chance.

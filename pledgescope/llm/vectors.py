@@ -24,17 +24,6 @@ def usable_vectors(rows: DataFrame, key: str, vector: str) -> DataFrame:
             .where(F.col("id").isNotNull() & comparable(F.col("vector"))))
 
 
-def comparable_vectors(rows: DataFrame, key: str, vector: str) -> tuple[DataFrame, int]:
-    """``id`` and ``vector`` of the rows that can be compared, and their common length.
-
-    Vectors of another length than most take no part.
-    """
-    usable = usable_vectors(rows, key, vector)
-    lengths = usable.groupBy(F.size("vector").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    length = lengths["n"] if lengths else 0
-    return usable.where(F.size("vector") == length), length
-
-
 def matrix(column: pa.Array | pa.ChunkedArray, length: int) -> np.ndarray:
     """A column of equally long lists as a matrix in double precision."""
     if isinstance(column, pa.ChunkedArray):

@@ -65,19 +65,34 @@ def test_nearest_rows(spark, vectors):
         apart = np.sqrt(((x - x[i]) ** 2).sum(1))
         return [(ids[j], apart[j]) for j in np.lexsort((ids, apart)) if j != i][:10]
 
-    for share, least in ((1.0, 1.0), (0.7, 0.9)):
+    for recall, least in ((1.0, 1.0), (0.95, 0.9)):
         got = {}
-        for r in nearest_rows(table, queries, visited=share, centres=4).orderBy("query_id", "rank").collect():
+        for r in nearest_rows(table, queries, recall=recall).orderBy("query_id", "rank").collect():
             got.setdefault(r.query_id, []).append((r.vec_id, r.score))
         assert sorted(got) == list(range(0, 530, 10)) and {len(v) for v in got.values()} == {10}
         hits = np.mean([len({a for a, _ in got[i]} & {a for a, _ in exact(i)}) / 10 for i in got])
         assert hits >= least
-        if share == 1:
+        if recall == 1:
             assert all([a for a, _ in got[i]] == [a for a, _ in exact(i)] for i in got)
     assert nearest_rows(table.limit(0), queries.limit(0)).count() == 0
     assert nearest_rows(table.where("vec_id < 4"), queries.where("vec_id = 0")).count() == 3
 
 
+def test_nearest_rows_of_every_length(spark):
+    rng = np.random.default_rng(9)
+    rows = [(i, rng.normal(size=(24, 5, 1)[i % 4 // 2 + (i % 40 == 0)]).tolist()) for i in range(2000)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    got = {}
+    for r in nearest_rows(table, table.where("vec_id % 20 = 0 OR vec_id % 22 = 3")).collect():
+        got.setdefault(r.query_id, set()).add(r.vec_id)
+    hits = []
+    for i, v in rows:
+        if i % 20 == 0 or i % 22 == 3:
+            apart = sorted((math.dist(v, w), j) for j, w in rows if j != i and len(w) == len(v))[:10]
+            hits.append(len({j for _, j in apart} & got[i]) / len(apart))
+    assert np.mean(hits) >= 0.9
+
+
 def test_components_of_chain_star_and_cycle(spark):
     links = [(i, i + 1) for i in range(10, 40)] + [(100, i) for i in range(101, 160)] + [(5, 6), (6, 7), (7, 5), (8, 8), (None, 3)]
     got = {r.node: r.component for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}

@@ -26,6 +26,14 @@ def row_key() -> Column:
     return F.xxhash64("doc_id", "text")
 
 
+def keyed_rows(docs: DataFrame) -> tuple[DataFrame, str]:
+    """The rows with their key, and the name of its column, which no other column has."""
+    name = "row_key"
+    while name in map(str.lower, docs.columns):
+        name += "_"
+    return docs.withColumn(name, row_key()), name
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents without toxic passages, as far as the labels teach to tell."""
     model = learn_toxicity(docs, read_table(spark, data_dir, "labels"))
@@ -43,18 +51,18 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
     Rows without an id are kept only if no other row of their group has one.
     """
-    keyed = docs.withColumn("row_key", row_key())
-    groups = near_duplicates(keyed, "row_key").select("row_key", "component").dropDuplicates(["row_key"])
-    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_key")).alias("first")
-    kept = keyed.select("row_key", "doc_id").join(groups, "row_key").groupBy("component").agg(first).select("first.row_key")
-    return keyed.join(kept, "row_key", "left_semi").dropDuplicates(["row_key"]).select(docs.columns)
+    keyed, key = keyed_rows(docs)
+    groups = near_duplicates(keyed, key).select(key, "component").dropDuplicates([key])
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", key)).alias("first")
+    kept = keyed.select(key, "doc_id").join(groups, key).groupBy("component").agg(first).select(f"first.{key}")
+    return keyed.join(kept, key, "left_semi").dropDuplicates([key]).select(docs.columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents in training order, repeated or left out to meet the source weights."""
-    keyed = docs.withColumn("row_key", row_key())
-    mixed = mix_sources(keyed, "row_key", "source", word_count(F.col("text")))
-    return training_order(keyed, publish(spark, mixed, "mix", None), "row_key").select(docs.columns)
+    keyed, key = keyed_rows(docs)
+    mixed = mix_sources(keyed, key, "source", word_count(F.col("text")))
+    return training_order(keyed, publish(spark, mixed, "mix", None), key).select(docs.columns)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from pledgescope.llm.words import coded_words, split_words
-from pledgescope.plans.common import publish
+from pledgescope.plans.common import publish, write_table
+from pledgescope.session import output_path
+from pledgescope.sources.tables import file_system
 
 CONTEXTS = 64  # a power of two
 END = "\n"  # no word holds white space
@@ -48,38 +50,60 @@ def _pair_ids(prev: np.ndarray, word: np.ndarray) -> np.ndarray:
     return prev * np.int64(0x1E3779B97F4A7C15) + word
 
 
-def seat(customers: np.ndarray, new_mass: np.ndarray, discount: float, rng: np.random.Generator) -> np.ndarray:
+def seat(customers: np.ndarray, new_mass: np.ndarray, discount: float, rng: np.random.Generator,
+         growth: np.ndarray | float = 0.0) -> np.ndarray:
     """Tables taken by groups of customers who all want the same dish.
 
     Everyone but a group's first opens a new table with odds ``new_mass`` against
-    ``seated - discount * tables``. Beyond eight customers an eighth of those
-    seated come in at once, so that the steps grow with the logarithm of a group.
+    ``seated - discount * tables``; every open table of the group adds ``growth`` to these
+    odds. Beyond eight customers an eighth of those seated come in at once, so that the
+    steps grow with the logarithm of a group.
     """
     tables = np.minimum(customers, 1).astype(np.int64)
     left = np.flatnonzero(customers > 1)
-    size, mass = customers[left], new_mass[left]
+    size, mass, more = customers[left], new_mass[left], np.broadcast_to(growth, customers.shape)[left]
     seated, open_ = np.ones(len(left), np.int64), np.ones(len(left), np.int64)
     while len(left):
         arrive = np.minimum(np.maximum(1, seated // 8), size - seated)
-        open_ = open_ + rng.binomial(arrive, mass / (mass + seated - discount * open_))
+        odds = mass + more * open_
+        open_ = open_ + rng.binomial(arrive, odds / (odds + seated - discount * open_))
         seated = seated + arrive
         done = seated >= size
         tables[left[done]] = open_[done]
-        left, size, mass, seated, open_ = (x[~done] for x in (left, size, mass, seated, open_))
+        left, size, mass, more, seated, open_ = (x[~done] for x in (left, size, mass, more, seated, open_))
     return tables
 
 
 def seated(rows: DataFrame, discount: float, seed: list[int]) -> DataFrame:
-    """Add ``tables``: what the ``customers`` of each row take, with ``mass`` for new tables."""
+    """Add ``tables``: what the ``customers`` of each row take, with odds ``mass`` and ``growth`` for new tables."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
                 rng = np.random.default_rng([*seed, batch.column("word")[0].as_py() & (2 ** 63 - 1)])
-                tables = seat(batch.column("customers").to_numpy(), batch.column("mass").to_numpy(), discount, rng)
-                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(tables)], [*batch.schema.names, "tables"])
+                customers, mass, growth = (batch.column(c).to_numpy() for c in ("customers", "mass", "growth"))
+                rest = batch.drop_columns(["mass", "growth"])
+                yield pa.RecordBatch.from_arrays([*rest.columns, pa.array(seat(customers, mass, discount, rng, growth))],
+                                                 [*rest.schema.names, "tables"])
 
-    return rows.mapInArrow(run, StructType([*rows.schema.fields, StructField("tables", LongType())]))
+    kept = [f for f in rows.schema.fields if f.name not in ("mass", "growth")]
+    return rows.mapInArrow(run, StructType([*kept, StructField("tables", LongType())]))
+
+
+class Renewed:
+    """A stored table that each sweep replaces; what it replaces is removed."""
+
+    def __init__(self, name: str):
+        self.name, self.path = name, None
+
+    def by(self, rows: DataFrame) -> DataFrame:
+        spark, old = rows.sparkSession, self.path
+        self.path = output_path(spark, self.name)
+        new = write_table(rows, self.path)
+        if old:
+            fs, p = file_system(spark, old)
+            fs.delete(p, True)
+        return new
 
 
 def discount_of(rows: DataFrame, count: str) -> float:
@@ -106,6 +130,12 @@ def count_pairs(texts: DataFrame) -> DataFrame:
             .agg(F.sum("n").alias("n"), F.sum("uses").alias("uses")))
 
 
+def _left_tables(customers: Column, tables: Column, own: Column) -> Column:
+    """Tables that ``customers`` hold once ``own`` of them have left, in proportion and at least one."""
+    rest = customers - own
+    return F.when(rest > 0, F.greatest(F.lit(1.0), tables * rest / customers)).otherwise(F.lit(0.0))
+
+
 def pair_chances(pairs: DataFrame, burn_in: int, samples: int, seed: int) -> DataFrame:
     """Add to stored ``pairs`` the ``chance`` of ``word`` after ``prev``, and ``word_n``, its count in training.
 
@@ -114,60 +144,104 @@ def pair_chances(pairs: DataFrame, burn_in: int, samples: int, seed: int) -> Dat
     is uniform over the known words and one unknown word. The tables of a restaurant
     are the customers of its parent.
 
-    In each Gibbs sweep the customers of every dish leave and are seated again, given
-    the tables that everybody else holds; level by level, from the words up. A pair
-    seen once always holds one table, so only repeated pairs are seated.
+    In each Gibbs sweep the customers of every dish leave, their tables leave the parent,
+    and they are seated again given what everybody else holds; level by level, from the
+    words up. A dish with one customer always holds one table. So a sweep touches only
+    repeated pairs, and the dishes of endings that can have several customers; the others
+    are counted once for all.
     """
-    spark = pairs.sparkSession
+    spark, base = pairs.sparkSession, BASE_CONCENTRATION
     context, once = F.col("prev").bitwiseAND(F.lit(CONTEXTS - 1)).alias("context"), F.count_if(F.col("n") == 1).alias("once")
     discount = discount_of(pairs, "n")
-    before = pairs.groupBy("prev").agg(F.sum("n").alias("total"), once)
-    endings = pairs.groupBy("word", context).agg(F.sum("n").alias("n"), once).withColumn("mass", F.lit(0.0))
-    repeated = pairs.where("n > 1").select("prev", "word", context, "uses", F.col("n").alias("customers"),
-                                           F.lit(0).cast("long").alias("taken"), F.lit(1).cast("long").alias("tables"))
-    upper, root_mass = discount, 0.0
+    before = publish(spark, pairs.groupBy("prev").agg(F.sum("n").alias("total"), once, F.count_if(F.col("n") > 0).alias("held")),
+                     "words-before", None)
+    dishes = publish(spark, pairs.groupBy("word", context).agg(
+        F.sum("n").alias("n"), once, F.count_if(F.col("n") > 1).alias("repeated")), "ending-dishes", None)
+    upper = discount_of(dishes.select((F.col("once") + F.col("repeated")).alias("n")), "n")
+    moving = (F.col("repeated") > 0) | (F.col("once") > 1)
+    # A row for each of the 64 endings.
+    still = {r.context: r.n for r in dishes.where(~moving).groupBy("context").agg(F.sum("once").alias("n")).collect()}
+    known = dishes.where("n > 0").select("word").distinct().count()
     # Before the first sweep every dish has one table in each restaurant.
-    for sweep in range(burn_in + samples + 1):
-        if sweep:
-            met = (repeated.drop("tables").join(before.select("prev", "open"), "prev")
-                   .join(endings.select("word", "context", F.col(f"chance{sweep - 1}").alias("parent")), ["word", "context"]))
-            met = met.select("prev", "word", "context", "uses", "customers", "taken", (F.col("open") * F.col("parent")).alias("mass"))
-            repeated = publish(spark, seated(met, discount, [seed, sweep, 0]).drop("mass"), "pair-tables", None)
-            if sweep > burn_in:
-                repeated = repeated.withColumn("taken", F.col("taken") + F.col("tables"))
-        held = F.col("once") + F.coalesce("more", F.lit(0))
+    repeated = pairs.where("n > 1").select("prev", "word", "uses", F.col("n").alias("customers"),
+                                           F.lit(0).cast("long").alias("taken"), F.lit(1).cast("long").alias("tables"))
+    endings = dishes.where(moving).select("word", "context", "once", (F.col("once") + F.col("repeated")).alias("customers"),
+                                          F.lit(1).cast("long").alias("tables"))
+    words = dishes.groupBy("word").agg(F.sum("n").alias("word_n"), F.sum(F.when(moving, 0).otherwise(F.col("once"))).alias("still"))
+    words = words.join(endings.groupBy("word").agg(F.sum("tables").alias("more")), "word", "left").select(
+        "word", "word_n", "still", (F.col("still") + F.coalesce("more", F.lit(0))).alias("customers")).withColumn(
+        "tables", F.least("customers", F.lit(1).cast("long")))
+    store = {name: Renewed(name) for name in ("pair-tables", "word-escapes", "ending-tables", "word-tables", "ending-state")}
+    words, escapes, roots = store["word-tables"].by(words), before, {}
+
+    def state_of(endings: DataFrame, words: DataFrame, sweep: int) -> tuple[DataFrame, Column]:
+        """Endings with what the next sweep and the chances need, and a word's chance at the root."""
+        customers, tables = words.agg(F.coalesce(F.sum("customers"), F.lit(0)), F.coalesce(F.sum("tables"), F.lit(0))).first()
+        root_mass = (base + upper * tables) / (known + 1)
+        root = (F.col("customers") - upper * F.col("tables") + root_mass) / (base + customers)
+        held = {r.context: (r.c, r.t) for r in endings.groupBy("context").agg(F.sum("customers").alias("c"), F.sum("tables").alias("t")).collect()}
+        rows = [(i, float(base + held.get(i, (0, 0))[0] + still.get(i, 0)), float(base + upper * (held.get(i, (0, 0))[1] + still.get(i, 0))))
+                for i in range(CONTEXTS)]
+        sums = spark.createDataFrame(rows, "context long, seats double, open double")
+        roots[sweep] = (sums, float(customers), root_mass)
+        joined = (endings.join(F.broadcast(sums), "context")
+                  .join(words.select("word", root.alias("root"), F.col("customers").alias("word_customers"), F.col("tables").alias("word_tables")), "word"))
+        if sweep > burn_in:
+            joined = joined.withColumn(f"chance{sweep}", (F.col("customers") - upper * F.col("tables") + F.col("open") * F.col("root")) / F.col("seats"))
+        return store["ending-state"].by(joined), root
+
+    state, root = state_of(endings, words, 0)
+    for sweep in range(1, burn_in + samples + 1):
+        own, c, t = F.col("tables"), F.col("c"), F.col("t")
+        parent = (c - own - upper * _left_tables(c, t, own) + F.col("lent")) / (F.col("seats") - own)
+        met = (repeated.join(escapes.select("prev", "held"), "prev").withColumn("context", context)
+               .join(state.select("word", "context", F.col("customers").alias("c"), F.col("tables").alias("t"),
+                                  (F.col("open") * F.col("root")).alias("lent"), "seats"), ["word", "context"])
+               .select("prev", "word", "uses", "customers", "taken", ((base + discount * (F.col("held") - own)) * parent).alias("mass"),
+                       (discount * parent).alias("growth")))
+        repeated = store["pair-tables"].by(seated(met, discount, [seed, sweep, 0]).withColumn(
+            "taken", F.col("taken") + (F.col("tables") if sweep > burn_in else F.lit(0))))
         more = F.sum("tables").alias("more")
-        before = before.drop("open").join(repeated.groupBy("prev").agg(more), "prev", "left").withColumn(
-            "open", BASE_CONCENTRATION + discount * held).drop("more")
-        before = publish(spark, before.withColumn(f"escape{sweep}", F.col("open") / (BASE_CONCENTRATION + F.col("total"))),
-                         "words-before", None)
-        endings = endings.join(repeated.groupBy("word", "context").agg(more), ["word", "context"], "left")
-        endings = publish(spark, seated(endings.withColumn("customers", held).drop("more"), upper, [seed, sweep, 1]),
-                          "ending-tables", None)
-        if not sweep:
-            upper = discount_of(endings, "customers")
-        words = endings.groupBy("word").agg(F.sum("n").alias("word_n"), F.sum("tables").alias("customers"))
-        words = publish(spark, seated(words.withColumn("mass", F.lit(root_mass)), upper, [seed, sweep, 2]), "word-tables", None)
-        known, customers, tables = words.agg(F.count_if(F.col("word_n") > 0), F.coalesce(F.sum("customers"), F.lit(0)),
-                                             F.coalesce(F.sum("tables"), F.lit(0))).first()
-        root_mass = (BASE_CONCENTRATION + upper * tables) / (known + 1)
-        root = (F.col("customers") - upper * F.col("tables") + root_mass) / (BASE_CONCENTRATION + customers)
-        sums = endings.groupBy("context").agg(F.sum("customers").alias("all_customers"),
-                                              (BASE_CONCENTRATION + upper * F.sum("tables")).alias("all_open"))
-        endings = (endings.drop("mass").join(F.broadcast(sums), "context").join(words.select("word", root.alias("root")), "word")
-                   .withColumn("mass", F.col("all_open") * F.col("root"))
-                   .withColumn(f"chance{sweep}", (F.col("customers") - upper * F.col("tables") + F.col("mass"))
-                               / (BASE_CONCENTRATION + F.col("all_customers")))
-                   .drop("customers", "tables", "all_customers", "all_open", "root"))
-        endings = publish(spark, endings, "ending-chances", None)
+        escapes = escapes.drop("held").join(repeated.groupBy("prev").agg(more), "prev", "left").withColumn(
+            "held", F.col("once") + F.coalesce("more", F.lit(0))).drop("more")
+        if sweep > burn_in:
+            escapes = escapes.withColumn(f"escape{sweep}", (base + discount * F.col("held")) / (base + F.col("total")))
+        escapes = store["word-escapes"].by(escapes)
+        # The endings' own tables leave the root before their customers sit down again.
+        _, all_words, root_mass = roots[sweep - 1]
+        w = F.col("word_customers")
+        above = (w - own - upper * _left_tables(w, F.col("word_tables"), own) + root_mass) / (base + all_words - own)
+        kept = [x for x in state.columns if x.startswith("chance")]
+        moved = (state.join(repeated.withColumn("context", context).groupBy("word", "context").agg(more), ["word", "context"], "left")
+                 .select("word", "context", "once", (F.col("once") + F.coalesce("more", F.lit(0))).alias("customers"), *kept,
+                         ((F.col("open") - upper * own) * above).alias("mass"), (upper * above).alias("growth")))
+        endings = store["ending-tables"].by(seated(moved, upper, [seed, sweep, 1]))
+        root_open = base / (known + 1)
+        # At the root, what a dish holds itself is left out of the odds as well.
+        everyone = words.agg(F.coalesce(F.sum("tables"), F.lit(0))).first()[0]
+        words = (words.join(endings.groupBy("word").agg(more), "word", "left")
+                 .select("word", "word_n", "still", (F.col("still") + F.coalesce("more", F.lit(0))).alias("customers"),
+                         *[x for x in words.columns if x.startswith("root")],
+                         (root_open + upper * (everyone - F.col("tables")) / (known + 1)).alias("mass"), F.lit(upper / (known + 1)).alias("growth")))
+        words = store["word-tables"].by(seated(words, upper, [seed, sweep, 2]))
+        state, root = state_of(endings, words, sweep)
+        if sweep > burn_in:
+            words = store["word-tables"].by(words.withColumn(f"root{sweep}", root))
     kept = range(burn_in + 1, burn_in + samples + 1)
+    lone = dishes.where(~moving).join(words.select("word", "word_n", *[f"root{s}" for s in kept]), "word")
+    for s in kept:
+        sums = roots[s][0].select("context", F.col("seats").alias(f"seats{s}"), F.col("open").alias(f"open{s}"))
+        lone = lone.join(F.broadcast(sums), "context").withColumn(
+            f"chance{s}", ((1 - upper) * F.col("once") + F.col(f"open{s}") * F.col(f"root{s}")) / F.col(f"seats{s}"))
+    chances = [f"chance{s}" for s in kept]
+    every = lone.select("word", "context", "word_n", *chances).union(
+        state.join(words.select("word", "word_n"), "word").select("word", "context", "word_n", *chances))
     backed_off = sum((F.col(f"escape{s}") * F.col(f"chance{s}") for s in kept), F.lit(0.0)) / samples
     seats = pairs.where("n < 2").select("prev", "word", context, "uses", "n", F.col("n").cast("double").alias("held")).union(
-        repeated.select("prev", "word", "context", "uses", "customers", F.col("taken") / samples))
-    return (seats.join(before.drop("once", "open"), "prev")
-            .join(endings.drop("n", "once", "mass").join(words.select("word", "word_n"), "word"), ["word", "context"])
+        repeated.select("prev", "word", context, "uses", "customers", F.col("taken") / samples))
+    return (seats.join(escapes.select("prev", "total", *[f"escape{s}" for s in kept]), "prev").join(every, ["word", "context"])
             .select("prev", "word", "uses", "word_n", (backed_off + (F.col("n") - discount * F.col("held"))
-                                                       / (BASE_CONCENTRATION + F.col("total"))).alias("chance")))
+                                                       / (base + F.col("total"))).alias("chance")))
 
 
 def score_texts(docs: DataFrame, train: Column, key: str = "doc_id", text: str = "text", burn_in: int = 1,

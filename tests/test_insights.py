@@ -71,8 +71,8 @@ def test_snapshot_scans(spark, sf001):
     def files(frame):
         return frame._jdf.queryExecution().executedPlan().toString().count("projects.parquet")
 
-    assert files(ops.insights_bundle(df, listed, P.SNAPSHOT_DATE)) == 1
-    assert files(ops.kpi_grid(df, listed, P.SNAPSHOT_DATE)) == 1
+    assert files(ops.insights_bundle(df, listed, P.as_of_date(spark, sf001))) == 1
+    assert files(ops.kpi_grid(df, listed, P.as_of_date(spark, sf001))) == 1
 
 
 def test_unknown_categories_are_ignored(spark, sf001):

@@ -17,6 +17,7 @@ from pledgescope.llm.language_model import CONTEXTS, pair_chances, score_texts,
 from pledgescope.llm.quality import learn_quality, quality
 from pledgescope.llm.simhash import fingerprints, near_duplicates
 from pledgescope.llm.toxicity import learn_toxicity, maximal_segments, toxicity
+from tests.llm.plain_sampler import average_chances
 
 DOCS = "doc_id long, text string, n_members int, component long"
 
@@ -155,6 +156,22 @@ def test_language_model_scores(spark):
     assert score_texts(docs.limit(0), train).count() == 0
 
 
+def test_chances_agree_with_a_plain_sampler(spark):
+    rng = np.random.default_rng(0)
+    counts = {}
+    # Words before are multiples of 32, so that they share two endings.
+    for pair in zip((rng.zipf(1.4, 4000) % 60 * 32).tolist(), (rng.zipf(1.4, 4000) % 40).tolist()):
+        counts[pair] = counts.get(pair, 0) + 1
+    before = {p for p, _ in counts}
+    grid = [(p, w) for p in before for w in [*{w for _, w in counts}, 999]]
+    plain = average_chances(counts, grid, CONTEXTS, burn_in=10, samples=40, seed=3)
+    pairs = spark.createDataFrame([(p, w, counts.get((p, w), 0), 1) for p, w in grid], "prev long, word long, n long, uses long")
+    got = {(r.prev, r.word): r.chance for r in pair_chances(pairs, 1, 3, seed=1).collect()}
+    # Three plain sweeps are about 0.06 away from many.
+    assert sum(abs(got[g] - plain[g]) for g in grid) / len(before) < 0.09
+    assert abs(np.mean([math.log10(got[g] / plain[g]) for g in grid])) < 0.03
+
+
 def test_predictive_probabilities_add_up_to_one(spark):
     rng = np.random.default_rng(0)
     counts = {}

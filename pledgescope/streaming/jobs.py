@@ -14,12 +14,30 @@ from pledgescope.sources.responses import decode_responses
 from pledgescope.sources.snapshot import SCRAPE_COLUMNS
 from pledgescope.sources.tables import read_written
 
+# Change sets that may wait before they are folded into the base.
+FOLD_AFTER = 20
+
 
 def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     (df.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
        .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path))
 
 
+def _write_base(rows: DataFrame, table_root: str, through: int) -> None:
+    root, name = table_root.rstrip("/"), f"base-{uuid.uuid4().hex[:12]}"
+    rows.write.parquet(f"{root}/{name}")
+    (rows.sparkSession.createDataFrame([(name, through)], "base string, through bigint")
+     .coalesce(1).write.mode("append").parquet(f"{root}/bases"))
+
+
+def _base(spark: SparkSession, table_root: str) -> tuple[str, int] | None:
+    """Folder of the newest complete base and the last batch it holds, if the table has one."""
+    root = table_root.rstrip("/")
+    newest = (read_written(spark, f"{root}/bases", "base string, through bigint")
+              .orderBy(F.desc("through"), "base").first())
+    return newest and (f"{root}/{newest.base}", newest.through)
+
+
 def file_stream(spark: SparkSession, source: str, max_files: int | None = None) -> DataFrame:
     """A Parquet table, one file or a folder of part files, as a stream of its files."""
     reader = spark.readStream.schema(spark.read.parquet(source).schema)
@@ -76,10 +94,13 @@ def stream_validate_drafts(spark: SparkSession, source: str, taxonomy: DataFrame
 _REPLY_FIELDS = ["response_id", "received_at", "success_probability", "predicted_outcome"]
 
 
-def latest_reply_stream(replies: DataFrame, out_root: str, checkpoint: str):
+def latest_reply_stream(replies: DataFrame, out_root: str, checkpoint: str, fold_after: int = FOLD_AFTER):
     """Keyed upsert of the newest usable reply per draft. A streaming
     aggregation holds the current best reply per ``submission_id`` in the
-    checkpointed state store; each micro-batch emits the keys it changed."""
+    checkpointed state store; each micro-batch emits the keys it changed.
+
+    After every ``fold_after`` batches the changes are folded into a new base, so that
+    reads never merge more than that. A batch repeated after a restart changes nothing."""
     usable = decode_responses(replies).filter(F.col("error").isNull())
     best = usable.groupBy("submission_id").agg(
         F.max_by(F.struct(*_REPLY_FIELDS), F.struct("received_at", "response_id")).alias("r"))
@@ -88,35 +109,38 @@ def latest_reply_stream(replies: DataFrame, out_root: str, checkpoint: str):
     def batch(df: DataFrame, batch_id: int) -> None:
         _write_batch(df.select("submission_id", *[F.col(f"r.{c}").alias(c) for c in _REPLY_FIELDS]),
                      f"{root}/changes", batch_id)
+        base = _base(df.sparkSession, root)
+        if batch_id - (base[1] if base else -1) >= fold_after:
+            _write_base(read_latest_replies(df.sparkSession, root), root, batch_id)
 
     return (best.writeStream.outputMode("update").foreachBatch(batch).option("checkpointLocation", checkpoint)
             .trigger(availableNow=True).start())
 
 
 def read_latest_replies(spark: SparkSession, out_root: str) -> DataFrame:
-    """The keyed table: per draft, the newest reply among all emitted changes."""
-    changes = read_written(spark, f"{out_root.rstrip('/')}/changes",
-                            "submission_id bigint, response_id bigint, received_at timestamp_ntz, "
-                            "success_probability double, predicted_outcome string")
-    picked = changes.groupBy("submission_id").agg(
+    """The keyed table: per draft, the newest reply of the base and the changes after it."""
+    fields = ("submission_id bigint, response_id bigint, received_at timestamp_ntz, "
+              "success_probability double, predicted_outcome string")
+    root = out_root.rstrip("/")
+    replies, base = read_written(spark, f"{root}/changes", f"{fields}, batch_id bigint"), _base(spark, root)
+    if base:
+        path, through = base
+        replies = replies.filter(F.col("batch_id") > through).drop("batch_id").unionByName(spark.read.schema(fields).parquet(path))
+    picked = replies.groupBy("submission_id").agg(
         F.max_by(F.struct(*_REPLY_FIELDS), F.struct("received_at", "response_id")).alias("r"))
     return picked.select("submission_id", *[F.col(f"r.{c}").alias(c) for c in _REPLY_FIELDS])
 
 
 def stream_latest_replies(spark: SparkSession, source: str, out_root: str, checkpoint: str,
-                          max_files: int | None = None) -> DataFrame:
+                          max_files: int | None = None, fold_after: int = FOLD_AFTER) -> DataFrame:
     """Stream every file of the reply table ``source`` into the keyed table and return it."""
-    run_to_end(latest_reply_stream(file_stream(spark, source, max_files), out_root, checkpoint))
+    run_to_end(latest_reply_stream(file_stream(spark, source, max_files), out_root, checkpoint, fold_after))
     return read_latest_replies(spark, out_root)
 
 
 # ---------------------------------------------------------------------------
 # Snapshot upserts
 # ---------------------------------------------------------------------------
-# Change sets that may wait before they are folded into the base.
-FOLD_AFTER = 20
-
-
 def init_snapshot_table(snapshot: DataFrame, table_root: str, through: int = -1) -> None:
     """Make ``snapshot`` (one row per campaign, its latest sighting) the table's base.
 
@@ -126,21 +150,6 @@ def init_snapshot_table(snapshot: DataFrame, table_root: str, through: int = -1)
     _write_base(latest_sightings(snapshot).select(*SCRAPE_COLUMNS), table_root, through)
 
 
-def _write_base(rows: DataFrame, table_root: str, through: int) -> None:
-    root, name = table_root.rstrip("/"), f"base-{uuid.uuid4().hex[:12]}"
-    rows.write.parquet(f"{root}/{name}")
-    (rows.sparkSession.createDataFrame([(name, through)], "base string, through bigint")
-     .coalesce(1).write.mode("append").parquet(f"{root}/bases"))
-
-
-def _base(spark: SparkSession, table_root: str) -> tuple[str, int] | None:
-    """Folder of the newest complete base and the last batch it holds, if the table has one."""
-    root = table_root.rstrip("/")
-    newest = (read_written(spark, f"{root}/bases", "base string, through bigint")
-              .orderBy(F.desc("through"), "base").first())
-    return newest and (f"{root}/{newest.base}", newest.through)
-
-
 def snapshot_upsert_stream(updates: DataFrame, table_root: str, checkpoint: str, fold_after: int = FOLD_AFTER):
     """Upsert each micro-batch of scrape records: the batch is reduced to its
     latest sighting per campaign and stored as that batch's change set; the

@@ -59,6 +59,18 @@ def test_reply_stream_keeps_newest(spark, sf001, tmp_out):
     assert_same_rows(got, want.toArrow())
 
 
+def test_folded_replies_keep_the_newest(spark, sf001, tmp_out):
+    replies = spark.read.parquet(f"{sf001}/score_responses.parquet")
+    root, source = f"{tmp_out}/table", f"{tmp_out}/replies"
+    for part in replies.randomSplit([1.0, 1.0], seed=2):
+        part.repartition(3).write.mode("append").parquet(source)
+        got = jobs.stream_latest_replies(spark, source, root, f"{tmp_out}/ck", max_files=1, fold_after=2)
+    assert spark.read.parquet(f"{root}/bases").count() == 3
+    want = latest_usable(decode_responses(replies)).select(
+        "submission_id", "response_id", "received_at", "success_probability", "predicted_outcome")
+    assert_same_rows(got, want.toArrow())
+
+
 def test_snapshot_stream_equals_batch_refresh(spark, sf001, tmp_out):
     files = _split(spark, f"{sf001}/project_updates.parquet", "project_updates", tmp_out, 3)
     src = os.path.join(tmp_out, "src")

@@ -25,7 +25,7 @@ def listed_choices(features: DataFrame, facet_values: DataFrame, taxonomy: DataF
             .select("submission_id", "funding_goal", F.col("listed").alias("category"), F.col("child").alias("subcategory")))
 
 
-def _market(category: str = "category", subcategory: str = "subcategory") -> Column:
+def market_name(category: str = "category", subcategory: str = "subcategory") -> Column:
     """Name of a market; a NULL part stands for any value."""
     return F.to_json(F.struct(F.col(category).alias("category"), F.col(subcategory).alias("subcategory")))
 
@@ -61,8 +61,8 @@ def market_benchmark(choices: DataFrame, campaigns: DataFrame) -> DataFrame:
         F.sum(F.when(backed, F.col("pledged"))).alias("p"), F.sum(F.when(backed, F.col("backer_count"))).alias("b"))
     for column in ("category", "subcategory"):
         parts = parts.withColumn(column, F.explode(F.array_distinct(F.array(F.lit(None), column))))
-    drafts = choices.withColumn("market", _market())
-    parts = (parts.withColumn("market", _market()).groupBy("market", "goal")
+    drafts = choices.withColumn("market", market_name())
+    parts = (parts.withColumn("market", market_name()).groupBy("market", "goal")
              .agg(*[F.sum(c).alias(c) for c in "nsfpb"])
              .join(drafts.select("market").distinct(), "market", "left_semi"))
     totals = parts.groupBy("market").agg(*[F.sum(c).alias(c) for c in "nsfpb"],

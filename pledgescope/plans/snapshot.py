@@ -4,7 +4,9 @@ creators' track records."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from pledgescope.operators import campaign_checks
 from pledgescope.operators import snapshot as ops
 from pledgescope.plans.common import publish, write_table
 from pledgescope.session import output_path
@@ -66,6 +68,33 @@ FROM m JOIN c USING (campaign_id)
 WHERE lower(state) IN ('successful', 'failed') AND campaign_id NOT IN (SELECT campaign_id FROM history)
 """
 
+VALIDATE_CAMPAIGNS_SQL = """
+WITH c AS (SELECT facet, value FROM facet_values WHERE NOT starts_with(value, 'All ')),
+p AS (SELECT DISTINCT campaign_id, scraped_at, [
+  CASE WHEN category IS NULL OR category NOT IN (SELECT value FROM c WHERE facet = 'categories') THEN 'category' END,
+  CASE WHEN country IS NULL OR country = '' THEN 'country' END,
+  CASE WHEN state IS NULL OR lower(state) NOT IN (SELECT lower(value) FROM c WHERE facet = 'states') THEN 'state' END,
+  CASE WHEN pledged IS NULL OR isnan(pledged) OR pledged < 0 THEN 'pledged' END,
+  CASE WHEN goal IS NULL OR isnan(goal) OR goal < 1 THEN 'goal' END,
+  CASE WHEN raised_pct IS NULL OR isnan(raised_pct) OR raised_pct < 0 THEN 'raised_pct' END,
+  CASE WHEN launched_at IS NULL THEN 'launched_at' END,
+  CASE WHEN deadline_at IS NULL OR deadline_at < launched_at THEN 'deadline_at' END,
+  CASE WHEN link IS NULL OR NOT regexp_matches(link, '^https?://') THEN 'link' END] AS found FROM projects)
+SELECT campaign_id, scraped_at, list_filter(found, lambda x: x IS NOT NULL) AS problems FROM p
+"""
+
+
+def validate_campaigns_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Check every record of the snapshot before it is published; copies of a record count once.
+
+    Records with problems go to the table ``campaign_quarantine`` with all their columns and
+    the reasons, and the number of records per problem to ``campaign_problems``."""
+    checked = campaign_checks.validate_campaigns(read_table(spark, data_dir, "projects"), read_table(spark, data_dir, "facet_values"))
+    failed = publish(spark, checked.filter(F.size("problems") > 0).dropDuplicates(["campaign_id", "scraped_at"]),
+                     "campaign_quarantine", out_dir)
+    publish(spark, campaign_checks.problem_counts(failed), "campaign_problems", out_dir)
+    return checked.select("campaign_id", "scraped_at", "problems").distinct()
+
 
 def refresh_snapshot_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge later scrape records into the snapshot (latest sighting wins, an

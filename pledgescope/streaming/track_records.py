@@ -62,23 +62,26 @@ def _read(spark: SparkSession, root: str, name: str, schema: str, versions: dict
     return read_written(spark, f"{root}/{name}", schema + _PLACE).filter(wanted).drop("batch_id")
 
 
-def _replace(campaigns: DataFrame, root: str, batch_id: int, buckets: list[int]) -> None:
-    """Write these buckets' campaigns (with ``bucket``) and their track records, then commit them."""
-    spark = campaigns.sparkSession
+def _store(campaigns: DataFrame, root: str, batch_id: int, buckets: list[int]) -> DataFrame:
+    """Write these buckets' campaigns (with ``bucket``) and read them back."""
     _write(campaigns.repartition("bucket"), root, "campaigns", batch_id)
-    stored = _read(spark, root, "campaigns", _CAMPAIGNS, dict.fromkeys(buckets, batch_id))
+    return _read(campaigns.sparkSession, root, "campaigns", _CAMPAIGNS, dict.fromkeys(buckets, batch_id))
+
+
+def _commit(stored: DataFrame, root: str, batch_id: int, buckets: list[int]) -> None:
+    """Write the track records of these buckets' stored campaigns, then commit them."""
     records = creator_history(stored).join(stored.select("campaign_id", "bucket"), "campaign_id")
     _write(records.repartition("bucket"), root, "records", batch_id)
-    _write(spark.createDataFrame([(b,) for b in buckets], "bucket int").coalesce(1), root, "commits", batch_id, by=None)
+    _write(stored.sparkSession.createDataFrame([(b,) for b in buckets], "bucket int").coalesce(1), root, "commits", batch_id, by=None)
 
 
 def init_track_records(snapshot: DataFrame, table_root: str, buckets: int = BUCKETS) -> None:
     """Make the table from ``snapshot``; it counts once its last part, the commit, stands."""
-    root = table_root.rstrip("/")
-    held = latest_sightings(snapshot).select(*SCRAPE_COLUMNS, _bucket(buckets).alias("bucket")).checkpoint()
-    _write(held.select("campaign_id", F.col("bucket").alias("held_in"), _id_bucket(buckets).alias("id_bucket"))
+    root, every = table_root.rstrip("/"), list(range(buckets))
+    stored = _store(latest_sightings(snapshot).select(*SCRAPE_COLUMNS, _bucket(buckets).alias("bucket")), root, SEED, every)
+    _write(stored.select("campaign_id", F.col("bucket").alias("held_in"), _id_bucket(buckets).alias("id_bucket"))
            .repartition("id_bucket"), root, "owners", SEED, by="id_bucket")
-    _replace(held, root, SEED, list(range(buckets)))
+    _commit(stored, root, SEED, every)
 
 
 def apply_batch(arrived: DataFrame, table_root: str, batch_id: int) -> list[int]:
@@ -95,16 +98,20 @@ def apply_batch(arrived: DataFrame, table_root: str, batch_id: int) -> list[int]
     placed = new.join(owners, "campaign_id", "left").select("campaign_id", "bucket", "held_in", "id_bucket").checkpoint()
     concerned = [r[0] for r in placed.select(F.explode(F.array("bucket", "held_in")).alias("b")).filter("b IS NOT NULL").distinct().collect()]
     held = _read(spark, root, "campaigns", _CAMPAIGNS, {b: versions[b] for b in concerned}).select(*SCRAPE_COLUMNS)
-    merged = latest_sightings(held, new).select(*SCRAPE_COLUMNS, _bucket(buckets).alias("bucket")).checkpoint()
+    # Only the campaigns of the batch are merged; the others stay as they are.
+    ids, arrives = new.select(F.col("campaign_id").alias("new_id")), F.col("campaign_id").eqNullSafe(F.col("new_id"))
+    met = held.join(ids, arrives, "left_semi").checkpoint()
+    merged = latest_sightings(met, new).select(*SCRAPE_COLUMNS, _bucket(buckets).alias("bucket")).checkpoint()
     # Late and repeated records change nothing.
-    changed = (merged.join(new.select("campaign_id"), "campaign_id", "left_semi").select(*SCRAPE_COLUMNS).subtract(held)
+    changed = (merged.select(*SCRAPE_COLUMNS).subtract(met)
                .select("campaign_id").join(placed, "campaign_id")
                .join(merged.select("campaign_id", F.col("bucket").alias("now")), "campaign_id").checkpoint())
     replaced = sorted(r[0] for r in changed.select(F.explode(F.array("now", "held_in")).alias("b")).filter("b IS NOT NULL").distinct().collect())
     if replaced:
         moved = changed.filter(~F.col("now").eqNullSafe(F.col("held_in")))
         _write(moved.select("campaign_id", F.col("now").alias("held_in"), "id_bucket").coalesce(1), root, "owners", batch_id, by="id_bucket")
-        _replace(merged.filter(F.col("bucket").isin(replaced)), root, batch_id, replaced)
+        others = held.join(ids, arrives, "left_anti").withColumn("bucket", _bucket(buckets))
+        _commit(_store(others.union(merged).filter(F.col("bucket").isin(replaced)), root, batch_id, replaced), root, batch_id, replaced)
     return replaced
 
 

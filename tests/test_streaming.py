@@ -9,7 +9,7 @@ from pledgescope.operators import snapshot as snap_ops
 from pledgescope.plans.snapshot import REFRESHED_CREATOR_HISTORY_SQL
 from pledgescope.sources.responses import decode_responses, latest_usable
 from pledgescope.sources.snapshot import SCRAPE_COLUMNS
-from pledgescope.streaming import jobs
+from pledgescope.streaming import jobs, track_records
 from pledgescope.streaming.track_records import (apply_batch, committed, init_track_records, read_track_records,
                                                  stream_creator_history)
 from tests.frames import assert_same_rows
@@ -129,6 +129,22 @@ def test_a_campaign_changing_hands_renews_both_creators(spark, tmp_out):
     assert sorted(map(tuple, read_track_records(spark, f"{tmp_out}/t").collect())) == before
 
 
+def test_a_batch_merges_only_the_campaigns_that_it_brings(spark, sf001, tmp_out, monkeypatch):
+    projects, merged = spark.read.parquet(f"{sf001}/projects.parquet"), []
+    init_track_records(projects, tmp_out, buckets=2)
+    latest = track_records.latest_sightings
+
+    def watched(*sources):
+        merged.extend(s.count() for s in sources[:-1])
+        return latest(*sources)
+
+    monkeypatch.setattr(track_records, "latest_sightings", watched)
+    one = projects.filter("campaign_id IS NOT NULL").orderBy("campaign_id").limit(1)
+    apply_batch(one.withColumn("pledged", F.lit(7.5)).withColumn("scraped_at", F.expr("scraped_at + INTERVAL 99 DAYS")), tmp_out, 0)
+    assert merged == [1]
+    assert read_track_records(spark, tmp_out).count() == projects.select("campaign_id").distinct().count()
+
+
 def test_a_batch_of_one_creator_reads_and_writes_that_creators_bucket_only(spark, sf001, tmp_out):
     projects = spark.read.parquet(f"{sf001}/projects.parquet")
     init_track_records(projects, tmp_out, buckets=16)
